@@ -130,3 +130,56 @@ __all__ = [
     "store_points",
     "unit_profit",
 ]
+
+
+# DuckDB statement of the cleaned lines over the raw ``liquor_invoices`` view.
+# Money is rounded in integer units; DuckDB rounds when casting decimals to
+# integers, so counts are truncated explicitly.
+CLEANED_LINES_SQL = r"""
+SELECT invoice_line, sale_date, store_number, store_name, address, city, zip_code,
+       store_location, county_number, county, category, category_name, vendor_number,
+       vendor_name, item_number, item_description, pack, bottle_volume_ml,
+       state_bottle_cost, state_bottle_retail, bottles_sold, sale_dollars,
+       volume_sold_liters, ingested_at, longitude, latitude,
+       CAST(state_bottle_retail - state_bottle_cost AS DECIMAL(18,2)) AS unit_profit,
+       CASE WHEN state_bottle_cost > 0 THEN CAST(
+              sign(state_bottle_retail - state_bottle_cost)
+              * ((2 * abs(CAST((state_bottle_retail - state_bottle_cost) * 100 AS HUGEINT)) * 10000
+                  + CAST(state_bottle_cost * 100 AS HUGEINT))
+                 // (2 * CAST(state_bottle_cost * 100 AS HUGEINT))) / 100 AS DECIMAL(18,2))
+            ELSE CAST(0 AS DECIMAL(18,2)) END AS markup_pct
+FROM (
+  SELECT invoice_line,
+         CAST(coalesce(try_strptime(trim(sale_date), '%m/%d/%Y'),
+                       try_strptime(trim(sale_date), '%Y-%m-%d')) AS DATE) AS sale_date,
+         store_number, store_name, address, city, zip_code, store_location, county_number,
+         coalesce(county, 'UNKNOWN') AS county, category,
+         coalesce(category_name, 'UNKNOWN') AS category_name, vendor_number,
+         coalesce(vendor_name, 'UNKNOWN') AS vendor_name, item_number, item_description,
+         pack, bottle_volume_ml,
+         TRY_CAST(replace(state_bottle_cost, '$', '') AS DECIMAL(18,2)) AS state_bottle_cost,
+         TRY_CAST(replace(state_bottle_retail, '$', '') AS DECIMAL(18,2)) AS state_bottle_retail,
+         TRY_CAST(trunc(TRY_CAST(coalesce(bottles_sold, '0') AS DECIMAL(38,6))) AS INTEGER) AS bottles_sold,
+         TRY_CAST(replace(coalesce(sale_dollars, '0'), '$', '') AS DECIMAL(18,2)) AS sale_dollars,
+         TRY_CAST(coalesce(volume_sold_liters, '0') AS DECIMAL(18,3)) AS volume_sold_liters,
+         ingested_at,
+         TRY_CAST(nullif(regexp_extract(store_location, 'POINT \((-?\d+\.\d+)', 1), '') AS DOUBLE) AS longitude,
+         TRY_CAST(nullif(regexp_extract(store_location, 'POINT \(-?\d+\.\d+ (-?\d+\.\d+)', 1), '') AS DOUBLE) AS latitude
+  FROM liquor_invoices
+)
+"""
+
+
+def with_cleaned(sql: str) -> str:
+    """Prefix a DuckDB statement over ``cleaned`` with the cleaned-lines definition."""
+    return f"WITH cleaned AS ({CLEANED_LINES_SQL})\n{sql}"
+
+
+STORE_POINTS_SQL = r"""
+SELECT store_location,
+       TRY_CAST(nullif(regexp_extract(store_location, 'POINT \((-?\d+\.\d+)', 1), '') AS DOUBLE) AS longitude,
+       TRY_CAST(nullif(regexp_extract(store_location, 'POINT \(-?\d+\.\d+ (-?\d+\.\d+)', 1), '') AS DOUBLE) AS latitude
+FROM (SELECT DISTINCT store_location FROM liquor_invoices WHERE store_location IS NOT NULL)
+"""
+
+CLEAN_SALES_LOAD_SQL = with_cleaned("SELECT * FROM cleaned")

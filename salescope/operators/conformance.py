@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.operators.cleaning import with_cleaned
+
 
 def category_backfill(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Category code and name per delivery, filled from the catalog where the line has NULL.
@@ -114,3 +116,47 @@ def county_code_check(raw: DataFrame, counties: DataFrame) -> DataFrame:
         lines_where(~missing & ~exact & ~case_only).alias("mismatched"),
         lines_where(missing).alias("missing"),
     )
+
+
+
+# DuckDB statements of what the reference-data checks return, over the table views.
+CATEGORY_BACKFILL_SQL = """
+SELECT d.invoice_line, d.ingested_at, d.item_number,
+       coalesce(d.category, c.category) AS category, coalesce(d.category_name, c.category_name) AS category_name,
+       coalesce((d.category IS NULL AND c.category IS NOT NULL)
+                OR (d.category_name IS NULL AND c.category_name IS NOT NULL), false) AS filled
+FROM (SELECT DISTINCT invoice_line, ingested_at, item_number, category, category_name FROM liquor_invoices) d
+LEFT JOIN product_catalog c ON c.item_number = d.item_number
+"""
+
+CATALOG_PRICE_DEVIATION_SQL = with_cleaned("""
+SELECT s.item_number, count(*) AS lines,
+       CAST(sum(CASE WHEN s.state_bottle_retail <> CAST(c.state_bottle_retail AS DECIMAL(18,2)) THEN 1 ELSE 0 END)
+            AS BIGINT) AS deviating_lines,
+       min(s.state_bottle_retail) AS min_retail, max(s.state_bottle_retail) AS max_retail,
+       CAST(any_value(c.state_bottle_retail) AS DECIMAL(18,2)) AS catalog_retail
+FROM cleaned s JOIN product_catalog c ON c.item_number = s.item_number
+WHERE s.state_bottle_retail IS NOT NULL
+GROUP BY s.item_number HAVING deviating_lines > 0
+""")
+
+VENDOR_NAME_VARIANTS_SQL = """
+SELECT i.vendor_number, any_value(r.vendor_name) AS registry_name, count(DISTINCT i.vendor_name) AS variants,
+       count(*) AS variant_lines
+FROM liquor_invoices i JOIN vendor_registry r ON r.vendor_number = i.vendor_number
+WHERE i.vendor_name IS NOT NULL AND i.vendor_name <> r.vendor_name
+GROUP BY i.vendor_number
+"""
+
+COUNTY_CODE_CHECK_SQL = """
+SELECT i.county_number, count(*) AS lines,
+       CAST(sum(CASE WHEN i.county = c.county THEN 1 ELSE 0 END) AS BIGINT) AS exact,
+       CAST(sum(CASE WHEN i.county <> c.county AND lower(i.county) = lower(c.county) THEN 1 ELSE 0 END) AS BIGINT)
+         AS case_only,
+       CAST(sum(CASE WHEN i.county IS NOT NULL AND (c.county IS NULL OR lower(i.county) <> lower(c.county))
+                THEN 1 ELSE 0 END) AS BIGINT) AS mismatched,
+       CAST(sum(CASE WHEN i.county IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing
+FROM liquor_invoices i LEFT JOIN county_codes c ON c.county_number = i.county_number
+WHERE i.county_number IS NOT NULL
+GROUP BY i.county_number
+"""

@@ -19,7 +19,7 @@ from salescope.functions.parsing import (
 )
 from salescope.functions.rounding import money
 from salescope.functions.sampling import keyed_keep
-from salescope.operators.cleaning import clean_sales
+from salescope.operators.cleaning import CLEANED_LINES_SQL, clean_sales, with_cleaned
 from salescope.sources.tables import RAW_INVOICE_COLUMNS
 
 # Raw text columns that the cleaning parses, with the rule that reads each.
@@ -150,3 +150,59 @@ def line_counts(raw: DataFrame) -> DataFrame:
         F.count_distinct("invoice_line").alias("distinct_lines"),
         F.count_distinct("invoice_line", "ingested_at").alias("distinct_deliveries"),
     )
+
+
+
+# DuckDB statements of what the feed-quality jobs return, over the raw ``liquor_invoices`` view.
+_RAW_COLUMNS = ", ".join(RAW_INVOICE_COLUMNS)
+_LATEST = f"""
+SELECT {_RAW_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY invoice_line ORDER BY ingested_at DESC) AS rn FROM liquor_invoices)
+WHERE rn = 1
+"""
+
+DEDUPE_SALE_LINES_SQL = "SELECT DISTINCT * FROM liquor_invoices"
+
+LATEST_LINE_VERSIONS_SQL = _LATEST
+
+LATE_LINE_AUDIT_SQL = r"""
+SELECT DISTINCT invoice_line, sale_date, ingested_at,
+       CAST(date_diff('day', CAST(sale_date AS TIMESTAMP), ingested_at) AS INTEGER) AS days_late
+FROM (SELECT invoice_line, ingested_at,
+             CAST(coalesce(try_strptime(trim(sale_date), '%m/%d/%Y'),
+                           try_strptime(trim(sale_date), '%Y-%m-%d')) AS DATE) AS sale_date
+      FROM liquor_invoices)
+WHERE sale_date IS NOT NULL
+  AND floor(epoch(ingested_at - CAST(sale_date AS TIMESTAMP)) / 86400) > 7
+"""
+
+KEYED_SALES_SAMPLE_SQL = with_cleaned("""
+SELECT * FROM cleaned
+WHERE CAST('0x' || substr(md5('42' || invoice_line), 1, 8) AS BIGINT) < 0.1 * 4294967296
+""")
+
+INVOICE_TOTALS_SQL = f"""
+WITH liquor_latest AS ({_LATEST}),
+cleaned AS ({CLEANED_LINES_SQL.replace("FROM liquor_invoices", "FROM liquor_latest")})
+SELECT substr(invoice_line, 1, 14) AS invoice, min(store_number) AS store_number, min(sale_date) AS sale_date,
+       count(*) AS lines, CAST(sum(bottles_sold) AS BIGINT) AS bottles, CAST(sum(sale_dollars) AS DOUBLE) AS revenue
+FROM cleaned GROUP BY 1
+"""
+
+LINE_COUNTS_SQL = with_cleaned("""
+SELECT (SELECT count(*) FROM liquor_invoices) AS raw_rows, (SELECT count(*) FROM cleaned) AS cleaned_rows,
+       (SELECT count(DISTINCT invoice_line) FROM liquor_invoices) AS distinct_lines,
+       (SELECT count(*) FROM (SELECT DISTINCT invoice_line, ingested_at FROM liquor_invoices)) AS distinct_deliveries
+""")
+
+QUARANTINE_BAD_LINES_SQL = r"""
+SELECT invoice_line, ingested_at,
+       CASE WHEN coalesce(try_strptime(trim(sale_date), '%m/%d/%Y'), try_strptime(trim(sale_date), '%Y-%m-%d')) IS NULL
+              THEN 'bad_date'
+            WHEN TRY_CAST(trunc(TRY_CAST(bottles_sold AS DECIMAL(38,6))) AS INTEGER) IS NULL THEN 'bad_bottles'
+            ELSE 'bad_amount' END AS reason
+FROM liquor_invoices
+WHERE coalesce(try_strptime(trim(sale_date), '%m/%d/%Y'), try_strptime(trim(sale_date), '%Y-%m-%d')) IS NULL
+   OR TRY_CAST(trunc(TRY_CAST(bottles_sold AS DECIMAL(38,6))) AS INTEGER) IS NULL
+   OR TRY_CAST(replace(sale_dollars, '$', '') AS DECIMAL(18,2)) IS NULL
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.rounding import half_away_ratio, money, rounded_mean
-from salescope.operators.cleaning import UNKNOWN
+from salescope.operators.cleaning import UNKNOWN, with_cleaned
 
 # Seasons by calendar month, pooled over years; December stays in its own year.
 SEASONS = {
@@ -411,3 +411,173 @@ def item_price_changes(sales: DataFrame) -> DataFrame:
 def sales_preview(sales: DataFrame, n: int = 5) -> DataFrame:
     """A glimpse of ``n`` cleaned lines: store name, county, sale and unit profit."""
     return sales.select("store_name", "county", "sale_dollars", "unit_profit").limit(n)
+
+
+
+# DuckDB statements of what the reports return, over the raw ``liquor_invoices`` view.
+def _mean2(col: str) -> str:
+    """Mean of a 2-place decimal rounded half away from zero, in DuckDB."""
+    return (
+        f"CASE WHEN count({col}) > 0 THEN CAST(sign(sum({col})) * ((2 * abs(CAST(sum({col}) * 100 AS HUGEINT))"
+        f" + count({col})) // (2 * count({col}))) / 100.0 AS DOUBLE) END"
+    )
+
+
+def _pct2(num: str, den: str) -> str:
+    """100 * num / den rounded half away from zero to 2 places, for 2-place decimals, in DuckDB."""
+    n = f"CAST(({num}) * 100 AS HUGEINT)"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    return (
+        f"CASE WHEN ({den}) <> 0 THEN CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * 10000 + abs({d}))"
+        f" // (2 * abs({d}))) / 100.0 AS DOUBLE) END"
+    )
+
+
+_REV = "CAST(sum(sale_dollars) AS DOUBLE)"
+_BOT = "CAST(sum(bottles_sold) AS BIGINT)"
+
+TOP_COUNTIES_SQL = with_cleaned(f"""
+SELECT county, {_REV} AS total_revenue, {_BOT} AS total_bottles, count(*) AS transaction_count,
+       {_mean2('sale_dollars')} AS avg_sale
+FROM cleaned WHERE county <> 'UNKNOWN' GROUP BY county
+ORDER BY total_revenue DESC NULLS LAST, county ASC NULLS LAST LIMIT 10
+""")
+
+COUNTY_REVENUE_ALL_SQL = with_cleaned(f"""
+SELECT *, CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, county ASC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (SELECT county, {_REV} AS total_revenue, {_BOT} AS total_bottles, count(*) AS transaction_count,
+             {_mean2('sale_dollars')} AS avg_sale
+      FROM cleaned WHERE county <> 'UNKNOWN' GROUP BY county)
+""")
+
+TOP_VENDORS_SQL = with_cleaned(f"""
+SELECT vendor_name, {_REV} AS vendor_revenue, {_BOT} AS total_bottles,
+       count(DISTINCT store_number) AS stores_supplied, {_mean2('sale_dollars')} AS avg_sale_per_txn
+FROM cleaned WHERE vendor_name <> 'UNKNOWN' GROUP BY vendor_name
+ORDER BY vendor_revenue DESC NULLS LAST, vendor_name ASC NULLS LAST LIMIT 10
+""")
+
+_CATEGORY_MEASURES = f"""
+SELECT category_name, {_BOT} AS total_bottles, {_REV} AS total_revenue,
+       {_mean2('unit_profit')} AS avg_profit_per_bottle, {_mean2('markup_pct')} AS avg_markup_pct
+FROM cleaned WHERE category_name <> 'UNKNOWN' GROUP BY category_name
+"""
+
+TOP_CATEGORIES_SQL = with_cleaned(
+    _CATEGORY_MEASURES + "ORDER BY total_bottles DESC NULLS LAST, category_name ASC NULLS LAST LIMIT 10"
+)
+
+TOP_CATEGORIES_BY_REVENUE_SQL = with_cleaned(
+    _CATEGORY_MEASURES + "ORDER BY total_revenue DESC NULLS LAST, category_name ASC NULLS LAST LIMIT 10"
+)
+
+TOP_STORES_SQL = with_cleaned(f"""
+SELECT store_name, city, county, {_REV} AS total_revenue, {_BOT} AS total_bottles, count(*) AS transaction_count
+FROM cleaned WHERE store_name IS NOT NULL GROUP BY store_name, city, county
+ORDER BY total_revenue DESC NULLS LAST, store_name ASC NULLS LAST, city ASC NULLS LAST, county ASC NULLS LAST
+LIMIT 10
+""")
+
+QUARTERLY_TREND_SQL = with_cleaned(f"""
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(quarter(sale_date) AS INTEGER) AS quarter,
+       {_REV} AS quarterly_revenue, {_BOT} AS quarterly_bottles, count(*) AS transaction_count
+FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+""")
+
+MONTHLY_TREND_SQL = with_cleaned(f"""
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       {_REV} AS monthly_revenue, {_BOT} AS monthly_bottles, count(*) AS transaction_count
+FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+""")
+
+SEASONAL_TREND_SQL = with_cleaned(f"""
+SELECT CASE WHEN month(sale_date) IN (12, 1, 2) THEN 'Winter' WHEN month(sale_date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(sale_date) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
+       {_REV} AS revenue, {_BOT} AS bottles, count(*) AS transaction_count
+FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1
+""")
+
+_SKU_MEASURES = f"""
+SELECT item_description, category_name, {_BOT} AS total_bottles, {_REV} AS total_revenue,
+       {_mean2('unit_profit')} AS avg_profit
+FROM cleaned WHERE item_description IS NOT NULL GROUP BY item_description, category_name
+"""
+
+TOP_SKUS_SQL = with_cleaned(
+    _SKU_MEASURES
+    + "ORDER BY total_bottles DESC NULLS LAST, item_description ASC NULLS LAST, category_name ASC NULLS LAST LIMIT 10"
+)
+
+TOP_SKUS_BY_REVENUE_SQL = with_cleaned(
+    _SKU_MEASURES
+    + "ORDER BY total_revenue DESC NULLS LAST, item_description ASC NULLS LAST, category_name ASC NULLS LAST LIMIT 10"
+)
+
+MARKET_SUMMARY_SQL = with_cleaned(f"""
+SELECT count(*) AS total_transactions, {_REV} AS total_revenue, {_BOT} AS total_bottles_sold,
+       CAST(round(sum(volume_sold_liters), 2) AS DOUBLE) AS total_volume_liters,
+       {_mean2('unit_profit')} AS avg_profit_per_bottle, {_mean2('markup_pct')} AS avg_markup_pct,
+       count(DISTINCT store_number) AS unique_stores, count(DISTINCT vendor_name) AS unique_vendors,
+       count(DISTINCT category_name) AS unique_categories, count(DISTINCT county) AS unique_counties
+FROM cleaned
+""")
+
+TOP_CITIES_SQL = with_cleaned(f"""
+SELECT city, county, {_REV} AS city_revenue, {_BOT} AS city_bottles, count(DISTINCT store_number) AS store_count
+FROM cleaned WHERE city <> 'UNKNOWN' GROUP BY city, county
+ORDER BY city_revenue DESC NULLS LAST, city ASC NULLS LAST, county ASC NULLS LAST LIMIT 10
+""")
+
+STORE_MONTHLY_REVENUE_SQL = with_cleaned(f"""
+SELECT store_number, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       {_REV} AS revenue, {_BOT} AS bottles, count(*) AS lines
+FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+STORE_RANK_IN_COUNTY_SQL = with_cleaned(f"""
+SELECT county, store_number, total_revenue, total_bottles, transaction_count, county_rank FROM (
+  SELECT county, store_number, {_REV} AS total_revenue, {_BOT} AS total_bottles, count(*) AS transaction_count,
+         CAST(row_number() OVER (PARTITION BY county ORDER BY sum(sale_dollars) DESC NULLS LAST, store_number)
+              AS INTEGER) AS county_rank
+  FROM cleaned WHERE county <> 'UNKNOWN' GROUP BY county, store_number)
+WHERE county_rank <= 10
+""")
+
+COUNTY_YOY_GROWTH_SQL = with_cleaned(f"""
+SELECT c.county, c.year, CAST(c.rev AS DOUBLE) AS revenue, CAST(p.rev AS DOUBLE) AS prior_revenue,
+       CASE WHEN p.rev > 0 THEN {_pct2('c.rev - p.rev', 'p.rev')} END AS growth_pct
+FROM (SELECT county, CAST(year(sale_date) AS INTEGER) AS year, sum(sale_dollars) AS rev
+      FROM cleaned WHERE sale_date IS NOT NULL AND county <> 'UNKNOWN' GROUP BY 1, 2) c
+LEFT JOIN (SELECT county, CAST(year(sale_date) AS INTEGER) AS year, sum(sale_dollars) AS rev
+           FROM cleaned WHERE sale_date IS NOT NULL AND county <> 'UNKNOWN' GROUP BY 1, 2) p
+  ON p.county = c.county AND p.year = c.year - 1
+""")
+
+VENDOR_MARKET_SHARE_SQL = with_cleaned(f"""
+SELECT v.year, v.vendor_name, CAST(v.rev AS DOUBLE) AS revenue, {_pct2('v.rev', 't.total')} AS share_pct
+FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, vendor_name, sum(sale_dollars) AS rev
+      FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1, 2) v
+JOIN (SELECT CAST(year(sale_date) AS INTEGER) AS year, sum(sale_dollars) AS total
+      FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1) t ON t.year = v.year
+WHERE v.vendor_name <> 'UNKNOWN'
+""")
+
+COUNTY_CITY_ROLLUP_SQL = with_cleaned(f"""
+SELECT CASE grouping(county, city) WHEN 0 THEN 'city' WHEN 1 THEN 'county' ELSE 'all' END AS level,
+       county, city, {_REV} AS revenue, {_BOT} AS bottles, count(*) AS lines
+FROM cleaned GROUP BY ROLLUP (county, city)
+""")
+
+ITEM_MARGINS_SQL = with_cleaned("""
+SELECT item_number, state_bottle_cost, state_bottle_retail, unit_profit, markup_pct, count(*) AS lines
+FROM cleaned GROUP BY ALL
+""")
+
+ITEM_PRICE_CHANGES_SQL = with_cleaned("""
+SELECT item_number, sale_date, old_retail, new_retail FROM (
+  SELECT item_number, sale_date, price AS new_retail,
+         lag(price) OVER (PARTITION BY item_number ORDER BY sale_date) AS old_retail
+  FROM (SELECT item_number, sale_date, max(state_bottle_retail) AS price FROM cleaned
+        WHERE sale_date IS NOT NULL AND state_bottle_retail IS NOT NULL GROUP BY 1, 2))
+WHERE old_retail IS NOT NULL AND old_retail <> new_retail
+""")

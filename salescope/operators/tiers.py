@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.rounding import exact_mean, money
+from salescope.operators.cleaning import with_cleaned
 
 PREMIUM = "Premium Cluster"
 AVERAGE = "Average Cluster"
@@ -148,3 +149,76 @@ def unlisted_store_sales(sales: DataFrame, directory: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_sale"),
     )
     return per_store.join(directory.select("store_number"), "store_number", "left_anti")
+
+
+
+# DuckDB statements of what the tier jobs return, over the raw table views.
+_AVG_SPEND = "CASE WHEN count(sale_dollars) > 0 THEN CAST(sum(sale_dollars) AS DOUBLE) / count(sale_dollars) END"
+_TIER = (
+    "CASE WHEN avg_spend > 200 AND transaction_count > 5000 THEN 'Premium Cluster' "
+    "WHEN avg_spend > 100 OR transaction_count > 1000 THEN 'Average Cluster' ELSE 'Suburb/Small Cluster' END"
+)
+
+STORE_FEATURES_SQL = with_cleaned(f"""
+SELECT store_number, store_name, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+FROM cleaned GROUP BY store_number, store_name
+""")
+
+STORE_LOCATIONS_SQL = with_cleaned("SELECT DISTINCT store_number, city, county FROM cleaned")
+
+STORE_TIERS_SQL = with_cleaned(f"""
+SELECT *, {_TIER} AS store_category FROM (
+  SELECT store_number, store_name, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+  FROM cleaned GROUP BY store_number, store_name)
+""")
+
+LOCATED_STORE_TIERS_SQL = with_cleaned(f"""
+SELECT t.store_number, t.store_name, t.avg_spend, t.transaction_count, t.store_category, l.city, l.county
+FROM (SELECT *, {_TIER} AS store_category FROM (
+        SELECT store_number, store_name, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+        FROM cleaned GROUP BY store_number, store_name)) t
+JOIN (SELECT DISTINCT store_number, city, county FROM cleaned) l ON l.store_number = t.store_number
+""")
+
+TIER_SUMMARY_SQL = with_cleaned(f"""
+SELECT store_category, count(*) AS store_count, avg(avg_spend) AS cluster_avg_sale,
+       CAST(sum(transaction_count) AS BIGINT) AS total_cluster_volume
+FROM (SELECT t.*, l.city FROM (SELECT *, {_TIER} AS store_category FROM (
+        SELECT store_number, store_name, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+        FROM cleaned GROUP BY store_number, store_name)) t
+      JOIN (SELECT DISTINCT store_number, city, county FROM cleaned) l ON l.store_number = t.store_number)
+GROUP BY store_category
+""")
+
+TIER_SUMMARY_DISTINCT_SQL = with_cleaned(f"""
+SELECT store_category, count(*) AS store_count, avg(avg_spend) AS cluster_avg_sale,
+       CAST(sum(transaction_count) AS BIGINT) AS total_cluster_volume
+FROM (SELECT *, {_TIER} AS store_category FROM (
+        SELECT store_number, store_name, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+        FROM cleaned GROUP BY store_number, store_name))
+GROUP BY store_category
+""")
+
+DIRECTORY_STORE_TIERS_SQL = with_cleaned(f"""
+SELECT s.store_number, d.store_name, d.city, d.county, s.avg_spend, s.transaction_count, s.store_category
+FROM (SELECT *, {_TIER} AS store_category FROM (
+        SELECT store_number, {_AVG_SPEND} AS avg_spend, count(*) AS transaction_count
+        FROM cleaned GROUP BY store_number)) s
+JOIN store_directory d ON d.store_number = s.store_number
+""")
+
+STORE_IDENTITY_CONFLICTS_SQL = with_cleaned("""
+SELECT * FROM (
+  SELECT store_number, count(DISTINCT store_name) AS names, count(DISTINCT county) AS counties,
+         count(DISTINCT CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+                             THEN struct_pack(longitude, latitude) END) AS points
+  FROM cleaned GROUP BY store_number)
+WHERE names > 1 OR counties > 1 OR points > 1
+""")
+
+UNLISTED_STORE_SALES_SQL = with_cleaned("""
+SELECT store_number, count(*) AS lines, CAST(sum(sale_dollars) AS DOUBLE) AS revenue,
+       min(sale_date) AS first_sale, max(sale_date) AS last_sale
+FROM cleaned WHERE store_number NOT IN (SELECT store_number FROM store_directory)
+GROUP BY store_number
+""")
