@@ -19,8 +19,11 @@ LONGITUDE_PATTERN = r"POINT \((-?\d+\.\d+)"
 # Latitude: the number after that longitude and exactly one space, in the same form.
 LATITUDE_PATTERN = r"POINT \(-?\d+\.\d+ (-?\d+\.\d+)"
 
-# Accepted sale-day layouts, tried in order on the trimmed text.
-DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+# Accepted sale-day layouts: (shape of the trimmed text, format that reads it).
+DATE_FORMATS = (
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
+    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -28,9 +31,18 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_sale_date(c: str | Column) -> Column:
-    """Trimmed text read as M/D/YYYY or YYYY-MM-DD; anything else is NULL."""
+    """Trimmed text read as M/D/YYYY or YYYY-MM-DD; anything else is NULL.
+
+    Each format is tried only on text of its shape, so well-formed dates never take
+    the parser's failure path; impossible days such as 02/30/2021 still give NULL.
+    """
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
+    expr = None
+    for shape, fmt in DATE_FORMATS:
+        cond = text.rlike(shape)
+        parsed = F.try_to_date(text, fmt)
+        expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
+    return expr
 
 
 def point_longitude(c: str | Column) -> Column:

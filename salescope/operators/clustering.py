@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.session import spread
+
 SALE_FEATURES = ("latitude", "longitude", "sale_dollars")
 STORE_FEATURES = ("active_days", "total_bottles", "distinct_categories", "top_category_share")
 
@@ -107,7 +109,7 @@ def fit_kmeans(
 ) -> KMeansModel:
     """Fit Euclidean k-means on ``cols`` with MLlib; the vectors are cached while fitting."""
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
             featuresCol="_features", k=k, seed=seed, maxIter=max_iter, tol=tol
@@ -265,7 +267,7 @@ def elbow(
 ) -> DataFrame:
     """Within-cluster sum of squares of a k-means fit for each k; one row per k."""
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for k in ks:

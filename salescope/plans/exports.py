@@ -58,7 +58,7 @@ def clean_sales_load(
     the write. A mismatch fails the job.
     """
     out_path = out_path or run_dir(spark, "clean_sales_load") + "/cleaned"
-    raw = read_invoices(spark, tables_dir)
+    raw = read_invoices(spark, tables_dir, widen=True)
     written = write_cleaned(raw, out_path, files)
     expected = raw.count()
     if written != expected:
@@ -122,7 +122,7 @@ def cleaned_csv_export(
 ) -> DataFrame:
     """Write the whole cleaned table as a CSV folder (one file per task) and read it back as text."""
     out_path = out_path or run_dir(spark, "cleaned_csv_export") + "/cleaned_csv"
-    write_csv(cleaned_lines(spark, tables_dir), out_path, files=files)
+    write_csv(cleaned_lines(spark, tables_dir, widen=True), out_path, files=files)
     return read_csv_text(spark, out_path).select(*cleaning.CLEANED_COLUMNS)
 
 
@@ -163,7 +163,7 @@ def dashboard_tables_export(spark: SparkSession, tables_dir: str, out_base: str
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Write good rows (cleaned) and bad rows (with a reason) to two tables; return the bad rows."""
     out_base = out_base or run_dir(spark, "quarantine_bad_lines")
-    raw = read_invoices(spark, tables_dir)
+    raw = read_invoices(spark, tables_dir, widen=True)
     good, bad = quality.split_bad_lines(raw)
     good, good_obs = _counted(good, "good")
     bad, bad_obs = _counted(bad, "bad")

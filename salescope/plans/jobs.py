@@ -14,9 +14,9 @@ from salescope.operators import approx, cleaning, conformance, quality, reports,
 from salescope.sources.tables import read_invoices, read_table
 
 
-def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw invoice line, cleaned (repeats kept)."""
-    return cleaning.clean_sales(read_invoices(spark, tables_dir))
+def cleaned_lines(spark: SparkSession, tables_dir: str, widen: bool = False) -> DataFrame:
+    """Every raw invoice line, cleaned (repeats kept); see ``read_invoices`` for ``widen``."""
+    return cleaning.clean_sales(read_invoices(spark, tables_dir, widen=widen))
 
 
 # Reports -------------------------------------------------------------------

@@ -49,7 +49,7 @@ PERSONAS = (
 def complete_sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete cleaned lines (location and sale present) with features as doubles."""
     return cl.complete_lines(
-        cleaned_lines(spark, tables_dir).select(
+        cleaned_lines(spark, tables_dir, widen=True).select(
             "invoice_line", "ingested_at", "latitude", "longitude", "sale_dollars"
         )
     )
@@ -126,9 +126,21 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Scaled sale features written once to shared storage and read back.
+
+    Fitting, assigning and scoring then read three doubles per line from a short
+    lineage instead of re-cleaning the feed on every pass.
+    """
+    path = run_dir(spark, job) + "/scaled"
+    points = scaled_sale_features(complete_sale_features(spark, tables_dir)).select(*SCALED_SALE_FEATURES)
+    write_parquet(points, path)
+    return spark.read.parquet(path)
+
+
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means centres in the scaled space with the number of points nearest each."""
-    points = scaled_sale_features(complete_sale_features(spark, tables_dir)).select(*SCALED_SALE_FEATURES)
+    points = staged_scaled_points(spark, tables_dir, "kmeans_centres")
     model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42)
     centres = cl.model_centres(model)
     sizes = (
@@ -151,7 +163,7 @@ def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = scaled_sale_features(complete_sale_features(spark, tables_dir)).select(*SCALED_SALE_FEATURES)
+    points = staged_scaled_points(spark, tables_dir, "kmeans_elbow")
     return cl.elbow(spark, points, SCALED_SALE_FEATURES, range(2, 11), seed=42)
 
 

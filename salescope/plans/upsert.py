@@ -64,7 +64,7 @@ def upsert_cleaned_sales(
 ) -> DataFrame:
     """Base-load deliveries before ``cutoff``, merge the later ones, return the final table."""
     table = VersionedTable(spark, out_root or run_dir(spark, "upsert_cleaned_sales"))
-    raw = read_invoices(spark, tables_dir)
+    raw = read_invoices(spark, tables_dir, widen=True)
     at = F.col("ingested_at")
     limit = F.lit(cutoff).cast("timestamp")
     table.commit(clean_sales(latest_versions(raw.where(at < limit))))

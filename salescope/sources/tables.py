@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.session import spread
+
 # Raw invoice line as delivered by the sales feed, in delivery column order.
 RAW_INVOICE_SCHEMA = T.StructType(
     [
@@ -61,9 +63,15 @@ def conform_invoices(df: DataFrame) -> DataFrame:
     )
 
 
-def read_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw ``liquor_invoices`` feed, every row and every text value as delivered."""
-    return conform_invoices(read_table(spark, tables_dir, "liquor_invoices"))
+def read_invoices(spark: SparkSession, tables_dir: str, widen: bool = False) -> DataFrame:
+    """The raw ``liquor_invoices`` feed, every row and every text value as delivered.
+
+    With ``widen``, a feed stored in fewer splits than the session's parallelism is
+    spread over that many partitions first; jobs that clean and write every row use
+    it, aggregations (which shrink rows in the scan task) do not.
+    """
+    raw = read_table(spark, tables_dir, "liquor_invoices")
+    return conform_invoices(spread(raw) if widen else raw)
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_INVOICE_SCHEMA) -> DataFrame:
