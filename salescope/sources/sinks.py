@@ -9,6 +9,8 @@ as ``""``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
@@ -58,9 +60,29 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     write_csv(df, path, files=1)
 
 
+# Marker for a quoted empty field while reading: Spark would otherwise read both an
+# empty unquoted field (NULL) and ``""`` (empty string) as NULL.
+EMPTY_MARKER = "\u0000"
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the read-side empty-string marker back into ``''`` in every string column."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with every column as text."""
-    reader = spark.read.option("multiLine", True)
+    """Read a CSV folder written by :func:`write_csv` with every column as text.
+
+    An empty unquoted field reads as NULL and ``""`` as the empty string.
+    """
+    reader = spark.read.option("multiLine", True).option("emptyValue", EMPTY_MARKER)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.option("inferSchema", False).csv(path)
+    return restore_empty_strings(reader.option("inferSchema", False).csv(path))

@@ -78,10 +78,12 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_INVO
     """Read the raw sales export (CSV with one header line) under a declared schema.
 
     No inference pass runs over the file. Quoted fields may hold commas, doubled
-    quotes and line breaks; surrounding spaces are kept and an unquoted empty
-    field is NULL.
+    quotes and line breaks; surrounding spaces are kept, an unquoted empty field
+    is NULL and ``""`` is the empty string.
     """
-    return (
+    from salescope.sources.sinks import EMPTY_MARKER, restore_empty_strings
+
+    return restore_empty_strings(
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -90,5 +92,6 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_INVO
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("emptyValue", EMPTY_MARKER)
         .csv(path)
     )
