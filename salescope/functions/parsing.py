@@ -19,11 +19,8 @@ LONGITUDE_PATTERN = r"POINT \((-?\d+\.\d+)"
 # Latitude: the number after that longitude and exactly one space, in the same form.
 LATITUDE_PATTERN = r"POINT \(-?\d+\.\d+ (-?\d+\.\d+)"
 
-# Accepted sale-day layouts: (shape of the trimmed text, format that reads it).
-DATE_FORMATS = (
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-)
+# Accepted sale-day layouts: (separator that marks the layout, format that reads it).
+DATE_FORMATS = (("/", "M/d/yyyy"), ("-", "yyyy-MM-dd"))
 
 
 def _col(c: str | Column) -> Column:
@@ -33,13 +30,14 @@ def _col(c: str | Column) -> Column:
 def parse_sale_date(c: str | Column) -> Column:
     """Trimmed text read as M/D/YYYY or YYYY-MM-DD; anything else is NULL.
 
-    Each format is tried only on text of its shape, so well-formed dates never take
-    the parser's failure path; impossible days such as 02/30/2021 still give NULL.
+    Each format is tried only on text holding its separator, so well-formed dates
+    never take the parser's failure path; the strict parser still rejects other
+    shapes and impossible days such as 02/30/2021.
     """
     text = F.trim(_col(c))
     expr = None
-    for shape, fmt in DATE_FORMATS:
-        cond = text.rlike(shape)
+    for separator, fmt in DATE_FORMATS:
+        cond = F.instr(text, separator) > 0
         parsed = F.try_to_date(text, fmt)
         expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
     return expr
@@ -57,7 +55,7 @@ def point_latitude(c: str | Column) -> Column:
 
 def parse_money(c: str | Column) -> Column:
     """Money text with every ``$`` removed, as decimal(18,2); commas or words give NULL."""
-    return F.regexp_replace(_col(c), r"\$", "").try_cast(MONEY_TYPE)
+    return F.replace(_col(c), F.lit("$"), F.lit("")).try_cast(MONEY_TYPE)
 
 
 def parse_count(c: str | Column) -> Column:

@@ -22,7 +22,7 @@ def _half_away_quotient(num: Column, den: Column) -> Column:
     """round(num / den) half away from zero, for integral decimal columns, den != 0."""
     a = F.abs(num)
     b = F.abs(den)
-    q = _div(a * 2 + b, b * 2).cast(_WIDE)
+    q = _div(a * 2 + b, b * 2)
     negative = (num < 0) != (den < 0)
     return F.when(negative, -q).otherwise(q)
 
@@ -42,7 +42,7 @@ def rounded_mean(c: str | Column, scale: int = 2) -> Column:
     units = 10**scale
     total = (F.sum(col) * units).cast(_WIDE)
     n = F.count(col).cast(_WIDE)
-    q = _half_away_quotient(total, n)
+    q = _half_away_quotient(total, n).cast(_WIDE)
     return F.when(n > 0, (q / F.lit(units)).cast("double"))
 
 
@@ -53,14 +53,24 @@ def exact_mean(c: str | Column) -> Column:
     return F.when(n > 0, F.sum(col).cast("double") / n)
 
 
+# Below this many cents, per-row ratios are computed in 64-bit integers without overflow.
+_LONG_SAFE_CENTS = 10**12
+
+
 def half_away_ratio(num: Column, den: Column, factor: int = 100, scale: int = 2) -> Column:
     """``factor * num / den`` rounded half away from zero to ``scale`` places, as decimal.
 
     ``num`` and ``den`` are decimals with at most two decimal places (money). The
     result is NULL when either is NULL or ``den`` is zero.
+
+    Money of realistic size takes a 64-bit integer path; larger amounts fall back to
+    38-digit decimals. Both are exact.
     """
     units = 10**scale
-    num_c = (num * 100).cast(_WIDE) * (factor * units)
-    den_c = (den * 100).cast(_WIDE)
-    q = _half_away_quotient(num_c, den_c)
+    num_l = (num * 100).try_cast("bigint")
+    den_l = (den * 100).try_cast("bigint")
+    small = (F.abs(num_l) < _LONG_SAFE_CENTS) & (F.abs(den_l) < _LONG_SAFE_CENTS)
+    fast = _half_away_quotient(num_l * (factor * units), den_l)
+    wide = _half_away_quotient((num * 100).cast(_WIDE) * (factor * units), (den * 100).cast(_WIDE))
+    q = F.when(small, fast).otherwise(wide).cast(_WIDE)
     return F.when(den != 0, (q / F.lit(units)).cast(f"decimal(18,{scale})"))

@@ -51,12 +51,11 @@ def heavy_items(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Items carrying at least ``min_share`` of all lines, with their share.
 
     Counting per item is a partial aggregate whose output is bounded by the number
-    of items; the total line count enters as a scalar subquery, computed once.
+    of items; the total line count is the sum of those counts, taken by a scalar
+    subquery over the same aggregate (its shuffle is reused, not recomputed).
     """
-    total = sales.select(F.count(F.lit(1))).scalar()
-    return (
-        sales.groupBy("item_number")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("item_number", (F.col("_n") / total).alias("est_share"))
-        .where(F.col("est_share") >= min_share)
+    per_item = sales.groupBy("item_number").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_item.select(F.sum("_n")).scalar()
+    return per_item.select("item_number", (F.col("_n") / total).alias("est_share")).where(
+        F.col("est_share") >= min_share
     )

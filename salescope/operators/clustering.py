@@ -249,12 +249,17 @@ def silhouette(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
 
 
 def segment_profiles(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
-    """Per cluster: points, share of all rows and the unrounded mean of each feature."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return df.groupBy(label).agg(
-        F.count(F.lit(1)).alias("points"),
-        (F.count(F.lit(1)) / total).alias("share"),
-        *[F.avg(c).alias(f"mean_{c}") for c in cols],
+    """Per cluster: points, share of all rows and the unrounded mean of each feature.
+
+    The row total is the sum of the per-cluster counts, read by a scalar subquery
+    over the same aggregate.
+    """
+    per_cluster = df.groupBy(label).agg(
+        F.count(F.lit(1)).alias("points"), *[F.avg(c).alias(f"mean_{c}") for c in cols]
+    )
+    total = per_cluster.select(F.sum("points")).scalar()
+    return per_cluster.select(
+        label, "points", (F.col("points") / total).alias("share"), *[f"mean_{c}" for c in cols]
     )
 
 

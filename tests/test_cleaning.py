@@ -76,6 +76,9 @@ def test_money_and_counts(session):
         ("10.00", None, None, None),
         ("8.00", "8.01", "0.01", "0.13"),
         ("8.00", "7.99", "-0.01", "-0.13"),
+        ("16000000000.00", "24000000000.00", "8000000000.00", "50.00"),
+        ("80000000000.00", "80004000000.00", "4000000.00", "0.01"),
+        ("80000000000.00", "79996000000.00", "-4000000.00", "-0.01"),
     ],
 )
 def test_margins(session, cost, retail, profit, markup):
