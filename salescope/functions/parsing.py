@@ -19,20 +19,21 @@ LONGITUDE_PATTERN = r"POINT \((-?\d+\.\d+)"
 # Latitude: the number after that longitude and exactly one space, in the same form.
 LATITUDE_PATTERN = r"POINT \(-?\d+\.\d+ (-?\d+\.\d+)"
 
-# Accepted sale-day layouts: (separator that marks the layout, format that reads it).
-DATE_FORMATS = (("/", "M/d/yyyy"), ("-", "yyyy-MM-dd"))
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Accepted sale-day layouts: (separator that marks the layout, format that reads it).
+DATE_FORMATS = (("/", "M/d/yyyy"), ("-", "yyyy-MM-dd"))
+
+
 def parse_sale_date(c: str | Column) -> Column:
     """Trimmed text read as M/D/YYYY or YYYY-MM-DD; anything else is NULL.
 
     Each format is tried only on text holding its separator, so well-formed dates
-    never take the parser's failure path; the strict parser still rejects other
-    shapes and impossible days such as 02/30/2021.
+    never take the parser's failure path (which costs an exception per row); the
+    strict parser still rejects other shapes and impossible days such as 02/30/2021.
     """
     text = F.trim(_col(c))
     expr = None
