@@ -74,3 +74,28 @@ def half_away_ratio(num: Column, den: Column, factor: int = 100, scale: int = 2)
     wide = _half_away_quotient((num * 100).cast(_WIDE) * (factor * units), (den * 100).cast(_WIDE))
     q = F.when(small, fast).otherwise(wide).cast(_WIDE)
     return F.when(den != 0, (q / F.lit(units)).cast(f"decimal(18,{scale})"))
+
+
+def money_cents(c: Column) -> Column:
+    """A 2-place money decimal as integer cents, through a double.
+
+    Exact while the amount is below 2^52 cents; callers check the size before
+    relying on it.
+    """
+    return F.rint(c.cast("double") * 100).cast("bigint")
+
+
+def percent_change(new: Column, base: Column, scale: int = 2) -> Column:
+    """100 x (new - base) / base, half away from zero to ``scale`` places, as decimal.
+
+    Per-row form for 2-place money: amounts below 10^12 cents are handled in 64-bit
+    integer cents (cheap for every row); larger ones take the exact decimal path.
+    NULL when either is NULL or ``base`` is zero.
+    """
+    units = 10**scale
+    new_c = money_cents(new)
+    base_c = money_cents(base)
+    small = (F.abs(new_c) < _LONG_SAFE_CENTS) & (F.abs(base_c) < _LONG_SAFE_CENTS)
+    fast = _half_away_quotient((new_c - base_c) * (100 * units), base_c).cast(_WIDE)
+    exact = (fast / F.lit(units)).cast(f"decimal(18,{scale})")
+    return F.when(base != 0, F.when(small, exact).otherwise(half_away_ratio(new - base, base, 100, scale)))

@@ -23,7 +23,7 @@ from salescope.functions.parsing import (
     point_latitude,
     point_longitude,
 )
-from salescope.functions.rounding import half_away_ratio
+from salescope.functions.rounding import percent_change
 
 UNKNOWN = "UNKNOWN"
 
@@ -73,9 +73,7 @@ def markup_pct(retail, cost):
 
     A NULL or non-positive cost gives 0; a positive cost with a NULL retail gives NULL.
     """
-    return F.when(cost > 0, half_away_ratio(retail - cost, cost)).otherwise(
-        F.lit(0).cast(MONEY_TYPE)
-    )
+    return F.when(cost > 0, percent_change(retail, cost)).otherwise(F.lit(0).cast(MONEY_TYPE))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
