@@ -119,6 +119,42 @@ def county_code_check(raw: DataFrame, counties: DataFrame) -> DataFrame:
 
 
 
+def store_licence_checks(sales: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per registered store: lines dated before its licence start, and lines of inactive stores.
+
+    Lines are reduced to one row per (store, sale day) before the join, so the hot
+    store contributes at most one row per day. One row per store with any finding.
+    """
+    per_day = (
+        sales.where(F.col("sale_date").isNotNull())
+        .groupBy("store_number", "sale_date")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    register = directory.select("store_number", "store_status", "opened_on")
+    early = F.col("sale_date") < F.col("opened_on")
+    inactive = F.col("store_status") == F.lit("I")
+    return (
+        per_day.join(register, "store_number", "inner")
+        .groupBy("store_number", "store_status", "opened_on")
+        .agg(
+            F.sum(F.when(early, F.col("_lines")).otherwise(0)).cast("bigint").alias("lines_before_opening"),
+            F.min(F.when(early, F.col("sale_date"))).alias("first_sale_before_opening"),
+            F.sum(F.when(inactive, F.col("_lines")).otherwise(0)).cast("bigint").alias("inactive_store_lines"),
+        )
+        .where((F.col("lines_before_opening") > 0) | (F.col("inactive_store_lines") > 0))
+    )
+
+
+def unlisted_item_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines, bottles and revenue per year of item numbers missing from the product catalog."""
+    per_item = sales.groupBy("item_number", F.year("sale_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("bottles_sold").cast("bigint").alias("bottles"),
+        F.sum("sale_dollars").cast("double").alias("revenue"),
+    )
+    return per_item.join(catalog.select("item_number"), "item_number", "left_anti")
+
+
 # DuckDB statements of what the reference-data checks return, over the table views.
 CATEGORY_BACKFILL_SQL = """
 SELECT d.invoice_line, d.ingested_at, d.item_number,
@@ -160,3 +196,21 @@ FROM liquor_invoices i LEFT JOIN county_codes c ON c.county_number = i.county_nu
 WHERE i.county_number IS NOT NULL
 GROUP BY i.county_number
 """
+
+STORE_LICENCE_CHECKS_SQL = with_cleaned("""
+SELECT s.store_number, d.store_status, d.opened_on,
+       CAST(sum(CASE WHEN s.sale_date < d.opened_on THEN 1 ELSE 0 END) AS BIGINT) AS lines_before_opening,
+       min(CASE WHEN s.sale_date < d.opened_on THEN s.sale_date END) AS first_sale_before_opening,
+       CAST(sum(CASE WHEN d.store_status = 'I' THEN 1 ELSE 0 END) AS BIGINT) AS inactive_store_lines
+FROM cleaned s JOIN store_directory d ON d.store_number = s.store_number
+WHERE s.sale_date IS NOT NULL
+GROUP BY s.store_number, d.store_status, d.opened_on
+HAVING lines_before_opening > 0 OR inactive_store_lines > 0
+""")
+
+UNLISTED_ITEM_SALES_SQL = with_cleaned("""
+SELECT item_number, CAST(year(sale_date) AS INTEGER) AS year, count(*) AS lines,
+       CAST(sum(bottles_sold) AS BIGINT) AS bottles, CAST(sum(sale_dollars) AS DOUBLE) AS revenue
+FROM cleaned WHERE item_number NOT IN (SELECT item_number FROM product_catalog)
+GROUP BY 1, 2
+""")

@@ -414,6 +414,37 @@ def sales_preview(sales: DataFrame, n: int = 5) -> DataFrame:
 
 
 
+def county_revenue_per_capita(sales: DataFrame, counties: DataFrame) -> DataFrame:
+    """Revenue, bottles and litres per resident for each registered county code.
+
+    Invoices carry a county code next to the printed name; the code joins the
+    county register, whose population scales the totals. Lines are reduced to one
+    row per code before the join.
+    """
+    per_code = (
+        sales.where(F.col("county_number").isNotNull())
+        .groupBy("county_number")
+        .agg(
+            F.sum("sale_dollars").alias("_revenue"),
+            bottles().alias("bottles"),
+            F.sum("volume_sold_liters").alias("_litres"),
+        )
+    )
+    register = counties.select("county_number", F.col("county").alias("county_name"), "population")
+    per_resident = F.when(F.col("population") > 0, F.col("_revenue").cast("double") / F.col("population"))
+    return per_code.join(register, "county_number", "inner").select(
+        "county_number",
+        "county_name",
+        "population",
+        money(F.col("_revenue")).alias("revenue"),
+        "bottles",
+        F.round(per_resident, 2).alias("revenue_per_resident"),
+        F.round(F.when(F.col("population") > 0, F.col("_litres").cast("double") / F.col("population")), 3).alias(
+            "litres_per_resident"
+        ),
+    )
+
+
 # DuckDB statements of what the reports return, over the raw ``liquor_invoices`` view.
 def _mean2(col: str) -> str:
     """Mean of a 2-place decimal rounded half away from zero, in DuckDB."""
@@ -581,3 +612,13 @@ SELECT item_number, sale_date, old_retail, new_retail FROM (
         WHERE sale_date IS NOT NULL AND state_bottle_retail IS NOT NULL GROUP BY 1, 2))
 WHERE old_retail IS NOT NULL AND old_retail <> new_retail
 """)
+
+COUNTY_REVENUE_PER_CAPITA_SQL = with_cleaned("""
+SELECT s.county_number, c.county AS county_name, c.population, CAST(s.rev AS DOUBLE) AS revenue, s.bottles,
+       round(CASE WHEN c.population > 0 THEN CAST(s.rev AS DOUBLE) / c.population END, 2) AS revenue_per_resident,
+       round(CASE WHEN c.population > 0 THEN CAST(s.litres AS DOUBLE) / c.population END, 3) AS litres_per_resident
+FROM (SELECT county_number, sum(sale_dollars) AS rev, CAST(sum(bottles_sold) AS BIGINT) AS bottles,
+             sum(volume_sold_liters) AS litres
+      FROM cleaned WHERE county_number IS NOT NULL GROUP BY 1) s
+JOIN county_codes c ON c.county_number = s.county_number
+""")

@@ -109,6 +109,12 @@ def parse_store_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.store_points(read_invoices(spark, tables_dir))
 
 
+def county_revenue_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.county_revenue_per_capita(
+        cleaned_lines(spark, tables_dir), read_table(spark, tables_dir, "county_codes")
+    )
+
+
 # Store tiers -----------------------------------------------------------------
 
 def store_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,3 +226,15 @@ def approx_sale_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_items(cleaned_lines(spark, tables_dir))
+
+
+def store_licence_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conformance.store_licence_checks(
+        cleaned_lines(spark, tables_dir), read_table(spark, tables_dir, "store_directory")
+    )
+
+
+def unlisted_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conformance.unlisted_item_sales(
+        cleaned_lines(spark, tables_dir), read_table(spark, tables_dir, "product_catalog")
+    )
