@@ -106,10 +106,16 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    widen: bool = False,
 ) -> KMeansModel:
-    """Fit Euclidean k-means on ``cols`` with MLlib; the vectors are cached while fitting."""
+    """Fit Euclidean k-means on ``cols`` with MLlib; the vectors are cached while fitting.
+
+    ``widen`` spreads a file-backed input stored in few splits over the default
+    parallelism first (only for inputs read straight from files: counting the
+    partitions of an aggregated plan would run its shuffles).
+    """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = (spread(vectors) if widen else vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
             featuresCol="_features", k=k, seed=seed, maxIter=max_iter, tol=tol
@@ -270,7 +276,10 @@ def elbow(
     ks: Sequence[int] = range(2, 11),
     seed: int = 42,
 ) -> DataFrame:
-    """Within-cluster sum of squares of a k-means fit for each k; one row per k."""
+    """Within-cluster sum of squares of a k-means fit for each k; one row per k.
+
+    ``df`` should be read from files (see :func:`fit_kmeans` on widening).
+    """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
     vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []

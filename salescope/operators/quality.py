@@ -126,11 +126,23 @@ def keyed_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str
     return df.where(keyed_keep(key, fraction, seed))
 
 
+def invoice_of(line: str | Column = "invoice_line") -> Column:
+    """Invoice number of an invoice line: ``INV-`` and ten digits."""
+    return F.substring(line, 1, 14)
+
+
 def invoice_totals(raw: DataFrame) -> DataFrame:
-    """Per invoice: store, day, lines, bottles and revenue over the latest line versions."""
-    cleaned = clean_sales(latest_versions(raw))
+    """Per invoice: store, day, lines, bottles and revenue over the latest line versions.
+
+    One hash exchange on the invoice number serves both the latest-version window
+    (keyed by invoice and line) and the per-invoice aggregate.
+    """
+    by_invoice = raw.repartition(invoice_of())
+    w = Window.partitionBy(invoice_of(), "invoice_line").orderBy(F.col("ingested_at").desc())
+    latest = by_invoice.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    cleaned = clean_sales(latest)
     return (
-        cleaned.groupBy(F.substring("invoice_line", 1, 14).alias("invoice"))
+        cleaned.groupBy(invoice_of().alias("invoice"))
         .agg(
             F.min("store_number").alias("store_number"),
             F.min("sale_date").alias("sale_date"),

@@ -86,7 +86,7 @@ def cluster_and_store(
     staged_path = f"{out_dir}/_scaled"
     write_parquet(scaled_sale_features(points), staged_path)
     staged = spark.read.parquet(staged_path)
-    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed)
+    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, widen=True)
     centres = cl.model_centres(model)
     assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance="_d")
     assignments_path = f"{out_dir}/assignments"
@@ -141,7 +141,7 @@ def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> Data
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means centres in the scaled space with the number of points nearest each."""
     points = staged_scaled_points(spark, tables_dir, "kmeans_centres")
-    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42)
+    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, widen=True)
     centres = cl.model_centres(model)
     sizes = (
         cl.assign_to_centres(points, SCALED_SALE_FEATURES, centres, label="cluster", distance=None)

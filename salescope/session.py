@@ -31,13 +31,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/salescope/{job}/{uuid.uuid4().hex}"
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder and return it."""
-    path = f"{shared_dir(spark)}/salescope/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give a narrow input at least the cluster's default parallelism.
 
