@@ -1,59 +1,90 @@
 """Keeping a cleaned table current by merging later deliveries.
 
-The table is stored as numbered versions below one folder (``v00000``,
-``v00001``, ...). A merge reads the newest complete version, combines it with
-the incoming rows, keeps the latest delivery per invoice line and writes the
-next version; readers always see a complete version. Re-running a merge with
-the same rows writes an identical version, so merges are safe to retry after a
-failure.
+The table is Parquet partitioned by ``line_block``: a block of consecutive invoice
+numbers. The block is a fixed function of the invoice line, so every delivery
+of a line lands in the same partition, and invoice numbers grow with time, so
+late lines and corrections touch a few recent blocks. A merge
+
+1. finds the blocks the incoming rows fall in,
+2. reads only those partitions (a semi-join on the partition column lets Spark
+   prune the rest),
+3. keeps the latest delivery per invoice line over old and new rows,
+4. writes the result to a staging folder and then replaces exactly those
+   partitions with dynamic partition overwrite.
+
+Untouched blocks are never read or rewritten. Re-running a merge with the same
+rows rewrites the same partitions with the same content, so a failed merge can
+simply be retried.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
 from salescope.session import run_dir
-from salescope.sources.sinks import write_parquet
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
+# Invoices per partition block.
+INVOICES_PER_BLOCK = 100_000
+# Lines whose text carries no invoice number are spread over this many negative blocks.
+FALLBACK_BLOCKS = 64
+BLOCK = "line_block"
 
 
-class VersionedTable:
-    """A Parquet table kept as numbered, immutable versions below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._versions: list[int] = []
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v{version:05d}"
+def line_block(line: str | Column = "invoice_line", per_block: int = INVOICES_PER_BLOCK) -> Column:
+    """Partition block of an invoice line: its ten-digit invoice number divided by ``per_block``."""
+    col = F.col(line) if isinstance(line, str) else line
+    number = F.substring(col, 5, 10).try_cast("bigint")
+    fallback = -1 - F.pmod(F.xxhash64(col), F.lit(FALLBACK_BLOCKS))
+    return F.coalesce(F.floor(number / per_block), fallback).cast("bigint")
 
-    @property
-    def current(self) -> int | None:
-        return self._versions[-1] if self._versions else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.current if version is None else version
-        if version is None:
-            raise ValueError("the table has no version yet")
-        return self.spark.read.parquet(self._path(version))
+class MergeableTable:
+    """A cleaned table partitioned by invoice block, merged partition by partition."""
 
-    def commit(self, df: DataFrame) -> int:
-        version = 0 if self.current is None else self.current + 1
-        write_parquet(df, self._path(version))
-        self._versions.append(version)
-        return version
-
-
-def merge_latest(table: VersionedTable, updates: DataFrame, key: str = "invoice_line") -> int:
-    """Merge cleaned ``updates`` into ``table``: one row per key, greatest ``ingested_at`` wins."""
-    merged = latest_versions(table.read().unionByName(updates), key=key, order="ingested_at")
-    return table.commit(merged)
+    def __init__(self, spark: SparkSession, root: str, key: str = "invoice_line", order: str = "ingested_at"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.order = order
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).drop(BLOCK)
+
+    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
+        writer = df.write.mode("overwrite").partitionBy(BLOCK)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the base table: the latest delivery per key of ``rows``."""
+        base = latest_versions(rows, self.key, self.order).withColumn(BLOCK, line_block(self.key))
+        self._write(base.repartition(BLOCK), self.root, dynamic=False)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Merge ``updates``: per key, the row with the greatest ``order`` wins."""
+        incoming = updates.withColumn(BLOCK, line_block(self.key))
+        touched = incoming.select(BLOCK).distinct()
+        current = self.spark.read.parquet(self.root).join(touched, BLOCK, "left_semi")
+        columns = current.columns
+        merged = latest_versions(current.unionByName(incoming.select(*columns)), self.key, self.order)
+        staging = f"{self.root}.staging-{uuid.uuid4().hex}"
+        self._write(merged.repartition(BLOCK), staging, dynamic=False)
+        self._write(self.spark.read.parquet(staging).select(*columns), self.root, dynamic=True)
+        self._remove(staging)
+
+    def _remove(self, path: str) -> None:
+        """Delete a staging folder this merge created."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def upsert_cleaned_sales(
@@ -63,10 +94,10 @@ def upsert_cleaned_sales(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Base-load deliveries before ``cutoff``, merge the later ones, return the final table."""
-    table = VersionedTable(spark, out_root or run_dir(spark, "upsert_cleaned_sales"))
+    table = MergeableTable(spark, out_root or run_dir(spark, "upsert_cleaned_sales") + "/cleaned")
     raw = read_invoices(spark, tables_dir, widen=True)
     at = F.col("ingested_at")
     limit = F.lit(cutoff).cast("timestamp")
-    table.commit(clean_sales(latest_versions(raw.where(at < limit))))
-    merge_latest(table, clean_sales(latest_versions(raw.where(at >= limit))))
+    table.create(clean_sales(raw.where(at < limit)))
+    table.merge(clean_sales(latest_versions(raw.where(at >= limit))))
     return table.read()

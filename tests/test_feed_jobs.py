@@ -21,15 +21,33 @@ def test_upsert_equals_latest_versions_and_is_idempotent(spark, odd, scratch_dir
     assert_same_rows(final.collect(), expected.collect())
     assert final.select("invoice_line").distinct().count() == final.count()
 
-    table = upsert.VersionedTable(spark, os.path.join(scratch_dir, "again"))
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "again"))
     raw = read_invoices(spark, odd)
     late = F.col("ingested_at") >= F.lit(upsert.DEFAULT_CUTOFF).cast("timestamp")
-    table.commit(cleaning.clean_sales(quality.latest_versions(raw.where(~late))))
+    table.create(cleaning.clean_sales(raw.where(~late)))
     batch = cleaning.clean_sales(quality.latest_versions(raw.where(late)))
-    upsert.merge_latest(table, batch)
+    table.merge(batch)
     once = table.read().collect()
-    upsert.merge_latest(table, batch)
+    table.merge(batch)
     assert_same_rows(table.read().collect(), once)
+    assert_same_rows(once, expected.collect())
+    assert not [p for p in os.listdir(scratch_dir) if ".staging-" in p]
+
+
+def test_merge_rewrites_only_touched_blocks(spark, scratch_dir):
+    import glob
+
+    root = os.path.join(scratch_dir, "blocks")
+    table = upsert.MergeableTable(spark, root)
+    rows = [(f"INV-{n:010d}001", n, "2024-01-01 00:00:00") for n in (5, 250_000, 420_000)]
+    schema = "invoice_line string, v int, ingested_at string"
+    table.create(spark.createDataFrame(rows, schema).withColumn("ingested_at", F.col("ingested_at").cast("timestamp")))
+    untouched = sorted(glob.glob(os.path.join(root, "line_block=4", "*.parquet")))
+    update = spark.createDataFrame([("INV-0000000005001", 99, "2024-02-01 00:00:00")], schema)
+    table.merge(update.withColumn("ingested_at", F.col("ingested_at").cast("timestamp")))
+    assert sorted(glob.glob(os.path.join(root, "line_block=4", "*.parquet"))) == untouched
+    got = {r.invoice_line: r.v for r in table.read().collect()}
+    assert got == {"INV-0000000005001": 99, "INV-0000250000001": 250_000, "INV-0000420000001": 420_000}
 
 
 def test_keyed_sample_is_layout_free_and_keeps_copies(spark, sf001):
