@@ -45,23 +45,38 @@ _FIELDS = ["ingested_at", "sale_date", "store_number", "cents", "bottles"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _none_if_na(value):
-    return None if pd.isna(value) else value
+_COLUMNS = ["invoice_line", "sign", *_FIELDS]
+# Empty one- and two-row output frames; copying one is far cheaper than building a
+# DataFrame for every invoice line.
+_TEMPLATES = {k: pd.DataFrame([[None] * len(_COLUMNS)] * k, columns=_COLUMNS, dtype=object) for k in (1, 2)}
+
+
+def _value(v):
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    out = _TEMPLATES[len(rows)].copy()
+    for r, row in enumerate(rows):
+        for c, v in enumerate(row):
+            out.iat[r, c] = v
+    return out
 
 
 def latest_delivery_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Signed contributions for one invoice line: retract what it counted, add its newest delivery."""
-    newest = None
+    best, best_i, best_t = None, 0, None
     for pdf in batches:
         if len(pdf):
-            row = pdf.loc[pdf["ingested_at"].idxmax()]
-            if newest is None or row["ingested_at"] > newest["ingested_at"]:
-                newest = row
-    if newest is None:
+            stamps = pdf["ingested_at"].to_numpy()
+            i = int(stamps.argmax())
+            if best_t is None or stamps[i] > best_t:
+                best, best_i, best_t = pdf, i, stamps[i]
+    if best is None:
         return
-    new = tuple(_none_if_na(newest[f]) for f in _FIELDS)
+    new = tuple(_value(best[f].iat[best_i]) for f in _FIELDS)
     rows = []
     if state.exists:
         old = state.get
@@ -70,7 +85,7 @@ def latest_delivery_deltas(
         rows.append((key[0], -1, *old))
     rows.append((key[0], 1, *new))
     state.update(new)
-    yield pd.DataFrame(rows, columns=["invoice_line", "sign", *_FIELDS])
+    yield _frame(rows)
 
 
 def signed_deltas(stream: DataFrame) -> DataFrame:
