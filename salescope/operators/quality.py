@@ -126,6 +126,17 @@ def keyed_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str
     return df.where(keyed_keep(key, fraction, seed))
 
 
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str | None = None) -> DataFrame:
+    """A sample of about ``fraction`` of the rows.
+
+    With ``key`` the sample is keyed (the same rows on any layout); without, it is
+    Spark's Bernoulli sample, which depends on how rows fall into partitions.
+    """
+    if key is not None:
+        return keyed_sample(df, fraction, seed, key)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
 def invoice_of(line: str | Column = "invoice_line") -> Column:
     """Invoice number of an invoice line: ``INV-`` and ten digits."""
     return F.substring(line, 1, 14)

@@ -6,6 +6,7 @@ from salescope.sources.tables import (
     read_invoices,
     read_raw_csv,
     read_table,
+    sql_view,
     table_path,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "read_invoices",
     "read_raw_csv",
     "read_table",
+    "sql_view",
     "table_path",
 ]

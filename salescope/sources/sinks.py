@@ -86,3 +86,12 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
     return restore_empty_strings(reader.option("inferSchema", False).csv(path))
+
+
+def parquet_to_csv(spark: SparkSession, src: str, dst: str, files: int | None = None) -> None:
+    """Convert a whole Parquet table to a CSV folder with headers for BI tools.
+
+    By default one file per task, so the conversion runs in parallel; ``files=1``
+    funnels the last stage through one task.
+    """
+    write_csv(spark.read.parquet(src), dst, files=files)

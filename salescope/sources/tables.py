@@ -95,3 +95,9 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_INVO
         .option("emptyValue", EMPTY_MARKER)
         .csv(path)
     )
+
+
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as the session view ``name`` and run the Spark SQL ``query`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)

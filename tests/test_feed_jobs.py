@@ -154,3 +154,11 @@ def test_totals_stream_applies_corrections_once(spark, feed, scratch_dir):
         F.max("ingested_at").alias("last_ingested_at"),
     )
     assert_same_rows(feed_totals.store_totals(spark, out_dir).collect(), expected.collect())
+
+
+def test_bernoulli_sample_is_a_subset(spark, sf001):
+    sales = jobs.cleaned_lines(spark, sf001).select("invoice_line", "ingested_at")
+    sample = quality.sample_rows(sales, 0.1, 42)
+    n, total = sample.count(), sales.count()
+    assert 0.05 * total < n < 0.15 * total
+    assert sample.join(sales.distinct(), ["invoice_line", "ingested_at"], "left_anti").count() == 0

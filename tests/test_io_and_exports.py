@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from salescope.operators import cleaning, reports
 from salescope.plans import exports, jobs
-from salescope.sources.sinks import read_csv_text, write_csv, write_parquet
-from salescope.sources.tables import RAW_INVOICE_COLUMNS, RAW_INVOICE_SCHEMA, read_invoices, read_raw_csv
+from salescope.sources.sinks import parquet_to_csv, read_csv_text, write_csv, write_parquet
+from salescope.sources.tables import RAW_INVOICE_COLUMNS, RAW_INVOICE_SCHEMA, read_invoices, read_raw_csv, sql_view
 
 # Text made up for the test: quoting, separators, padding, line breaks, empty and NULL.
 TRICKY_TEXT = ['plain', 'a, b', 'say "hi"', '  padded  ', 'two\nlines', '', None, '"', ',', '$1,234.50']
@@ -120,3 +120,14 @@ def test_quarantine_partitions_the_input(spark, odd, scratch_dir):
     assert good.count() + bad.count() == read_invoices(spark, odd).count()
     assert good.where("sale_date IS NULL OR bottles_sold IS NULL OR sale_dollars IS NULL").count() == 0
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"bad_date", "bad_bottles", "bad_amount"}
+
+
+def test_parquet_to_csv_and_sql_view(spark, scratch_dir):
+    src, dst = os.path.join(scratch_dir, "p"), os.path.join(scratch_dir, "c")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TRICKY_TEXT)], "id int, t string")
+    write_parquet(df, src)
+    parquet_to_csv(spark, src, dst, files=1)
+    assert len(glob.glob(os.path.join(dst, "part-*"))) == 1
+    back = read_csv_text(spark, dst)
+    counted = sql_view(back, "exported", "SELECT count(*) AS n, count(t) AS texts FROM exported").first()
+    assert (counted.n, counted.texts) == (len(TRICKY_TEXT), len(TRICKY_TEXT) - 1)
