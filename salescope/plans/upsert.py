@@ -30,7 +30,8 @@ from salescope.session import run_dir
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
-# Invoices per partition block.
+# Invoices per partition block; choose it so one block holds on the order of a
+# gigabyte of cleaned lines (about 3 lines per invoice).
 INVOICES_PER_BLOCK = 100_000
 # Lines whose text carries no invoice number are spread over this many negative blocks.
 FALLBACK_BLOCKS = 64
@@ -48,35 +49,46 @@ def line_block(line: str | Column = "invoice_line", per_block: int = INVOICES_PE
 class MergeableTable:
     """A cleaned table partitioned by invoice block, merged partition by partition."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "invoice_line", order: str = "ingested_at"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str = "invoice_line",
+        order: str = "ingested_at",
+        per_block: int = INVOICES_PER_BLOCK,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = order
+        self.per_block = per_block
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root).drop(BLOCK)
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite").partitionBy(BLOCK)
+        """Write partitioned by block; rows are range-partitioned by key first, so each
+        task holds a contiguous run of lines and writes into one or two blocks, with
+        balanced task sizes however large a block is."""
+        writer = df.repartitionByRange(self.key).write.mode("overwrite").partitionBy(BLOCK)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
     def create(self, rows: DataFrame) -> None:
         """Write the base table: the latest delivery per key of ``rows``."""
-        base = latest_versions(rows, self.key, self.order).withColumn(BLOCK, line_block(self.key))
-        self._write(base.repartition(BLOCK), self.root, dynamic=False)
+        base = latest_versions(rows, self.key, self.order).withColumn(BLOCK, line_block(self.key, self.per_block))
+        self._write(base, self.root, dynamic=False)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins."""
-        incoming = updates.withColumn(BLOCK, line_block(self.key))
+        incoming = updates.withColumn(BLOCK, line_block(self.key, self.per_block))
         touched = incoming.select(BLOCK).distinct()
         current = self.spark.read.parquet(self.root).join(touched, BLOCK, "left_semi")
         columns = current.columns
         merged = latest_versions(current.unionByName(incoming.select(*columns)), self.key, self.order)
         staging = f"{self.root}.staging-{uuid.uuid4().hex}"
-        self._write(merged.repartition(BLOCK), staging, dynamic=False)
+        self._write(merged, staging, dynamic=False)
         self._write(self.spark.read.parquet(staging).select(*columns), self.root, dynamic=True)
         self._remove(staging)
 
