@@ -66,6 +66,34 @@ def clean_sales_load(
     return spark.read.parquet(out_path)
 
 
+# Cleaned columns the market reports read.
+REPORT_COLUMNS = (
+    "sale_date",
+    "store_number",
+    "store_name",
+    "city",
+    "county",
+    "category_name",
+    "vendor_name",
+    "item_description",
+    "bottles_sold",
+    "sale_dollars",
+    "volume_sold_liters",
+    "unit_profit",
+    "markup_pct",
+)
+
+
+def staged_cleaned(spark: SparkSession, tables_dir: str, path: str, columns=REPORT_COLUMNS) -> DataFrame:
+    """Clean the feed once into Parquet at ``path`` (only ``columns``) and read it back.
+
+    Jobs that run several reports parse the raw text once instead of once per
+    report, and each report then scans typed columns from a short lineage.
+    """
+    write_parquet(cleaned_lines(spark, tables_dir, widen=True).select(*columns), path)
+    return spark.read.parquet(path)
+
+
 def export_reports(sales: DataFrame, out_base: str) -> list[tuple[str, int]]:
     """Write each market report to ``out_base/<report>`` as a one-file CSV folder with a header."""
     counts = []
@@ -79,7 +107,8 @@ def export_reports(sales: DataFrame, out_base: str) -> list[tuple[str, int]]:
 def sales_report_export(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Run the eight reports, write each as CSV and return (report, row_count)."""
     out_base = out_base or run_dir(spark, "sales_report_export")
-    counts = export_reports(cleaned_lines(spark, tables_dir), out_base)
+    sales = staged_cleaned(spark, tables_dir, run_dir(spark, "sales_report_export") + "/cleaned")
+    counts = export_reports(sales, out_base)
     return _counts_frame(spark, counts, "report")
 
 
@@ -151,7 +180,8 @@ def dashboard_tables(sales: DataFrame, points: DataFrame) -> dict[str, DataFrame
 def dashboard_tables_export(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Write the nine dashboard tables as Parquet and return (table_name, row_count)."""
     out_base = out_base or run_dir(spark, "dashboard_tables_export")
-    tables = dashboard_tables(cleaned_lines(spark, tables_dir), stored_points(spark, tables_dir))
+    sales = staged_cleaned(spark, tables_dir, run_dir(spark, "dashboard_tables_export") + "/cleaned")
+    tables = dashboard_tables(sales, stored_points(spark, tables_dir))
     counts = []
     for name, df in tables.items():
         counted, obs = _counted(df, name)
