@@ -445,6 +445,73 @@ def county_revenue_per_capita(sales: DataFrame, counties: DataFrame) -> DataFram
     )
 
 
+def store_churn(sales: DataFrame, drop_pct: float = 50.0) -> DataFrame:
+    """Stores that stopped buying, or whose yearly revenue fell by at least ``drop_pct``.
+
+    Per (store, year) with lines: revenue, and the previous year's revenue when that
+    year has lines. ``status`` is 'stopped' for the year after a store's last year
+    with lines (when that year is within the data) and 'dropped' for a year whose
+    revenue fell by at least ``drop_pct`` percent against a positive prior year.
+    Lines are reduced to one row per store and year before the per-store window.
+    """
+    dated = sales.where(F.col("sale_date").isNotNull())
+    yearly = dated.groupBy("store_number", F.year("sale_date").cast("int").alias("year")).agg(
+        F.sum("sale_dollars").alias("_revenue")
+    )
+    last_year = dated.select(F.max(F.year("sale_date")).cast("int")).scalar()
+    w = Window.partitionBy("store_number").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("_revenue").over(w))
+    nxt = F.lead("year").over(w)
+    with_prior = yearly.withColumn("_prior", prior).withColumn("_next", nxt)
+    change = F.when(
+        F.col("_prior") > 0, half_away_ratio(F.col("_revenue") - F.col("_prior"), F.col("_prior"))
+    ).cast("double")
+    dropped = with_prior.where(change <= -drop_pct).select(
+        "store_number",
+        "year",
+        money(F.col("_revenue")).alias("revenue"),
+        money(F.col("_prior")).alias("prior_revenue"),
+        change.alias("change_pct"),
+        F.lit("dropped").alias("status"),
+    )
+    stopped = with_prior.where(
+        (F.col("_next").isNull() | (F.col("_next") > F.col("year") + 1)) & (F.col("year") < last_year)
+    ).select(
+        "store_number",
+        (F.col("year") + 1).alias("year"),
+        F.lit(0.0).alias("revenue"),
+        money(F.col("_revenue")).alias("prior_revenue"),
+        F.lit(-100.0).alias("change_pct"),
+        F.lit("stopped").alias("status"),
+    )
+    return dropped.unionByName(stopped)
+
+
+def vendor_category_mix(sales: DataFrame, top: int = 3) -> DataFrame:
+    """Each known vendor's bottles per category, its share of the vendor's bottles and rank.
+
+    Keeps the vendor's ``top`` categories by bottles (ties by category name). Lines
+    are reduced to one row per (vendor, category) first; the window per vendor then
+    holds only that vendor's categories.
+    """
+    per_pair = (
+        sales.where(known("vendor_name"))
+        .groupBy("vendor_name", "category_name")
+        .agg(bottles().alias("bottles"), revenue().alias("revenue"))
+    )
+    vendor_total = F.sum("bottles").over(Window.partitionBy("vendor_name"))
+    rank = F.row_number().over(
+        Window.partitionBy("vendor_name").orderBy(
+            F.col("bottles").desc_nulls_last(), F.col("category_name").asc_nulls_last()
+        )
+    )
+    return (
+        per_pair.withColumn("share", F.when(vendor_total > 0, F.col("bottles") / vendor_total).cast("double"))
+        .withColumn("category_rank", rank.cast("int"))
+        .where(F.col("category_rank") <= top)
+    )
+
+
 # DuckDB statements of what the reports return, over the raw ``liquor_invoices`` view.
 def _mean2(col: str) -> str:
     """Mean of a 2-place decimal rounded half away from zero, in DuckDB."""
@@ -622,3 +689,29 @@ FROM (SELECT county_number, sum(sale_dollars) AS rev, CAST(sum(bottles_sold) AS
       FROM cleaned WHERE county_number IS NOT NULL GROUP BY 1) s
 JOIN county_codes c ON c.county_number = s.county_number
 """)
+
+STORE_CHURN_SQL = with_cleaned(f"""
+, y AS (SELECT store_number, CAST(year(sale_date) AS INTEGER) AS year, sum(sale_dollars) AS rev
+           FROM cleaned WHERE sale_date IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, CASE WHEN lag(year) OVER (PARTITION BY store_number ORDER BY year) = year - 1
+                     THEN lag(rev) OVER (PARTITION BY store_number ORDER BY year) END AS prior,
+             lead(year) OVER (PARTITION BY store_number ORDER BY year) AS nxt FROM y),
+last AS (SELECT max(CAST(year(sale_date) AS INTEGER)) AS ly FROM cleaned WHERE sale_date IS NOT NULL)
+SELECT store_number, year, CAST(rev AS DOUBLE) AS revenue, CAST(prior AS DOUBLE) AS prior_revenue,
+       {_pct2('rev - prior', 'prior')} AS change_pct, 'dropped' AS status
+FROM w WHERE prior > 0 AND {_pct2('rev - prior', 'prior')} <= -50
+UNION ALL
+SELECT store_number, year + 1, 0.0, CAST(rev AS DOUBLE), -100.0, 'stopped'
+FROM w, last WHERE (nxt IS NULL OR nxt > year + 1) AND year < ly
+""")
+
+VENDOR_CATEGORY_MIX_SQL = with_cleaned(f"""
+SELECT vendor_name, category_name, bottles, revenue, share, category_rank FROM (
+  SELECT *, CASE WHEN sum(bottles) OVER (PARTITION BY vendor_name) > 0
+                 THEN bottles / sum(bottles) OVER (PARTITION BY vendor_name) END AS share,
+         CAST(row_number() OVER (PARTITION BY vendor_name ORDER BY bottles DESC NULLS LAST,
+                                 category_name ASC NULLS LAST) AS INTEGER) AS category_rank
+  FROM (SELECT vendor_name, category_name, {_BOT} AS bottles, {_REV} AS revenue
+        FROM cleaned WHERE vendor_name <> 'UNKNOWN' GROUP BY 1, 2))
+WHERE category_rank <= 3
+""")

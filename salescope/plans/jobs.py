@@ -115,6 +115,14 @@ def county_revenue_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def store_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.store_churn(cleaned_lines(spark, tables_dir))
+
+
+def vendor_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.vendor_category_mix(cleaned_lines(spark, tables_dir))
+
+
 # Store tiers -----------------------------------------------------------------
 
 def store_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,8 @@ CASES = {
     "county_revenue_per_capita": (jobs.county_revenue_per_capita, reports.COUNTY_REVENUE_PER_CAPITA_SQL, False),
     "store_licence_checks": (jobs.store_licence_checks, conformance.STORE_LICENCE_CHECKS_SQL, False),
     "unlisted_item_sales": (jobs.unlisted_item_sales, conformance.UNLISTED_ITEM_SALES_SQL, False),
+    "store_churn": (jobs.store_churn, reports.STORE_CHURN_SQL, False),
+    "vendor_category_mix": (jobs.vendor_category_mix, reports.VENDOR_CATEGORY_MIX_SQL, False),
     "feature_scaler_stats": (segmentation.feature_scaler_stats, segmentation.FEATURE_SCALER_STATS_SQL, False),
     "standardized_features": (segmentation.standardized_features, segmentation.STANDARDIZED_FEATURES_SQL, False),
     "assign_given_centres": (segmentation.assign_given_centres, segmentation.ASSIGN_GIVEN_CENTRES_SQL, False),
