@@ -54,13 +54,12 @@ def clean_sales_load(
 ) -> DataFrame:
     """Read the raw feed, clean every line and write the cleaned table.
 
-    The raw row count comes from Parquet footers; the written count is observed on
-    the write. A mismatch fails the job.
+    The raw row count comes from a scan that reads no column values; the written
+    count is observed on the write. A mismatch fails the job.
     """
     out_path = out_path or run_dir(spark, "clean_sales_load") + "/cleaned"
-    raw = read_invoices(spark, tables_dir, widen=True)
-    written = write_cleaned(raw, out_path, files)
-    expected = raw.count()
+    written = write_cleaned(read_invoices(spark, tables_dir, widen=True), out_path, files)
+    expected = read_invoices(spark, tables_dir).count()
     if written != expected:
         raise RuntimeError(f"cleaned load wrote {written} rows for {expected} raw rows")
     return spark.read.parquet(out_path)
@@ -199,7 +198,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_base: str | N
     bad, bad_obs = _counted(bad, "bad")
     write_parquet(good, f"{out_base}/cleaned")
     write_parquet(bad, f"{out_base}/quarantine")
-    total = raw.count()
+    total = read_invoices(spark, tables_dir).count()
     if good_obs.get["rows"] + bad_obs.get["rows"] != total:
         raise RuntimeError("good and quarantined rows do not add up to the input rows")
     return spark.read.parquet(f"{out_base}/quarantine")
