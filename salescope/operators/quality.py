@@ -17,6 +17,7 @@ from salescope.functions.parsing import (
     parse_sale_date,
     point_longitude,
 )
+from salescope.functions.keys import invoice_of
 from salescope.functions.rounding import money
 from salescope.functions.sampling import keyed_keep
 from salescope.operators.cleaning import CLEANED_LINES_SQL, clean_sales, with_cleaned
@@ -137,11 +138,6 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str |
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def invoice_of(line: str | Column = "invoice_line") -> Column:
-    """Invoice number of an invoice line: ``INV-`` and ten digits."""
-    return F.substring(line, 1, 14)
-
-
 def invoice_totals(raw: DataFrame) -> DataFrame:
     """Per invoice: store, day, lines, bottles and revenue over the latest line versions.
 

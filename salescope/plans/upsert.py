@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
 from salescope.session import run_dir
@@ -33,19 +34,9 @@ DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 # Invoices per partition block; choose it so one block holds on the order of a
 # gigabyte of cleaned lines (about 3 lines per invoice).
 INVOICES_PER_BLOCK = 100_000
-# Lines whose text carries no invoice number are spread over this many negative blocks.
-FALLBACK_BLOCKS = 64
 BLOCK = "line_block"
 
 
-def line_block(line: str | Column = "invoice_line", per_block: int = INVOICES_PER_BLOCK) -> Column:
-    """Partition block of an invoice line: its ten-digit invoice number divided by ``per_block``."""
-    col = F.col(line) if isinstance(line, str) else line
-    number = F.substring(col, 5, 10).try_cast("bigint")
-    fallback = -1 - F.pmod(F.xxhash64(col), F.lit(FALLBACK_BLOCKS))
-    return F.coalesce(F.floor(number / per_block), fallback).cast("bigint")
-
-
 class MergeableTable:
     """A cleaned table partitioned by invoice block, merged partition by partition."""
 

@@ -1,20 +1,24 @@
 """Running totals over the invoice feed where corrections replace earlier lines.
 
-Each invoice line counts once, in its latest delivery. The stream keeps, per
-invoice line, the delivery it currently counts in Spark's checkpointed state
-store (``applyInPandasWithState``). When a newer delivery arrives it emits a
-retraction of the old contribution and the new one; a late line simply adds to
-its own day. Every micro-batch folds those signed deltas into a small totals
-snapshot keyed by day or store, written under its batch id with dynamic
-partition overwrite, so a replayed batch rewrites the same snapshot: totals are
-exactly-once across stops and restarts.
-
-The state holds one small row per invoice line; on a cluster the RocksDB state
-store provider keeps it off the JVM heap.
+Each invoice line counts once, in its latest delivery. The stream keeps, in
+Spark's checkpointed state store (``applyInPandasWithState``), the delivery each
+line currently counts. State is keyed by a block of consecutive invoice numbers:
+one key holds the counted lines of at most ``STATE_BLOCK`` invoices, so its size
+is bounded, and as invoice numbers grow with time a micro-batch touches few
+blocks. When a newer delivery of a line arrives the state step emits a retraction
+of the old contribution and the new one; a late line simply adds to its own day.
+Every micro-batch folds those signed deltas into a small totals snapshot keyed by
+day or store, written under its batch id with dynamic partition overwrite, so a
+replayed batch rewrites the same snapshot: totals are exactly-once across stops
+and restarts.
+
+On a cluster the RocksDB state store provider keeps the state off the JVM heap.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import sys
 from collections.abc import Iterator
 
@@ -27,69 +31,80 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
-from salescope.streaming.clean_stream import read_feed
 from salescope.sources.tables import RAW_INVOICE_SCHEMA
+from salescope.streaming.clean_stream import read_feed
+
+# Invoices whose counted lines share one state entry.
+STATE_BLOCK = 100
 
 # One counted contribution of an invoice line; money in cents, NULLs kept as NULL.
 DELTA_SCHEMA = (
     "invoice_line string, sign int, ingested_at timestamp, sale_date date, store_number long, "
     "cents long, bottles long"
 )
-STATE_SCHEMA = "ingested_at timestamp, sale_date date, store_number long, cents long, bottles long"
+# Counted lines of one block as JSON: {line: [ingested_at in µs, ISO day, store, cents, bottles]}.
+STATE_SCHEMA = "counted string"
 
 _FIELDS = ["ingested_at", "sale_date", "store_number", "cents", "bottles"]
+_COLUMNS = ["invoice_line", "sign", *_FIELDS]
 
 # The state function runs in Python workers; ship this module's code with it so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-_COLUMNS = ["invoice_line", "sign", *_FIELDS]
-# Empty one- and two-row output frames; copying one is far cheaper than building a
-# DataFrame for every invoice line.
-_TEMPLATES = {k: pd.DataFrame([[None] * len(_COLUMNS)] * k, columns=_COLUMNS, dtype=object) for k in (1, 2)}
-
-
 def _value(v):
     return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    out = _TEMPLATES[len(rows)].copy()
-    for r, row in enumerate(rows):
-        for c, v in enumerate(row):
-            out.iat[r, c] = v
-    return out
-
-
-def latest_delivery_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Signed contributions for one invoice line: retract what it counted, add its newest delivery."""
-    best, best_i, best_t = None, 0, None
-    for pdf in batches:
-        if len(pdf):
-            stamps = pdf["ingested_at"].to_numpy()
-            i = int(stamps.argmax())
-            if best_t is None or stamps[i] > best_t:
-                best, best_i, best_t = pdf, i, stamps[i]
-    if best is None:
+def _encode(stamp: pd.Timestamp, day, store, cents, bottles) -> list:
+    day = _value(day)
+    return [
+        int(stamp.value // 1000),
+        day.isoformat() if day is not None else None,
+        None if _value(store) is None else int(store),
+        None if _value(cents) is None else int(cents),
+        None if _value(bottles) is None else int(bottles),
+    ]
+
+
+def _decode(line: str, sign: int, rec: list) -> tuple:
+    stamp = pd.Timestamp(rec[0], unit="us")
+    day = dt.date.fromisoformat(rec[1]) if rec[1] is not None else None
+    return (line, sign, stamp, day, rec[2], rec[3], rec[4])
+
+
+def block_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Signed contributions for one invoice block: per line, retract what it counted and add
+    its newest delivery when that is newer."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
         return
-    new = tuple(_value(best[f].iat[best_i]) for f in _FIELDS)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    newest = pdf.sort_values("ingested_at", kind="stable").drop_duplicates("invoice_line", keep="last")
+    counted = json.loads(state.get[0]) if state.exists else {}
     rows = []
-    if state.exists:
-        old = state.get
-        if pd.Timestamp(old[0]) >= pd.Timestamp(new[0]):
-            return
-        rows.append((key[0], -1, *old))
-    rows.append((key[0], 1, *new))
-    state.update(new)
-    yield _frame(rows)
-
-
-def signed_deltas(stream: DataFrame) -> DataFrame:
-    """Per-delivery contributions of the cleaned feed, signed by the state of each invoice line."""
+    for line, stamp, day, store, cents, bottles in zip(
+        newest["invoice_line"], newest["ingested_at"], newest["sale_date"],
+        newest["store_number"], newest["cents"], newest["bottles"],
+    ):
+        rec = _encode(pd.Timestamp(stamp), day, store, cents, bottles)
+        old = counted.get(line)
+        if old is not None and old[0] >= rec[0]:
+            continue
+        if old is not None:
+            rows.append(_decode(line, -1, old))
+        rows.append(_decode(line, 1, rec))
+        counted[line] = rec
+    if rows:
+        state.update((json.dumps(counted),))
+        yield pd.DataFrame(rows, columns=_COLUMNS)
+
+
+def signed_deltas(stream: DataFrame, per_block: int = STATE_BLOCK) -> DataFrame:
+    """Per-delivery contributions of the cleaned feed, signed by what each line counted before."""
     cleaned = clean_sales(stream).select(
         "invoice_line",
         "ingested_at",
@@ -97,9 +112,10 @@ def signed_deltas(stream: DataFrame) -> DataFrame:
         "store_number",
         (F.col("sale_dollars") * 100).cast("long").alias("cents"),
         F.col("bottles_sold").cast("long").alias("bottles"),
+        line_block("invoice_line", per_block).alias("_block"),
     )
-    return cleaned.groupBy("invoice_line").applyInPandasWithState(
-        latest_delivery_deltas,
+    return cleaned.groupBy("_block").applyInPandasWithState(
+        block_deltas,
         outputStructType=DELTA_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
