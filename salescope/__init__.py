@@ -9,7 +9,7 @@ Layout:
 * ``functions`` - column expressions: text parsing, exact rounding, keyed sampling.
 * ``sources``   - table readers, the raw invoice schema and writers.
 * ``operators`` - DataFrame-to-DataFrame building blocks (cleaning, reports,
-  tiers, data quality, reference-data checks, approximate statistics, clustering).
+  tiers, data quality, register and catalog checks, approximate statistics, clustering).
 * ``plans``     - end-to-end jobs that read tables by folder and write outputs.
 * ``streaming`` - Structured Streaming jobs over the invoice feed.
 """

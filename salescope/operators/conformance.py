@@ -1,9 +1,9 @@
-"""Checks of invoice text against the reference tables.
+"""Checks of invoice text against the registers and the product catalog.
 
 Invoices print codes and names side by side; the product catalog, vendor
 registry and county code list hold the registered values. Every check first
 reduces the lines to the distinct (code, text) pairs it needs with a partial
-aggregate, so the join with a reference table moves a few rows per code instead
+aggregate, so the join with a register moves a few rows per code instead
 of every line, and a best-selling item or the busiest store causes no skew.
 """
 
@@ -155,7 +155,7 @@ def unlisted_item_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_item.join(catalog.select("item_number"), "item_number", "left_anti")
 
 
-# DuckDB statements of what the reference-data checks return, over the table views.
+# DuckDB statements of what the register and catalog checks return, over the table views.
 CATEGORY_BACKFILL_SQL = """
 SELECT d.invoice_line, d.ingested_at, d.item_number,
        coalesce(d.category, c.category) AS category, coalesce(d.category_name, c.category_name) AS category_name,

@@ -1,7 +1,7 @@
 """Report and check jobs over a folder of market tables.
 
 Each job takes a session and the folder holding ``<table>.parquet`` files, reads
-the raw invoice feed (and reference tables where needed), applies the cleaning
+the raw invoice feed (and the registers and catalog where needed), applies the cleaning
 as a projection and returns the result lazily. Nothing is collected; the caller
 decides the action.
 """
@@ -196,7 +196,7 @@ def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.line_counts(read_invoices(spark, tables_dir))
 
 
-# Reference-data checks ---------------------------------------------------------
+# Checks against the registers and the catalog -----------------------------------
 
 def category_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conformance.category_backfill(
