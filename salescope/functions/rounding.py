@@ -39,10 +39,18 @@ def rounded_mean(c: str | Column, scale: int = 2) -> Column:
     taken from the exact decimal sum and the non-NULL count.
     """
     col = F.col(c) if isinstance(c, str) else c
+    return mean_of_sums(F.sum(col), F.count(col), scale)
+
+
+def mean_of_sums(total: Column, count: Column, scale: int = 2) -> Column:
+    """Exact decimal ``total`` over ``count`` values, rounded half away from zero to ``scale``.
+
+    Lets a mean be finished from partial sums and counts, e.g. after pre-aggregation.
+    """
     units = 10**scale
-    total = (F.sum(col) * units).cast(_WIDE)
-    n = F.count(col).cast(_WIDE)
-    q = _half_away_quotient(total, n).cast(_WIDE)
+    total_u = (total * units).cast(_WIDE)
+    n = count.cast(_WIDE)
+    q = _half_away_quotient(total_u, n).cast(_WIDE)
     return F.when(n > 0, (q / F.lit(units)).cast("double"))
 
 

@@ -161,13 +161,22 @@ def invoice_totals(raw: DataFrame) -> DataFrame:
 
 
 def line_counts(raw: DataFrame) -> DataFrame:
-    """Raw rows, cleaned rows, distinct invoice lines and distinct deliveries."""
+    """Raw rows, cleaned rows, distinct invoice lines and distinct deliveries.
+
+    One aggregation per invoice line (rows and distinct delivery times) feeds all
+    three raw counts, so the lines are shuffled once, by line.
+    """
     cleaned_rows = clean_sales(raw).select(F.count(F.lit(1))).scalar()
-    return raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
+    per_line = raw.groupBy("invoice_line").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("ingested_at").alias("_deliveries")
+    )
+    return per_line.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
         cleaned_rows.alias("cleaned_rows"),
-        F.count_distinct("invoice_line").alias("distinct_lines"),
-        F.count_distinct("invoice_line", "ingested_at").alias("distinct_deliveries"),
+        F.count("invoice_line").alias("distinct_lines"),
+        F.coalesce(F.sum(F.when(F.col("invoice_line").isNotNull(), F.col("_deliveries"))), F.lit(0))
+        .cast("bigint")
+        .alias("distinct_deliveries"),
     )
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.rounding import half_away_ratio, money, rounded_mean
+from salescope.functions.rounding import half_away_ratio, mean_of_sums, money, rounded_mean
 from salescope.operators.cleaning import UNKNOWN, with_cleaned
 
 # Seasons by calendar month, pooled over years; December stays in its own year.
@@ -226,17 +226,29 @@ def sku_measures(sales: DataFrame) -> DataFrame:
 def market_summary(sales: DataFrame) -> DataFrame:
     """One-row overview: lines, money totals, mean margins and distinct counts.
 
-    Four exact distinct counts share one aggregation; Spark expands each row once
-    per distinct column and collapses the copies in the partial aggregate, so the
-    shuffle carries only distinct values.
+    Lines are first reduced to one row per (store, vendor, category, county) with
+    exact partial sums and non-NULL counts; that set is bounded by the market's
+    stores, vendors and categories, not by the lines. The four exact distinct counts
+    then expand only those rows, and the sums and means are finished from the
+    partials.
     """
-    return sales.agg(
-        lines().alias("total_transactions"),
-        revenue().alias("total_revenue"),
-        bottles().alias("total_bottles_sold"),
-        F.round(F.sum("volume_sold_liters"), 2).cast("double").alias("total_volume_liters"),
-        rounded_mean("unit_profit").alias("avg_profit_per_bottle"),
-        rounded_mean("markup_pct").alias("avg_markup_pct"),
+    combos = sales.groupBy("store_number", "vendor_name", "category_name", "county").agg(
+        lines().alias("_n"),
+        F.sum("sale_dollars").alias("_rev"),
+        F.sum("bottles_sold").alias("_bot"),
+        F.sum("volume_sold_liters").alias("_lit"),
+        F.sum("unit_profit").alias("_profit"),
+        F.count("unit_profit").alias("_profit_n"),
+        F.sum("markup_pct").alias("_markup"),
+        F.count("markup_pct").alias("_markup_n"),
+    )
+    return combos.agg(
+        F.sum("_n").cast("bigint").alias("total_transactions"),
+        money(F.sum("_rev")).alias("total_revenue"),
+        F.sum("_bot").cast("bigint").alias("total_bottles_sold"),
+        F.round(F.sum("_lit"), 2).cast("double").alias("total_volume_liters"),
+        mean_of_sums(F.sum("_profit"), F.sum("_profit_n")).alias("avg_profit_per_bottle"),
+        mean_of_sums(F.sum("_markup"), F.sum("_markup_n")).alias("avg_markup_pct"),
         stores().alias("unique_stores"),
         F.count_distinct("vendor_name").alias("unique_vendors"),
         F.count_distinct("category_name").alias("unique_categories"),

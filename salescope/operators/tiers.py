@@ -123,12 +123,18 @@ def directory_store_tiers(
 
 
 def store_identity_conflicts(sales: DataFrame) -> DataFrame:
-    """Store numbers printed with more than one name, county or map point."""
+    """Store numbers printed with more than one name, county or map point.
+
+    Lines are first reduced to their distinct (store, name, county, point) tuples, a
+    few per store, so the three distinct counts expand those tuples, not the lines.
+    """
     point = F.when(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull(),
         F.struct("longitude", "latitude"),
     )
-    counts = sales.groupBy("store_number").agg(
+    identities = sales.select("store_number", "store_name", "county", point.alias("_point")).distinct()
+    point = F.col("_point")
+    counts = identities.groupBy("store_number").agg(
         F.count_distinct("store_name").alias("names"),
         F.count_distinct("county").alias("counties"),
         F.count_distinct(point).alias("points"),

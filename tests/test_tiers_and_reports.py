@@ -79,3 +79,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = jobs.top_stores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(store_name)]" in plan
     assert "ReadSchema: struct<store_name:string,city:string,county:string,bottles_sold:string,sale_dollars:string>" in plan
+
+
+def test_line_counts_of_an_empty_feed(spark, odd):
+    from salescope.operators.quality import line_counts
+    from salescope.sources.tables import read_invoices
+
+    row = line_counts(read_invoices(spark, odd).limit(0)).first()
+    assert tuple(row) == (0, 0, 0, 0)
