@@ -58,17 +58,23 @@ class MergeableTable:
         return self.spark.read.parquet(self.root).drop(BLOCK)
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        """Write partitioned by block; rows are range-partitioned by key first, so each
-        task holds a contiguous run of lines and writes into one or two blocks, with
-        balanced task sizes however large a block is."""
-        writer = df.repartitionByRange(self.key).write.mode("overwrite").partitionBy(BLOCK)
+        writer = df.write.mode("overwrite").partitionBy(BLOCK)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
+    def _latest_by_range(self, rows: DataFrame) -> DataFrame:
+        """Latest delivery per key, with rows range-partitioned by key.
+
+        The range exchange also satisfies the per-key window, so one shuffle serves
+        both; each task then holds a contiguous run of lines and writes into one or
+        two blocks, with balanced task sizes however large a block is.
+        """
+        return latest_versions(rows.repartitionByRange(self.key), self.key, self.order)
+
     def create(self, rows: DataFrame) -> None:
         """Write the base table: the latest delivery per key of ``rows``."""
-        base = latest_versions(rows, self.key, self.order).withColumn(BLOCK, line_block(self.key, self.per_block))
+        base = self._latest_by_range(rows).withColumn(BLOCK, line_block(self.key, self.per_block))
         self._write(base, self.root, dynamic=False)
 
     def merge(self, updates: DataFrame) -> None:
@@ -77,7 +83,7 @@ class MergeableTable:
         touched = incoming.select(BLOCK).distinct()
         current = self.spark.read.parquet(self.root).join(touched, BLOCK, "left_semi")
         columns = current.columns
-        merged = latest_versions(current.unionByName(incoming.select(*columns)), self.key, self.order)
+        merged = self._latest_by_range(current.unionByName(incoming.select(*columns)))
         staging = f"{self.root}.staging-{uuid.uuid4().hex}"
         self._write(merged, staging, dynamic=False)
         self._write(self.spark.read.parquet(staging).select(*columns), self.root, dynamic=True)
