@@ -162,3 +162,55 @@ def test_bernoulli_sample_is_a_subset(spark, sf001):
     n, total = sample.count(), sales.count()
     assert 0.05 * total < n < 0.15 * total
     assert sample.join(sales.distinct(), ["invoice_line", "ingested_at"], "left_anti").count() == 0
+
+
+class _State:
+    """In-memory stand-in for Spark's group state."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _deliveries(rows):
+    import pandas as pd
+
+    cols = ["invoice_line", "ingested_at", "sale_date", "store_number", "cents", "bottles"]
+    return pd.DataFrame(rows, columns=cols).astype({"ingested_at": "datetime64[ns]"})
+
+
+def test_block_state_emits_retractions_once():
+    import datetime as dt
+
+    day = dt.date(2024, 3, 1)
+    state = _State()
+    first = _deliveries([
+        ("INV-0000000001001", "2024-03-02 08:00", day, 7, 1000, 2),
+        ("INV-0000000001001", "2024-03-02 08:00", day, 7, 1000, 2),
+        ("INV-0000000001002", "2024-03-02 09:00", day, 7, 500, None),
+    ])
+    out = list(feed_totals.block_deltas((0,), iter([first]), state))[0]
+    assert sorted(zip(out.invoice_line, out.sign, out.cents)) == [
+        ("INV-0000000001001", 1, 1000),
+        ("INV-0000000001002", 1, 500),
+    ]
+    later = _deliveries([
+        ("INV-0000000001001", "2024-03-09 08:00", day, 7, 1200, 3),
+        ("INV-0000000001002", "2024-03-01 23:00", day, 7, 999, 9),
+    ])
+    out = list(feed_totals.block_deltas((0,), iter([later]), state))[0]
+    assert sorted(zip(out.invoice_line, out.sign, out.cents, out.bottles)) == [
+        ("INV-0000000001001", -1, 1000, 2),
+        ("INV-0000000001001", 1, 1200, 3),
+    ]
+    assert list(feed_totals.block_deltas((0,), iter([later]), state)) == []
