@@ -70,6 +70,12 @@ def _metrics_frame(spark: SparkSession, silhouette: float, wcss: float, points:
     return spark.createDataFrame([(float(silhouette), float(wcss), int(points))], schema)
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in shared storage and read it back (a lineage cut)."""
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 def cluster_and_store(
     spark: SparkSession,
     points: DataFrame,
@@ -80,19 +86,17 @@ def cluster_and_store(
 ) -> DataFrame:
     """Standardise, fit k-means, write assignments and metrics under ``out_dir``.
 
-    The scaled points are written once and read back for fitting, assignment and
-    scoring, so every later pass reads a short lineage from shared storage.
+    The unscaled points are written once and read back: the feed is read and
+    cleaned in that single pass, and the moments, fitting, assignment and scoring
+    passes all read a few columns from a short lineage.
     """
-    staged_path = f"{out_dir}/_scaled"
-    write_parquet(scaled_sale_features(points), staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = scaled_sale_features(stage(spark, points, f"{out_dir}/_points"))
     model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, widen=True)
     centres = cl.model_centres(model)
-    assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance="_d")
+    assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance=None)
     assignments_path = f"{out_dir}/assignments"
     write_parquet(assigned.select(*keep, "prediction"), assignments_path)
-    scored = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance=None)
-    sil = cl.silhouette(scored, SCALED_SALE_FEATURES, "prediction").first()
+    sil = cl.silhouette(assigned, SCALED_SALE_FEATURES, "prediction").first()
     cost = cl.wcss(staged, SCALED_SALE_FEATURES, centres).first()
     log.info("k-means k=%d: silhouette %.6f, wcss %.6f", k, sil["silhouette"], cost["wcss"])
     write_parquet(_metrics_frame(spark, sil["silhouette"], cost["wcss"], cost["points"]), f"{out_dir}/metrics")
@@ -127,15 +131,14 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Scaled sale features written once to shared storage and read back.
+    """Complete sale features written once to shared storage, read back and scaled.
 
-    Fitting, assigning and scoring then read three doubles per line from a short
-    lineage instead of re-cleaning the feed on every pass.
+    The feed is cleaned in one pass; moments, fitting and assignment then read three
+    doubles per line from a short lineage.
     """
-    path = run_dir(spark, job) + "/scaled"
-    points = scaled_sale_features(complete_sale_features(spark, tables_dir)).select(*SCALED_SALE_FEATURES)
-    write_parquet(points, path)
-    return spark.read.parquet(path)
+    path = run_dir(spark, job) + "/points"
+    points = stage(spark, complete_sale_features(spark, tables_dir).select(*cl.SALE_FEATURES), path)
+    return scaled_sale_features(points).select(*SCALED_SALE_FEATURES)
 
 
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
