@@ -33,6 +33,9 @@ MAX_CLUSTERS = 10_000
 # Lloyd iterations and convergence tolerance for fitting.
 MAX_ITER = 100
 TOLERANCE = 1e-6
+# Starts per fit for sale lines (large) and for stores (one row each, cheap).
+LINE_RESTARTS = 3
+STORE_RESTARTS = 10
 
 
 def complete_lines(sales: DataFrame, cols: Sequence[str] = SALE_FEATURES) -> DataFrame:
@@ -107,22 +110,29 @@ def fit_kmeans(
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
     widen: bool = False,
+    restarts: int = 1,
 ) -> KMeansModel:
     """Fit Euclidean k-means on ``cols`` with MLlib; the vectors are cached while fitting.
 
-    ``widen`` spreads a file-backed input stored in few splits over the default
-    parallelism first (only for inputs read straight from files: counting the
-    partitions of an aggregated plan would run its shuffles).
+    ``restarts`` fits with seeds ``seed, seed + 1, ...`` and keeps the model with the
+    lowest within-cluster sum of squares, since one k-means|| start can settle in a
+    poor local optimum. ``widen`` spreads a file-backed input stored in few splits
+    over the default parallelism first (only for inputs read straight from files:
+    counting the partitions of an aggregated plan would run its shuffles).
     """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
     vectors = (spread(vectors) if widen else vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    best = None
     try:
-        model = KMeans(
-            featuresCol="_features", k=k, seed=seed, maxIter=max_iter, tol=tol
-        ).fit(vectors)
+        for attempt in range(max(1, restarts)):
+            model = KMeans(
+                featuresCol="_features", k=k, seed=seed + attempt, maxIter=max_iter, tol=tol
+            ).fit(vectors)
+            if best is None or model.summary.trainingCost < best.summary.trainingCost:
+                best = model
     finally:
         vectors.unpersist()
-    return model
+    return best
 
 
 def model_centres(model: KMeansModel) -> list[list[float]]:
@@ -275,8 +285,9 @@ def elbow(
     cols: Sequence[str],
     ks: Sequence[int] = range(2, 11),
     seed: int = 42,
+    restarts: int = 3,
 ) -> DataFrame:
-    """Within-cluster sum of squares of a k-means fit for each k; one row per k.
+    """Within-cluster sum of squares of the best of ``restarts`` k-means fits per k.
 
     ``df`` should be read from files (see :func:`fit_kmeans` on widening).
     """
@@ -285,8 +296,13 @@ def elbow(
     rows = []
     try:
         for k in ks:
-            model = KMeans(featuresCol="_features", k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE).fit(vectors)
-            rows.append((int(k), float(model.summary.trainingCost)))
+            costs = [
+                KMeans(featuresCol="_features", k=k, seed=seed + attempt, maxIter=MAX_ITER, tol=TOLERANCE)
+                .fit(vectors)
+                .summary.trainingCost
+                for attempt in range(max(1, restarts))
+            ]
+            rows.append((int(k), float(min(costs))))
     finally:
         vectors.unpersist()
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wcss", T.DoubleType())])
@@ -295,13 +311,15 @@ def elbow(
 
 # Store segmentation ---------------------------------------------------------------
 
-def store_segment_features(sales: DataFrame) -> DataFrame:
+def store_segment_features(sales: DataFrame, with_revenue: bool = False) -> DataFrame:
     """Per store: active days, bottles, category breadth and the top category's bottle share.
 
     Two store-level aggregates meet in one join: distinct sale days, and bottles per
     (store, category) folded to the total, the top category and the category count.
+    ``with_revenue`` adds the store's revenue (``revenue``) from the first aggregate.
     """
-    days = sales.groupBy("store_number").agg(F.count_distinct("sale_date").alias("active_days"))
+    extra = [F.sum("sale_dollars").alias("revenue")] if with_revenue else []
+    days = sales.groupBy("store_number").agg(F.count_distinct("sale_date").alias("active_days"), *extra)
     per_category = sales.groupBy("store_number", "category_name").agg(F.sum("bottles_sold").alias("_b"))
     breadth = per_category.groupBy("store_number").agg(
         F.sum("_b").cast("bigint").alias("total_bottles"),
@@ -315,4 +333,5 @@ def store_segment_features(sales: DataFrame) -> DataFrame:
         "total_bottles",
         "distinct_categories",
         share.cast("double").alias("top_category_share"),
+        *(["revenue"] if with_revenue else []),
     )

@@ -91,7 +91,7 @@ def cluster_and_store(
     passes all read a few columns from a short lineage.
     """
     staged = scaled_sale_features(stage(spark, points, f"{out_dir}/_points"))
-    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, widen=True)
+    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, widen=True, restarts=cl.LINE_RESTARTS)
     centres = cl.model_centres(model)
     assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance=None)
     assignments_path = f"{out_dir}/assignments"
@@ -144,7 +144,7 @@ def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> Data
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means centres in the scaled space with the number of points nearest each."""
     points = staged_scaled_points(spark, tables_dir, "kmeans_centres")
-    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, widen=True)
+    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, widen=True, restarts=cl.LINE_RESTARTS)
     centres = cl.model_centres(model)
     sizes = (
         cl.assign_to_centres(points, SCALED_SALE_FEATURES, centres, label="cluster", distance=None)
@@ -167,7 +167,7 @@ def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = staged_scaled_points(spark, tables_dir, "kmeans_elbow")
-    return cl.elbow(spark, points, SCALED_SALE_FEATURES, range(2, 11), seed=42)
+    return cl.elbow(spark, points, SCALED_SALE_FEATURES, range(2, 11), seed=42, restarts=cl.LINE_RESTARTS)
 
 
 # Stored cluster results ---------------------------------------------------------------
@@ -215,21 +215,27 @@ def store_segment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.store_segment_features(cleaned_lines(spark, tables_dir))
 
 
-def _store_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = cl.store_segment_features(cleaned_lines(spark, tables_dir))
-    return cl.complete_lines(features, cl.STORE_FEATURES)
+def staged_store_features(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Store features (with revenue) computed once and staged in shared storage.
+
+    Standardising, fitting and assigning then read one small row per store instead
+    of aggregating the feed again for each pass.
+    """
+    features = cl.store_segment_features(cleaned_lines(spark, tables_dir), with_revenue=True)
+    return stage(spark, features, run_dir(spark, job) + "/stores")
 
 
 def segment_stores(points: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Standardise store features, fit k-means and label each store with ``segment``."""
     z_cols = [f"z_{c}" for c in cl.STORE_FEATURES]
     scaled_points = cl.standardize(points, cl.STORE_FEATURES, z_cols)
-    model = cl.fit_kmeans(scaled_points, z_cols, k=k, seed=seed)
+    model = cl.fit_kmeans(scaled_points, z_cols, k=k, seed=seed, restarts=cl.STORE_RESTARTS)
     return cl.assign_to_centres(scaled_points, z_cols, cl.model_centres(model), label="segment", distance=None)
 
 
 def store_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_stores(_store_points(spark, tables_dir)).select("store_number", "segment")
+    points = cl.complete_lines(staged_store_features(spark, tables_dir, "store_segments"), cl.STORE_FEATURES)
+    return segment_stores(points).select("store_number", "segment")
 
 
 def match_personas(profiles: list[dict]) -> dict[int, str]:
@@ -264,12 +270,11 @@ def segment_persona_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stores are segmented as in :func:`store_segments`; each segment's mean features
     (one row per segment) pick its persona.
     """
-    sales = cleaned_lines(spark, tables_dir)
-    points = cl.complete_lines(cl.store_segment_features(sales), cl.STORE_FEATURES)
-    price = sales.groupBy("store_number").agg(
-        (F.sum("sale_dollars") / F.sum("bottles_sold")).cast("double").alias("bottle_price")
+    points = cl.complete_lines(
+        staged_store_features(spark, tables_dir, "segment_persona_labels"), cl.STORE_FEATURES
     )
-    labelled = segment_stores(points).join(price, "store_number", "left")
+    price = F.when(F.col("total_bottles") != 0, F.col("revenue") / F.col("total_bottles")).cast("double")
+    labelled = segment_stores(points).withColumn("bottle_price", price)
     z_cols = [f"z_{c}" for c in cl.STORE_FEATURES]
     profile = labelled.groupBy("segment").agg(
         F.count(F.lit(1)).alias("stores"),

@@ -128,3 +128,21 @@ def test_sample_segmentation_uses_exactly_the_keyed_sample(spark, sf001, tmp_pat
     expected = keyed_sample(seg.complete_sale_features(spark, sf001)).select("invoice_line")
     assert sorted(r[0] for r in out.select("invoice_line").collect()) == sorted(r[0] for r in expected.collect())
     assert out.select("prediction").distinct().count() <= 5
+
+
+def test_kmeans_centres_quality(spark, sf001):
+    centres = seg.kmeans_centres(spark, sf001).toPandas()
+    points = seg.standardized_features(spark, sf001).toPandas()[["z_latitude", "z_longitude", "z_sale"]].to_numpy()
+    c = centres[["c_latitude", "c_longitude", "c_sale"]].to_numpy()
+    nearest = ((points[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+    assert len(centres) <= 5 and centres["size"].sum() == len(points)
+    assert sorted(np.bincount(nearest, minlength=len(c))) == sorted(centres["size"])
+    check_clustering(points, nearest, 5)
+
+
+def test_elbow_within_bound(spark, sf001):
+    rows = {r.k: r.wcss for r in seg.kmeans_elbow(spark, sf001).collect()}
+    assert sorted(rows) == list(range(2, 11))
+    points = seg.standardized_features(spark, sf001).toPandas()[["z_latitude", "z_longitude", "z_sale"]].to_numpy()
+    for k in (2, 5, 10):
+        assert rows[k] <= 1.1 * kmeans_pp_best(points, k)
