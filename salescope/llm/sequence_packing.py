@@ -17,6 +17,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,11 +43,12 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 Pattern = tuple[tuple[int, ...], int]
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """Token ids of a text as little-endian 32-bit numbers.
 
     The tokenizer never joins characters across white space, so each word's ids are
-    found once and then remembered. New words are encoded in one call, kept apart by a
+    found once and then remembered, also by later tasks of the same process. New words are encoded in one call, kept apart by a
     control character that has a token of its own.
     """
     tokenizer = Tokenizer.from_file(path)
@@ -68,7 +70,7 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         words = text.encode().split()
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        if new := set(words) - known.keys():
+        if new := {w for w in set(words) if w not in known}:
             learn(new)
         return b"".join(map(known.__getitem__, words))
 
