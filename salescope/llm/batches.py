@@ -15,12 +15,13 @@ ROWS_OF = Callable[..., Iterable[tuple]]
 OUTPUT_ROWS = 2000
 
 
-def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str, last: tuple | None = None) -> DataFrame:
     """Replace each row of ``df`` by the rows that a function yields for it.
 
     ``make`` runs once in each task and returns the function, so that tokenizers and
     compressors are built where they are used. The function takes the row's columns in
-    order and yields tuples in the order of ``schema``.
+    order and yields tuples in the order of ``schema``. With ``last``, it is called once
+    more with these values after a task's rows.
     """
     out = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -40,7 +41,35 @@ def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str) -> DataFra
                     if len(rows) >= OUTPUT_ROWS:
                         yield to_batch(rows)
                         rows = []
+        if last is not None:
+            rows.extend(rows_of(*last))
         if rows:
             yield to_batch(rows)
 
     return df.mapInArrow(run, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], rows_of: ROWS_OF, schema: str) -> DataFrame:
+    """Replace each group of rows with equal ``keys`` by the rows that a function yields.
+
+    The function takes the group's rows as a list of tuples. Many small groups share a
+    task without a call between Spark and Python for each; one group is held at a time.
+    """
+    grouped = df.repartition(*keys).sortWithinPartitions(*keys)
+    places = [df.columns.index(key) for key in keys]
+    ended = "no more rows"
+
+    def make() -> Callable[..., Iterable[tuple]]:
+        held: list[tuple] = []
+
+        def rows(*row: object) -> Iterable[tuple]:
+            done = held and (row == (ended,) or any(row[k] != held[0][k] for k in places))
+            if done:
+                yield from rows_of(held)
+                held.clear()
+            if row != (ended,):
+                held.append(row)
+
+        return rows
+
+    return map_rows(grouped, make, schema, last=(ended,))

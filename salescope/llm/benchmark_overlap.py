@@ -17,9 +17,11 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.batches import map_rows
@@ -138,24 +140,45 @@ def search(rows: list[tuple[int | None, str | None]], least: float = SIMILARITY)
     return matches
 
 
+def passes(benchmark: DataFrame) -> Iterator[list[tuple]]:
+    """The rows (item_id, text) of the benchmark, about ``ITEMS_AT_ONCE`` at a time."""
+    items = benchmark.select("item_id", "text")
+    count = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    for k in range(count):
+        yield [tuple(row) for row in items.filter(part == k).collect()]
+
+
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Each benchmark item (item_id, text) found in each row of ``docs`` (doc_id, text).
 
     Returns the characters of the window most similar to the item. Items reach the
-    executors in passes of about ``ITEMS_AT_ONCE``, each over all documents. NULL and
-    empty texts match nothing, nor do items of fewer than five words, which ordinary
-    text repeats by chance. Repeated documents and items are reported each. Other
-    columns are ignored.
+    executors in passes, each over all documents. NULL and empty texts match nothing,
+    nor do items of fewer than five words, which ordinary text repeats by chance.
+    Repeated documents and items are reported each. Other columns are ignored.
     """
-    items = benchmark.select("item_id", "text")
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = None
-    for k in range(passes):
-        rows = [tuple(row) for row in items.filter(part == k).collect()]
-        matches = map_rows(docs.select("doc_id", "text"), lambda rows=rows: search(rows, least), MATCHES)
-        found = matches if found is None else found.unionByName(matches)
-    return found
+    texts = docs.select("doc_id", "text")
+    found = [map_rows(texts, lambda items=items: search(items, least), MATCHES) for items in passes(benchmark)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def holds_none_of(items: list[tuple], least: float) -> Callable[[str], Column]:
+    """A function of a text column: whether the text holds none of the items."""
+
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matches = search(items, least)
+        for texts in batches:
+            yield pd.Series([next(matches(None, text), None) is None for text in texts], dtype=bool)
+
+    return clean
+
+
+def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; all columns are kept."""
+    for items in passes(benchmark):
+        docs = docs.filter(holds_none_of(items, least)("text"))
+    return docs
 
 
 def benchmark_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,8 +34,6 @@ SAMPLE_PER_LANGUAGE = 400
 FEATURES = 2048
 FOLDS = 5
 
-PREDICTIONS = "doc_id bigint, held_out boolean, lang_pred string, score double"
-
 # For each two classes (a, b): weights and intercept, positive for b.
 Machines = dict[tuple[str, str], tuple[np.ndarray, float]]
 
@@ -114,38 +113,51 @@ def decide(machines: Machines, classes: list[str], vector: np.ndarray) -> tuple[
     return best, float(min(duels[best], default=1.0))
 
 
-def predict(families: dict[str, list[str]], between: Machines, within: Machines) -> Callable:
-    """A function of (doc_id, held_out, text) that yields the document's prediction."""
+def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Callable[[str], Column]:
+    """Learn from ``docs`` (doc_id, text, lang); gives a function of a text column.
+
+    Its result holds ``lang_pred`` and ``score``. A text without a letter, or a table
+    without labels to learn from, gives ``und`` with score 0.
+    """
+    sample = labelled_sample(docs, per_language).checkpoint()
+    families: dict[str, list[str]] = {}
+    for row in sample.select("lang").distinct().orderBy("lang").collect():
+        families.setdefault(FAMILIES.get(row.lang, row.lang), []).append(row.lang)
+    family = F.coalesce(*(F.when(F.col("lang").isin(v), k) for k, v in families.items()), F.lit(None))
+    between = fit_machines(sample.withColumn("family", family), "family", list(families))
+    within = {k: v for langs in families.values() for k, v in fit_machines(sample, "lang", langs).items()}
 
-    def rows(doc_id: int | None, out: bool | None, text: str | None) -> Iterator[tuple]:
+    def predict(text: str | None) -> tuple[str, float]:
         vector = features(text)
         if vector is None or not families:
-            yield doc_id, out, UNKNOWN, 0.0
-            return
-        family, sure = decide(between, list(families), vector)
-        lang, surer = decide(within, families[family], vector)
-        yield doc_id, out, lang, sure * surer
+            return UNKNOWN, 0.0
+        found, sure = decide(between, list(families), vector)
+        lang, surer = decide(within, families[found], vector)
+        return lang, sure * surer
 
-    return rows
+    @F.pandas_udf("lang_pred string, score double")
+    def language(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([predict(text) for text in texts], columns=["lang_pred", "score"])
+
+    return language
 
 
 def identify_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Predicted language of each row of ``docs`` (doc_id, text, lang).
 
     The machines learn from a bounded sample of the labelled documents outside the
-    held-out fold; predictions read the text alone. A text without a letter, or a table
-    without labels to learn from, gives ``und`` with score 0. Rows with a NULL doc_id
-    are predicted but never learned from. Other columns are ignored.
+    held-out fold; predictions read the text alone. Rows with a NULL doc_id are
+    predicted but never learned from. Other columns are ignored.
     """
-    sample = labelled_sample(docs, per_language).checkpoint()
-    families: dict[str, list[str]] = {}
-    for row in sample.select("lang").distinct().orderBy("lang").collect():
-        families.setdefault(FAMILIES.get(row.lang, row.lang), []).append(row.lang)
-    family = F.coalesce(*(F.when(F.col("lang").isin(v), k) for k, v in families.items()), F.lit(None))
-    between = fit_machines(sample.withColumn("family", family), "family", list(families))
-    within = {k: v for langs in families.values() for k, v in fit_machines(sample, "lang", langs).items()}
-    texts = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
-    return map_rows(texts, lambda: predict(families, between, within), PREDICTIONS)
+    language = learn_languages(docs, per_language)
+    fold = F.coalesce(held_out(), F.lit(False)).alias("held_out")
+    return docs.select("doc_id", fold, language("text").alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def in_known_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """``docs`` without the rows whose language can't be told; all columns are kept."""
+    language = learn_languages(docs, per_language)
+    return docs.filter(language("text")["lang_pred"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

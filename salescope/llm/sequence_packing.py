@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
     rows are packed one by one; an empty table gives no sequences.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = map_rows(docs.select("doc_id", "text"), lambda: cut(path, size), PIECES)
+    pieces = map_rows(docs.select("doc_id", "text"), lambda: cut(path, size), PIECES).checkpoint()
     placed, number, _ = sorted_rows(pieces, "length", "doc_id", "piece", "ids_crc32")
     counts = dict(placed.groupBy("length").count().collect())
 

@@ -155,10 +155,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.filter(~may_hold).select(*others, "text", F.lit(0).cast("bigint").alias("n_replaced")).unionByName(changed)
 
 
-def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text with personal data replaced.
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret key in the session setting ``spark.salescope.surrogateKey``."""
+    return spark.conf.get("spark.salescope.surrogateKey", "no key set").encode()
 
-    The session setting ``spark.salescope.surrogateKey`` holds the secret key.
-    """
-    key = spark.conf.get("spark.salescope.surrogateKey", "no key set").encode()
-    return replace_personal_data(read_table(spark, tables, "documents").select("doc_id", "text"), key)
+
+def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text with personal data replaced."""
+    return replace_personal_data(read_table(spark, tables, "documents").select("doc_id", "text"), surrogate_key(spark))
