@@ -15,9 +15,11 @@ Texts that merely quote the same passage share frequent shingles only, so they s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ from salescope.sources.tables import read_table
 
 PERCENT = 80
 # Classes must share one in so many shingles more than a single one in the first step.
-EXTRA = 50
+EXTRA = 20
+# Size of the map that marks the chosen texts.
+KEY_BITS = 1 << 23
 # Shingles in one tree; a larger group is cut into parts, and each two parts share a tree.
 TREE_SHINGLES = 4_000_000
 
@@ -45,6 +49,33 @@ def class_key(shingles: np.ndarray) -> int | None:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())))) if len(shingles) else None
 
 
+def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (shingle, text_key, n, known) of sets (text_key, n, first).
+
+    A shingle that several sets of a batch hold is sent on once, without a text_key, so
+    even the most frequent shingle has one row for each batch. The sets' own rows carry
+    how many such shingles they have.
+    """
+    for batch in batches:
+        keys, n, first = batch.columns
+        owner = np.repeat(np.arange(len(keys)), np.diff(first.offsets))
+        shingles, at, which, counts = np.unique(
+            first.flatten(), return_index=True, return_inverse=True, return_counts=True
+        )
+        alone = counts == 1
+        known = np.bincount(owner[~alone[which]], minlength=len(keys))
+        holder = owner[at[alone]]
+        yield from pa.Table.from_arrays(
+            [
+                pa.chunked_array([shingles[alone], shingles[~alone], keys]),
+                pa.chunked_array([keys.take(holder), pa.nulls(int((~alone).sum()), pa.int64()), keys]),
+                pa.chunked_array([n.take(holder), pa.nulls(int((~alone).sum()), pa.int32()), n]),
+                pa.chunked_array([pa.nulls(len(holder), pa.int64()), pa.nulls(int((~alone).sum()), pa.int64()), known]),
+            ],
+            names=["shingle", "text_key", "n", "known"],
+        ).to_batches()
+
+
 def possible_classes(docs: DataFrame, percent: int) -> DataFrame:
     """(text_key) of one text for each class that may have a similar one."""
 
@@ -57,18 +88,40 @@ def possible_classes(docs: DataFrame, percent: int) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     sets = map_rows(texts, lambda: rows, "class bigint, text_key bigint, n int, first array<bigint>")
     classes = sets.groupBy("class").agg(F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("first").alias("first"))
-    listed = classes.select("text_key", "n", F.explode("first").alias("shingle"))
-    shared = listed.groupBy("shingle").count().filter("count > 1").select("shingle")
+    listed = classes.select("text_key", "n", "first").mapInArrow(
+        list_shingles, "shingle bigint, text_key bigint, n int, known bigint"
+    )
+    elsewhere = (F.count("*").over(Window.partitionBy("shingle")) > 1).cast("bigint")
     # The smallest similar set has percent of n shingles, and shares as many as it has extra.
     return (
-        listed.join(shared, "shingle")
+        listed.withColumn("shared", F.coalesce("known", elsewhere))
+        .filter("text_key is not null and shared > 0")
         .groupBy("text_key")
-        .agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+        .agg(F.sum("shared").alias("shared"), F.first("n").alias("n"))
         .filter(F.col("shared") >= F.ceil(F.ceil(F.col("n") * percent / 100) / EXTRA))
         .select("text_key")
     )
 
 
+def may_be_among(keys: DataFrame) -> Callable[[str], Column]:
+    """A function of a key column that is false only for keys missing from ``keys``.
+
+    The keys set bits of a map of fixed size, which spares a later join most of the other
+    rows. The more keys there are, the more rows pass; none is lost.
+    """
+    bit = F.pmod(F.xxhash64(keys.columns[0]), F.lit(KEY_BITS))
+    marks = keys.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("word"))
+    words = np.zeros(KEY_BITS // 32, np.int64)
+    for word, bits in marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))"))).collect():
+        words[word] = bits
+
+    @F.pandas_udf("boolean")
+    def marked(bits: pd.Series) -> pd.Series:
+        return pd.Series((words[bits // 32] >> (bits % 32)) & 1 == 1)
+
+    return lambda key: marked(F.pmod(F.xxhash64(key), F.lit(KEY_BITS)))
+
+
 def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """(class, n, shingles) of the chosen texts."""
 
@@ -76,7 +129,9 @@ def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         shingles = shingle_set(text)
         yield class_key(shingles), len(shingles), shingles.tobytes()
 
-    texts = docs.filter(F.col("text").isNotNull()).groupBy(F.xxhash64("text").alias("text_key")).agg(F.first("text").alias("text"))
+    chosen = chosen.checkpoint()
+    texts = docs.filter(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
+    texts = texts.filter(may_be_among(chosen)("text_key")).groupBy("text_key").agg(F.first("text").alias("text"))
     return map_rows(texts.join(chosen, "text_key").select("text"), lambda: rows, "class bigint, n int, shingles binary")
 
 
