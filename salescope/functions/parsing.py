@@ -65,7 +65,7 @@ def parse_count(c: str | Column) -> Column:
     The text goes through a wide decimal, so ``NaN`` or ``Infinity`` give NULL and
     fractions are cut, not rounded.
     """
-    return _col(c).try_cast("decimal(38,6)").try_cast("int")
+    return _col(c).try_cast("decimal(38,18)").try_cast("int")
 
 
 def parse_litres(c: str | Column) -> Column:

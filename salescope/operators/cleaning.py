@@ -157,7 +157,7 @@ FROM (
          pack, bottle_volume_ml,
          TRY_CAST(replace(state_bottle_cost, '$', '') AS DECIMAL(18,2)) AS state_bottle_cost,
          TRY_CAST(replace(state_bottle_retail, '$', '') AS DECIMAL(18,2)) AS state_bottle_retail,
-         TRY_CAST(trunc(TRY_CAST(coalesce(bottles_sold, '0') AS DECIMAL(38,6))) AS INTEGER) AS bottles_sold,
+         TRY_CAST(trunc(TRY_CAST(coalesce(bottles_sold, '0') AS DECIMAL(38,18))) AS INTEGER) AS bottles_sold,
          TRY_CAST(replace(coalesce(sale_dollars, '0'), '$', '') AS DECIMAL(18,2)) AS sale_dollars,
          TRY_CAST(coalesce(volume_sold_liters, '0') AS DECIMAL(18,3)) AS volume_sold_liters,
          ingested_at,

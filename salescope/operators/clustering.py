@@ -3,13 +3,9 @@
 Features are standardised with the mean and sample standard deviation of the
 rows being clustered (a constant feature becomes 0). Fitting uses MLlib's
 distributed k-means (k-means|| start, Lloyd iterations over cached vectors).
-Assignment to given centres, the within-cluster sum of squares and the
-squared-Euclidean silhouette are plain column expressions: the silhouette uses
-per-cluster counts, vector sums and squared-norm sums, so it costs two passes
-over the points and never pairs points with each other.
-
-Only bounded summaries reach the driver: one row of feature moments, and one row
-per cluster (checked against ``MAX_CLUSTERS``).
+Assignment to given centres and the within-cluster sum of squares are plain column
+expressions; the squared-Euclidean silhouette comes from MLlib, which sums up each
+cluster instead of pairing points.
 """
 
 from __future__ import annotations
@@ -18,18 +14,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.session import spread
 
 SALE_FEATURES = ("latitude", "longitude", "sale_dollars")
 STORE_FEATURES = ("active_days", "total_bottles", "distinct_categories", "top_category_share")
 
-# Upper bound on clusters whose statistics are gathered on the driver.
-MAX_CLUSTERS = 10_000
 # Lloyd iterations and convergence tolerance for fitting.
 MAX_ITER = 100
 TOLERANCE = 1e-6
@@ -109,19 +103,16 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
-    widen: bool = False,
     restarts: int = 1,
 ) -> KMeansModel:
     """Fit Euclidean k-means on ``cols`` with MLlib; the vectors are cached while fitting.
 
     ``restarts`` fits with seeds ``seed, seed + 1, ...`` and keeps the model with the
     lowest within-cluster sum of squares, since one k-means|| start can settle in a
-    poor local optimum. ``widen`` spreads a file-backed input stored in few splits
-    over the default parallelism first (only for inputs read straight from files:
-    counting the partitions of an aggregated plan would run its shuffles).
+    poor local optimum.
     """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = (spread(vectors) if widen else vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     best = None
     try:
         for attempt in range(max(1, restarts)):
@@ -149,8 +140,8 @@ def squared_distance(cols: Sequence[str], centre: Sequence[float]) -> Column:
 
 def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """Struct (distance, id) of the nearest centre; ties go to the smaller id."""
-    if not centres or len(centres) > MAX_CLUSTERS:
-        raise ValueError(f"need between 1 and {MAX_CLUSTERS} centres, got {len(centres)}")
+    if not centres:
+        raise ValueError("need at least one centre")
     return F.array_min(
         F.array(
             *[
@@ -184,84 +175,27 @@ def wcss(df: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]])
 
 # Scoring ------------------------------------------------------------------------
 
-def cluster_moments(df: DataFrame, cols: Sequence[str], label: str) -> list[dict]:
-    """Per cluster: count, feature sums and sum of squared norms (one small row per cluster).
-
-    Fails when a feature is NULL or NaN.
-    """
-    norm2 = None
-    for c in cols:
-        norm2 = F.col(c) * F.col(c) if norm2 is None else norm2 + F.col(c) * F.col(c)
-    bad = None
-    for c in cols:
-        b = F.col(c).isNull() | F.isnan(F.col(c))
-        bad = b if bad is None else bad | b
-    stats = (
-        df.groupBy(label)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(bad, 1).otherwise(0)).alias("bad"),
-            F.sum(norm2).alias("q"),
-            *[F.sum(c).alias(f"s_{i}") for i, c in enumerate(cols)],
-        )
-        .limit(MAX_CLUSTERS + 1)
-        .collect()
-    )
-    if len(stats) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
-    if any(r["bad"] for r in stats) or any(r[label] is None for r in stats):
-        raise ValueError("features and labels must be non-NULL and not NaN")
-    return [
-        {"label": r[label], "n": r["n"], "q": r["q"], "s": [r[f"s_{i}"] for i in range(len(cols))]}
-        for r in stats
-    ]
-
-
 def silhouette(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the labelling; one row (silhouette, points).
 
-    For a point x and cluster C, the mean squared distance to C's points is
-    |x|^2 - 2 x.S_C / n_C + Q_C / n_C, where S_C is C's vector sum and Q_C its sum of
-    squared norms. ``a`` scales the own cluster's value by n/(n-1) to leave the point
-    out; ``b`` is the smallest value over the other clusters; a point alone in its
-    cluster scores 0. Fails with fewer than two clusters.
+    A point alone in its cluster scores 0. Fails with fewer than two clusters, and if a
+    feature is NULL or NaN or a label is NULL.
     """
-    clusters = cluster_moments(df, cols, label)
-    if len(clusters) < 2:
-        raise ValueError("the silhouette needs at least two clusters")
-    norm2 = None
+    bad = F.col(label).isNull()
     for c in cols:
-        norm2 = F.col(c) * F.col(c) if norm2 is None else norm2 + F.col(c) * F.col(c)
-
-    def mean_sq(cl: dict) -> Column:
-        dot = None
-        for c, s in zip(cols, cl["s"], strict=True):
-            term = F.col(c) * F.lit(float(s))
-            dot = term if dot is None else dot + term
-        n = float(cl["n"])
-        return norm2 - dot * F.lit(2.0 / n) + F.lit(cl["q"] / n)
-
-    own_mean = None
-    own_n = None
-    for cl in clusters:
-        cond = F.col(label) == F.lit(cl["label"])
-        own_mean = F.when(cond, mean_sq(cl)) if own_mean is None else own_mean.when(cond, mean_sq(cl))
-        own_n = F.when(cond, F.lit(cl["n"])) if own_n is None else own_n.when(cond, F.lit(cl["n"]))
-    others = F.array_min(
-        F.array(
-            *[
-                F.when(F.col(label) != F.lit(cl["label"]), mean_sq(cl)).otherwise(F.lit(float("inf")))
-                for cl in clusters
-            ]
-        )
-    )
-    a = own_mean * F.try_divide(own_n.cast("double"), (own_n - 1).cast("double"))
-    b = others
-    denom = F.greatest(a, b)
-    s = F.when(own_n <= 1, F.lit(0.0)).when(denom <= 0, F.lit(0.0)).otherwise(F.try_divide(b - a, denom))
-    return df.select(s.alias("_s")).agg(
-        F.avg("_s").alias("silhouette"), F.count(F.lit(1)).alias("points")
-    )
+        bad = bad | F.col(c).isNull() | F.isnan(F.col(c))
+    found = df.agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(bad).alias("bad"),
+        F.min(label).alias("first"), F.max(label).alias("last"),
+    ).first()
+    if found.bad:
+        raise ValueError("features and labels must be non-NULL and not NaN")
+    if found.first == found.last:
+        raise ValueError("the silhouette needs at least two clusters")
+    vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
+    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol=label, distanceMeasure="squaredEuclidean")
+    row = (float(evaluator.evaluate(vectors)), found.points)
+    return df.sparkSession.createDataFrame([row], "silhouette double, points bigint")
 
 
 def segment_profiles(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
@@ -287,12 +221,9 @@ def elbow(
     seed: int = 42,
     restarts: int = 3,
 ) -> DataFrame:
-    """Within-cluster sum of squares of the best of ``restarts`` k-means fits per k.
-
-    ``df`` should be read from files (see :func:`fit_kmeans` on widening).
-    """
+    """Within-cluster sum of squares of the best of ``restarts`` k-means fits per k."""
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for k in ks:

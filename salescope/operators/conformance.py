@@ -123,13 +123,10 @@ def store_licence_checks(sales: DataFrame, directory: DataFrame) -> DataFrame:
     """Per registered store: lines dated before its licence start, and lines of inactive stores.
 
     Lines are reduced to one row per (store, sale day) before the join, so the hot
-    store contributes at most one row per day. One row per store with any finding.
+    store contributes at most one row per day. Undated lines count for inactive stores
+    but never as early. One row per store with any finding.
     """
-    per_day = (
-        sales.where(F.col("sale_date").isNotNull())
-        .groupBy("store_number", "sale_date")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
+    per_day = sales.groupBy("store_number", "sale_date").agg(F.count(F.lit(1)).alias("_lines"))
     register = directory.select("store_number", "store_status", "opened_on")
     early = F.col("sale_date") < F.col("opened_on")
     inactive = F.col("store_status") == F.lit("I")
@@ -203,7 +200,6 @@ SELECT s.store_number, d.store_status, d.opened_on,
        min(CASE WHEN s.sale_date < d.opened_on THEN s.sale_date END) AS first_sale_before_opening,
        CAST(sum(CASE WHEN d.store_status = 'I' THEN 1 ELSE 0 END) AS BIGINT) AS inactive_store_lines
 FROM cleaned s JOIN store_directory d ON d.store_number = s.store_number
-WHERE s.sale_date IS NOT NULL
 GROUP BY s.store_number, d.store_status, d.opened_on
 HAVING lines_before_opening > 0 OR inactive_store_lines > 0
 """)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from salescope.operators import cleaning, clustering, quality, reports, tiers
 from salescope.plans.jobs import cleaned_lines
 from salescope.plans.segmentation import stored_points
-from salescope.session import run_dir
+from salescope.session import remove_made, run_dir
 from salescope.sources.sinks import read_csv_text, write_csv, write_csv_report, write_parquet
 from salescope.sources.tables import read_invoices
 
@@ -58,7 +58,7 @@ def clean_sales_load(
     count is observed on the write. A mismatch fails the job.
     """
     out_path = out_path or run_dir(spark, "clean_sales_load") + "/cleaned"
-    written = write_cleaned(read_invoices(spark, tables_dir, widen=True), out_path, files)
+    written = write_cleaned(read_invoices(spark, tables_dir), out_path, files)
     expected = read_invoices(spark, tables_dir).count()
     if written != expected:
         raise RuntimeError(f"cleaned load wrote {written} rows for {expected} raw rows")
@@ -89,7 +89,7 @@ def staged_cleaned(spark: SparkSession, tables_dir: str, path: str, columns=REPO
     Jobs that run several reports parse the raw text once instead of once per
     report, and each report then scans typed columns from a short lineage.
     """
-    write_parquet(cleaned_lines(spark, tables_dir, widen=True).select(*columns), path)
+    write_parquet(cleaned_lines(spark, tables_dir).select(*columns), path)
     return spark.read.parquet(path)
 
 
@@ -106,8 +106,9 @@ def export_reports(sales: DataFrame, out_base: str) -> list[tuple[str, int]]:
 def sales_report_export(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Run the eight reports, write each as CSV and return (report, row_count)."""
     out_base = out_base or run_dir(spark, "sales_report_export")
-    sales = staged_cleaned(spark, tables_dir, run_dir(spark, "sales_report_export") + "/cleaned")
-    counts = export_reports(sales, out_base)
+    staged = run_dir(spark, "sales_report_export") + "/cleaned"
+    counts = export_reports(staged_cleaned(spark, tables_dir, staged), out_base)
+    remove_made(spark, staged)
     return _counts_frame(spark, counts, "report")
 
 
@@ -150,7 +151,7 @@ def cleaned_csv_export(
 ) -> DataFrame:
     """Write the whole cleaned table as a CSV folder (one file per task) and read it back as text."""
     out_path = out_path or run_dir(spark, "cleaned_csv_export") + "/cleaned_csv"
-    write_csv(cleaned_lines(spark, tables_dir, widen=True), out_path, files=files)
+    write_csv(cleaned_lines(spark, tables_dir), out_path, files=files)
     return read_csv_text(spark, out_path).select(*cleaning.CLEANED_COLUMNS)
 
 
@@ -179,20 +180,21 @@ def dashboard_tables(sales: DataFrame, points: DataFrame) -> dict[str, DataFrame
 def dashboard_tables_export(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Write the nine dashboard tables as Parquet and return (table_name, row_count)."""
     out_base = out_base or run_dir(spark, "dashboard_tables_export")
-    sales = staged_cleaned(spark, tables_dir, run_dir(spark, "dashboard_tables_export") + "/cleaned")
-    tables = dashboard_tables(sales, stored_points(spark, tables_dir))
+    staged = run_dir(spark, "dashboard_tables_export") + "/cleaned"
+    tables = dashboard_tables(staged_cleaned(spark, tables_dir, staged), stored_points(spark, tables_dir))
     counts = []
     for name, df in tables.items():
         counted, obs = _counted(df, name)
         write_parquet(counted, f"{out_base}/{name}")
         counts.append((name, obs.get["rows"]))
+    remove_made(spark, staged)
     return _counts_frame(spark, counts, "table_name")
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_base: str | None = None) -> DataFrame:
     """Write good rows (cleaned) and bad rows (with a reason) to two tables; return the bad rows."""
     out_base = out_base or run_dir(spark, "quarantine_bad_lines")
-    raw = read_invoices(spark, tables_dir, widen=True)
+    raw = read_invoices(spark, tables_dir)
     good, bad = quality.split_bad_lines(raw)
     good, good_obs = _counted(good, "good")
     bad, bad_obs = _counted(bad, "bad")

@@ -19,7 +19,7 @@ from salescope.operators import clustering as cl
 from salescope.operators.cleaning import with_cleaned
 from salescope.operators.quality import keyed_sample
 from salescope.plans.jobs import cleaned_lines
-from salescope.session import run_dir
+from salescope.session import remove_made, run_dir
 from salescope.sources.sinks import write_parquet
 from salescope.sources.tables import read_table
 
@@ -49,7 +49,7 @@ PERSONAS = (
 def complete_sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete cleaned lines (location and sale present) with features as doubles."""
     return cl.complete_lines(
-        cleaned_lines(spark, tables_dir, widen=True).select(
+        cleaned_lines(spark, tables_dir).select(
             "invoice_line", "ingested_at", "latitude", "longitude", "sale_dollars"
         )
     )
@@ -91,7 +91,7 @@ def cluster_and_store(
     passes all read a few columns from a short lineage.
     """
     staged = scaled_sale_features(stage(spark, points, f"{out_dir}/_points"))
-    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, widen=True, restarts=cl.LINE_RESTARTS)
+    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, restarts=cl.LINE_RESTARTS)
     centres = cl.model_centres(model)
     assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance=None)
     assignments_path = f"{out_dir}/assignments"
@@ -100,6 +100,7 @@ def cluster_and_store(
     cost = cl.wcss(staged, SCALED_SALE_FEATURES, centres).first()
     log.info("k-means k=%d: silhouette %.6f, wcss %.6f", k, sil["silhouette"], cost["wcss"])
     write_parquet(_metrics_frame(spark, sil["silhouette"], cost["wcss"], cost["points"]), f"{out_dir}/metrics")
+    remove_made(spark, f"{out_dir}/_points")
     return spark.read.parquet(assignments_path)
 
 
@@ -144,7 +145,7 @@ def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> Data
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means centres in the scaled space with the number of points nearest each."""
     points = staged_scaled_points(spark, tables_dir, "kmeans_centres")
-    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, widen=True, restarts=cl.LINE_RESTARTS)
+    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, restarts=cl.LINE_RESTARTS)
     centres = cl.model_centres(model)
     sizes = (
         cl.assign_to_centres(points, SCALED_SALE_FEATURES, centres, label="cluster", distance=None)

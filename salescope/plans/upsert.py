@@ -5,9 +5,9 @@ numbers. The block is a fixed function of the invoice line, so every delivery
 of a line lands in the same partition, and invoice numbers grow with time, so
 late lines and corrections touch a few recent blocks. A merge
 
-1. finds the blocks the incoming rows fall in,
-2. reads only those partitions (a semi-join on the partition column lets Spark
-   prune the rest),
+1. writes the incoming rows to a staging folder and lists the blocks they fall in,
+   at most one for each partition of the table,
+2. reads only those partitions, named in a filter on the partition column,
 3. keeps the latest delivery per invoice line over old and new rows,
 4. writes the result to a staging folder and then replaces exactly those
    partitions with dynamic partition overwrite.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
-from salescope.session import run_dir
+from salescope.session import remove_made, run_dir
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
@@ -79,21 +79,22 @@ class MergeableTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins."""
-        incoming = updates.withColumn(BLOCK, line_block(self.key, self.per_block))
-        touched = incoming.select(BLOCK).distinct()
-        current = self.spark.read.parquet(self.root).join(touched, BLOCK, "left_semi")
+        arrived = f"{self.root}.arrived-{uuid.uuid4().hex}"
+        updates.withColumn(BLOCK, line_block(self.key, self.per_block)).write.parquet(arrived)
+        incoming = self.spark.read.parquet(arrived)
+        current = self.touched(incoming)
         columns = current.columns
         merged = self._latest_by_range(current.unionByName(incoming.select(*columns)))
         staging = f"{self.root}.staging-{uuid.uuid4().hex}"
         self._write(merged, staging, dynamic=False)
         self._write(self.spark.read.parquet(staging).select(*columns), self.root, dynamic=True)
-        self._remove(staging)
+        remove_made(self.spark, staging)
+        remove_made(self.spark, arrived)
 
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this merge created."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    def touched(self, incoming: DataFrame) -> DataFrame:
+        """Rows of the table's blocks that ``incoming`` falls in; no other block is read."""
+        blocks = [row[0] for row in incoming.select(BLOCK).distinct().collect()]
+        return self.spark.read.parquet(self.root).where(F.col(BLOCK).isin(blocks))
 
 
 def upsert_cleaned_sales(
@@ -104,7 +105,7 @@ def upsert_cleaned_sales(
 ) -> DataFrame:
     """Base-load deliveries before ``cutoff``, merge the later ones, return the final table."""
     table = MergeableTable(spark, out_root or run_dir(spark, "upsert_cleaned_sales") + "/cleaned")
-    raw = read_invoices(spark, tables_dir, widen=True)
+    raw = read_invoices(spark, tables_dir)
     at = F.col("ingested_at")
     limit = F.lit(cutoff).cast("timestamp")
     table.create(clean_sales(raw.where(at < limit)))

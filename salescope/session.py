@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,15 +31,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/salescope/{job}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a narrow input at least the cluster's default parallelism.
-
-    A file stored as one row group is read by one task, and everything up to the
-    first shuffle would run in that task. When the plan has fewer partitions than
-    the session's default parallelism, a round-robin repartition spreads the rows;
-    wider inputs (any large table) are returned unchanged, with no extra shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

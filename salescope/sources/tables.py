@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.session import spread
 
 # Raw invoice line as delivered by the sales feed, in delivery column order.
 RAW_INVOICE_SCHEMA = T.StructType(
@@ -63,37 +62,81 @@ def conform_invoices(df: DataFrame) -> DataFrame:
     )
 
 
-def read_invoices(spark: SparkSession, tables_dir: str, widen: bool = False) -> DataFrame:
-    """The raw ``liquor_invoices`` feed, every row and every text value as delivered.
-
-    With ``widen``, a feed stored in fewer splits than the session's parallelism is
-    spread over that many partitions first; jobs that clean and write every row use
-    it, aggregations (which shrink rows in the scan task) do not.
-    """
+def read_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``liquor_invoices`` feed, every row and every text value as delivered."""
     raw = read_table(spark, tables_dir, "liquor_invoices")
-    return conform_invoices(spread(raw) if widen else raw)
-
-
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_INVOICE_SCHEMA) -> DataFrame:
+    return conform_invoices(raw)
+
+
+# Column headers of the state's public export, which has no delivery time.
+PUBLIC_HEADERS = {
+    "Invoice/Item Number": "invoice_line",
+    "Date": "sale_date",
+    "Store Number": "store_number",
+    "Store Name": "store_name",
+    "Address": "address",
+    "City": "city",
+    "Zip Code": "zip_code",
+    "Store Location": "store_location",
+    "County Number": "county_number",
+    "County": "county",
+    "Category": "category",
+    "Category Name": "category_name",
+    "Vendor Number": "vendor_number",
+    "Vendor Name": "vendor_name",
+    "Item Number": "item_number",
+    "Item Description": "item_description",
+    "Pack": "pack",
+    "Bottle Volume (ml)": "bottle_volume_ml",
+    "State Bottle Cost": "state_bottle_cost",
+    "State Bottle Retail": "state_bottle_retail",
+    "Bottles Sold": "bottles_sold",
+    "Sale (Dollars)": "sale_dollars",
+    "Volume Sold (Liters)": "volume_sold_liters",
+}
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = RAW_INVOICE_SCHEMA,
+    headers: dict[str, str] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
     """Read the raw sales export (CSV with one header line) under a declared schema.
 
-    No inference pass runs over the file. Quoted fields may hold commas, doubled
-    quotes and line breaks; surrounding spaces are kept, an unquoted empty field
-    is NULL and ``""`` is the empty string.
+    Columns are found by their header, in any order; ``headers`` maps the file's headers
+    to column names (``PUBLIC_HEADERS`` for the public export), and columns it doesn't
+    name are NULL. A missing header fails. Quoted fields may hold commas, doubled quotes
+    and line breaks; surrounding spaces are kept, an unquoted empty field is NULL and
+    ``""`` is the empty string.
+
+    Line breaks inside fields mean that a task reads a whole file, so large exports should
+    arrive as many files, or with ``line_breaks=False`` if they are known to have none.
     """
     from salescope.sources.sinks import EMPTY_MARKER, restore_empty_strings
 
-    return restore_empty_strings(
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
+    headers = headers or {name: name for name in schema.names}
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("emptyValue", EMPTY_MARKER)
-        .csv(path)
+        .option("enforceSchema", False)
+    )
+    found = reader.csv(path).columns
+    if missing := sorted(set(headers) - set(found)):
+        raise ValueError(f"the export lacks the columns {', '.join(missing)}")
+    types = {header: schema[name].dataType for header, name in headers.items()}
+    in_file = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in found])
+    named = {name: F.col(f"`{header}`") for header, name in headers.items()}
+    rows = reader.schema(in_file).csv(path)
+    return restore_empty_strings(
+        rows.select(*[named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
     )
 
 

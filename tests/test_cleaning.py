@@ -130,3 +130,9 @@ def test_clean_sales_fills_defaults_and_keeps_rows(session):
     assert (first.bottles_sold, first.sale_dollars, first.volume_sold_liters) == (0, Decimal("0.00"), Decimal("0.000"))
     assert first.city is None and first.markup_pct == Decimal("0.00") and first.unit_profit is None
     assert (second.sale_dollars, second.bottles_sold, second.county) == (None, 12, "Polk")
+
+
+def test_counts_are_cut_not_rounded(session):
+    texts = ["12.9999999", "-0.9999999", "12.0", "n/a", None]
+    rows = session.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.n for r in rows.select("i", parsing.parse_count("t").alias("n")).orderBy("i").collect()] == [12, 0, 12, None, None]

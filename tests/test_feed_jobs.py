@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from salescope.operators import approx, cleaning, quality
+from salescope.operators import approx, cleaning, conformance, quality
 from salescope.plans import jobs, upsert
 from salescope.sources.tables import read_invoices
 from salescope.streaming import clean_stream, feed_totals
@@ -214,3 +215,19 @@ def test_block_state_emits_retractions_once():
         ("INV-0000000001001", 1, 1200, 3),
     ]
     assert list(feed_totals.block_deltas((0,), iter([later]), state)) == []
+
+
+def test_merge_reads_only_touched_blocks(spark, scratch_dir):
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "pruned"))
+    rows = [(f"INV-{n:010d}001", n, dt.datetime(2024, 1, 1)) for n in (5, 250_000, 420_000)]
+    table.create(spark.createDataFrame(rows, "invoice_line string, v int, ingested_at timestamp"))
+    read = table.touched(spark.createDataFrame([(4,)], "line_block bigint"))
+    assert [r.v for r in read.collect()] == [420_000]
+    assert len(read.inputFiles()) >= 1 and "line_block" in read._jdf.queryExecution().toString().split("PartitionFilters")[1]
+
+
+def test_undated_lines_of_inactive_stores_count(spark):
+    sales = spark.createDataFrame([(1, None), (1, dt.date(2024, 1, 1))], "store_number bigint, sale_date date")
+    register = spark.createDataFrame([(1, "I", dt.date(2020, 1, 1))], "store_number bigint, store_status string, opened_on date")
+    row = conformance.store_licence_checks(sales, register).first()
+    assert (row.inactive_store_lines, row.lines_before_opening) == (2, 0)

@@ -6,13 +6,21 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from salescope.operators import cleaning, reports
 from salescope.plans import exports, jobs
 from salescope.sources.sinks import parquet_to_csv, read_csv_text, write_csv, write_parquet
-from salescope.sources.tables import RAW_INVOICE_COLUMNS, RAW_INVOICE_SCHEMA, read_invoices, read_raw_csv, sql_view
+from salescope.sources.tables import (
+    PUBLIC_HEADERS,
+    RAW_INVOICE_COLUMNS,
+    RAW_INVOICE_SCHEMA,
+    read_invoices,
+    read_raw_csv,
+    sql_view,
+)
 
 # Text made up for the test: quoting, separators, padding, line breaks, empty and NULL.
 TRICKY_TEXT = ['plain', 'a, b', 'say "hi"', '  padded  ', 'two\nlines', '', None, '"', ',', '$1,234.50']
@@ -131,3 +139,14 @@ def test_parquet_to_csv_and_sql_view(spark, scratch_dir):
     back = read_csv_text(spark, dst)
     counted = sql_view(back, "exported", "SELECT count(*) AS n, count(t) AS texts FROM exported").first()
     assert (counted.n, counted.texts) == (len(TRICKY_TEXT), len(TRICKY_TEXT) - 1)
+
+
+def test_csv_columns_are_found_by_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "public")
+    row = {header: f"{len(header)}" for header in PUBLIC_HEADERS}
+    row |= {"City": "Ames", "Address": "1 Main St"}
+    spark.createDataFrame([tuple(row.values())[::-1]], list(row)[::-1]).write.option("header", True).csv(path)
+    read = read_raw_csv(spark, path, headers=PUBLIC_HEADERS).first()
+    assert (read.city, read.address, read.pack, read.ingested_at) == ("Ames", "1 Main St", 4, None)
+    with pytest.raises(ValueError, match="invoice_line"):
+        read_raw_csv(spark, path)
