@@ -33,7 +33,7 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 # Control character that keeps words apart while they are encoded together.
 BETWEEN = "\x01"
 
