@@ -48,8 +48,8 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     """Token ids of a text as little-endian 32-bit numbers.
 
     The tokenizer never joins characters across white space, so each word's ids are
-    found once and then remembered, also by later tasks of the same process. New words are encoded in one call, kept apart by a
-    control character that has a token of its own.
+    found once and then remembered, also by later tasks of the same process. New words
+    are encoded in one call, kept apart by a control character that has a token of its own.
     """
     tokenizer = Tokenizer.from_file(path)
     known: dict[bytes, bytes] = {}

@@ -52,7 +52,10 @@ def luhn_digit(digits: str) -> str:
 
 
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
-    """The replacement of ``entity``; each attempt draws another one."""
+    """The replacement of ``entity``; each attempt draws another one.
+
+    Names and addresses grow longer after some attempts, since there are few short ones.
+    """
     seed = hmac.digest(key, f"{kind}\n{attempt}\n{entity}".encode(), "sha512")
     number = int.from_bytes(seed, "big")
 
@@ -79,7 +82,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
 
     if kind == "email":
         local, _, domain = entity.partition("@")
-        return "".join(map(like, local)) + "@" + "".join(map(like, domain.rpartition(".")[0])) + ".example"
+        longer = local + "a" * (attempt // 4)
+        return "".join(map(like, longer)) + "@" + "".join(map(like, domain.rpartition(".")[0])) + ".example"
     start = {"phone": entity.find(" ") if entity.startswith("+") else 0, "iban": 2, "card": 1}.get(kind, 0)
     made = entity[:start] + "".join(map(like, entity[start:]))
     if kind == "card" and luhn_digit(re.sub(r"\D", "", entity)[:-1]) == entity[-1]:
