@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
-from salescope.session import remove_made, run_dir
+from salescope.session import path_exists, remove_made, run_dir
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
@@ -77,18 +77,31 @@ class MergeableTable:
         base = self._latest_by_range(rows).withColumn(BLOCK, line_block(self.key, self.per_block))
         self._write(base, self.root, dynamic=False)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge ``updates``: per key, the row with the greatest ``order`` wins."""
+    def merge(self, updates: DataFrame, batch: str | None = None) -> None:
+        """Merge ``updates``: per key, the row with the greatest ``order`` wins.
+
+        ``batch`` names updates that may be merged again after a stop half way. If their
+        result was staged by then, it is put in place as it is, since the table may lack
+        the partitions that were being replaced. A missing table is created.
+        """
+        staging = f"{self.root}.staging-{batch or uuid.uuid4().hex}"
+        resumed = batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS")
+        if not resumed:
+            self._stage(updates, staging)
+        self._write(self.spark.read.parquet(staging), self.root, dynamic=True)
+        if not resumed:
+            remove_made(self.spark, staging)
+
+    def _stage(self, updates: DataFrame, staging: str) -> None:
+        """Write the merged rows of all blocks that ``updates`` fall in."""
         arrived = f"{self.root}.arrived-{uuid.uuid4().hex}"
         updates.withColumn(BLOCK, line_block(self.key, self.per_block)).write.parquet(arrived)
         incoming = self.spark.read.parquet(arrived)
-        current = self.touched(incoming)
-        columns = current.columns
-        merged = self._latest_by_range(current.unionByName(incoming.select(*columns)))
-        staging = f"{self.root}.staging-{uuid.uuid4().hex}"
-        self._write(merged, staging, dynamic=False)
-        self._write(self.spark.read.parquet(staging).select(*columns), self.root, dynamic=True)
-        remove_made(self.spark, staging)
+        merged = incoming
+        if path_exists(self.spark, self.root):
+            current = self.touched(incoming)
+            merged = current.unionByName(incoming.select(*current.columns))
+        self._write(self._latest_by_range(merged), staging, dynamic=False)
         remove_made(self.spark, arrived)
 
     def touched(self, incoming: DataFrame) -> DataFrame:

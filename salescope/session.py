@@ -31,6 +31,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/salescope/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that ``path`` names."""
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(wanted)
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself made in this run."""
     made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

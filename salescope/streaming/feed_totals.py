@@ -1,175 +1,54 @@
 """Running totals over the invoice feed where corrections replace earlier lines.
 
-Each invoice line counts once, in its latest delivery. The stream keeps, in
-Spark's checkpointed state store (``applyInPandasWithState``), the delivery each
-line currently counts. State is keyed by a block of consecutive invoice numbers:
-one key holds the counted lines of at most ``STATE_BLOCK`` invoices, so its size
-is bounded, and as invoice numbers grow with time a micro-batch touches few
-blocks. When a newer delivery of a line arrives the state step emits a retraction
-of the old contribution and the new one; a late line simply adds to its own day.
-Every micro-batch folds those signed deltas into a small totals snapshot keyed by
-day or store, written under its batch id with dynamic partition overwrite, so a
-replayed batch rewrites the same snapshot: totals are exactly-once across stops
-and restarts.
-
-On a cluster the RocksDB state store provider keeps the state off the JVM heap.
+Each invoice line counts once, in its latest delivery. The stream keeps the counted
+lines in a table partitioned by blocks of invoice numbers, and beside it the totals of
+each block. A micro-batch merges its deliveries into the blocks they fall in and sums
+those blocks anew, so a correction takes back all that its line counted before, and the
+cost of a batch depends on the blocks it touches. Reading adds up the blocks' totals.
+
+A batch that is run again after a stop gives the same lines and totals, so nothing is
+lost or counted twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
+from salescope.plans.upsert import BLOCK, MergeableTable
 from salescope.sources.tables import RAW_INVOICE_SCHEMA
 from salescope.streaming.clean_stream import read_feed
 
-# Invoices whose counted lines share one state entry.
-STATE_BLOCK = 100
-
-# One counted contribution of an invoice line; money in cents, NULLs kept as NULL.
-DELTA_SCHEMA = (
-    "invoice_line string, sign int, ingested_at timestamp, sale_date date, store_number long, "
-    "cents long, bottles long"
-)
-# Counted lines of one block as JSON: {line: [ingested_at in µs, ISO day, store, cents, bottles]}.
-STATE_SCHEMA = "counted string"
-
-_FIELDS = ["ingested_at", "sale_date", "store_number", "cents", "bottles"]
-_COLUMNS = ["invoice_line", "sign", *_FIELDS]
-
-# The state function runs in Python workers; ship this module's code with it so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _value(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
-
-
-def _encode(stamp: pd.Timestamp, day, store, cents, bottles) -> list:
-    day = _value(day)
-    return [
-        int(stamp.value // 1000),
-        day.isoformat() if day is not None else None,
-        None if _value(store) is None else int(store),
-        None if _value(cents) is None else int(cents),
-        None if _value(bottles) is None else int(bottles),
-    ]
+COUNTED = ["invoice_line", "ingested_at", "sale_date", "store_number", "sale_dollars", "bottles_sold"]
 
 
-def _decode(line: str, sign: int, rec: list) -> tuple:
-    stamp = pd.Timestamp(rec[0], unit="us")
-    day = dt.date.fromisoformat(rec[1]) if rec[1] is not None else None
-    return (line, sign, stamp, day, rec[2], rec[3], rec[4])
-
-
-def block_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed contributions for one invoice block: per line, retract what it counted and add
-    its newest delivery when that is newer."""
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
+def count_batch(deliveries: DataFrame, key: str, out_dir: str, batch_id: int) -> None:
+    """Merge one batch of cleaned deliveries and renew the totals of the blocks it touches."""
+    if deliveries.isEmpty():
         return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    newest = pdf.sort_values("ingested_at", kind="stable").drop_duplicates("invoice_line", keep="last")
-    counted = json.loads(state.get[0]) if state.exists else {}
-    rows = []
-    for line, stamp, day, store, cents, bottles in zip(
-        newest["invoice_line"], newest["ingested_at"], newest["sale_date"],
-        newest["store_number"], newest["cents"], newest["bottles"],
-    ):
-        rec = _encode(pd.Timestamp(stamp), day, store, cents, bottles)
-        old = counted.get(line)
-        if old is not None and old[0] >= rec[0]:
-            continue
-        if old is not None:
-            rows.append(_decode(line, -1, old))
-        rows.append(_decode(line, 1, rec))
-        counted[line] = rec
-    if rows:
-        state.update((json.dumps(counted),))
-        yield pd.DataFrame(rows, columns=_COLUMNS)
-
-
-def signed_deltas(stream: DataFrame, per_block: int = STATE_BLOCK) -> DataFrame:
-    """Per-delivery contributions of the cleaned feed, signed by what each line counted before."""
-    cleaned = clean_sales(stream).select(
-        "invoice_line",
-        "ingested_at",
-        "sale_date",
-        "store_number",
-        (F.col("sale_dollars") * 100).cast("long").alias("cents"),
-        F.col("bottles_sold").cast("long").alias("bottles"),
-        line_block("invoice_line", per_block).alias("_block"),
+    lines = MergeableTable(deliveries.sparkSession, f"{out_dir}/lines")
+    lines.merge(deliveries, batch=str(batch_id))
+    touched = lines.touched(deliveries.select(line_block("invoice_line", lines.per_block).alias(BLOCK)))
+    # Lines without a key are summed too, so that a block's old totals are always replaced.
+    totals = touched.groupBy(BLOCK, key).agg(
+        F.sum("sale_dollars").alias("revenue"),
+        F.sum("bottles_sold").alias("bottles"),
+        F.count("*").alias("lines"),
+        F.max("ingested_at").alias("last_ingested_at"),
     )
-    return cleaned.groupBy("_block").applyInPandasWithState(
-        block_deltas,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _delta_measures(key: str) -> list:
-    s = F.col("sign")
-    return [
-        F.sum(s * F.col("cents")).alias("cents"),
-        F.sum(F.when(F.col("cents").isNotNull(), s).otherwise(0)).alias("cents_n"),
-        F.sum(s * F.col("bottles")).alias("bottles"),
-        F.sum(F.when(F.col("bottles").isNotNull(), s).otherwise(0)).alias("bottles_n"),
-        F.sum(s).alias("lines"),
-        F.max(F.when(s > 0, F.col("ingested_at"))).alias("last_ingested_at"),
-    ]
-
-
-def _fold_batch(spark: SparkSession, key: str, out_dir: str, deltas: DataFrame, batch_id: int) -> None:
-    """Add one batch's deltas to the newest earlier snapshot and write snapshot ``batch_id``."""
-    batch = deltas.where(F.col(key).isNotNull()).groupBy(key).agg(*_delta_measures(key))
-    previous = _latest_snapshot(spark, out_dir, before=batch_id)
-    if previous is not None:
-        batch = batch.unionByName(previous).groupBy(key).agg(
-            F.sum("cents").alias("cents"),
-            F.sum("cents_n").alias("cents_n"),
-            F.sum("bottles").alias("bottles"),
-            F.sum("bottles_n").alias("bottles_n"),
-            F.sum("lines").alias("lines"),
-            F.max("last_ingested_at").alias("last_ingested_at"),
-        )
     (
-        batch.withColumn("batch_id", F.lit(batch_id))
+        totals.repartition(BLOCK)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(out_dir)
+        .partitionBy(BLOCK)
+        .parquet(f"{out_dir}/totals")
     )
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    try:
-        snapshots = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    if before is not None:
-        snapshots = snapshots.where(F.col("batch_id") < before)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 def start_totals_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -181,27 +60,22 @@ def start_totals_stream(
     schema: StructType = RAW_INVOICE_SCHEMA,
 ) -> StreamingQuery:
     """Start keeping totals per ``key`` (``sale_date`` or ``store_number``) current from the feed."""
-    deltas = signed_deltas(read_feed(spark, feed_dir, schema, files_per_batch))
-    writer = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: _fold_batch(df.sparkSession, key, out_dir, df, batch_id))
+    deliveries = clean_sales(read_feed(spark, feed_dir, schema, files_per_batch)).select(*COUNTED)
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: count_batch(batch, key, out_dir, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_totals(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    """The newest totals snapshot: revenue, bottles, lines and latest counted delivery per key."""
-    snap = _latest_snapshot(spark, out_dir)
-    if snap is None:
-        raise ValueError(f"no totals written under {out_dir}")
-    return snap.where(F.col("lines") > 0).select(
-        key,
-        F.when(F.col("cents_n") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("double")).alias("revenue"),
-        F.when(F.col("bottles_n") > 0, F.col("bottles")).cast("bigint").alias("bottles"),
-        F.col("lines").cast("bigint").alias("lines"),
-        "last_ingested_at",
+    """Revenue, bottles, lines and latest counted delivery per key, as of the last batch."""
+    blocks = spark.read.parquet(f"{out_dir}/totals").where(F.col(key).isNotNull())
+    return blocks.groupBy(key).agg(
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("bottles").alias("bottles"),
+        F.sum("lines").alias("lines"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
     )
 
 

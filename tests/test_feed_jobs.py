@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,56 +166,44 @@ def test_bernoulli_sample_is_a_subset(spark, sf001):
     assert sample.join(sales.distinct(), ["invoice_line", "ingested_at"], "left_anti").count() == 0
 
 
-class _State:
-    """In-memory stand-in for Spark's group state."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def _deliveries(rows):
-    import pandas as pd
-
-    cols = ["invoice_line", "ingested_at", "sale_date", "store_number", "cents", "bottles"]
-    return pd.DataFrame(rows, columns=cols).astype({"ingested_at": "datetime64[ns]"})
-
-
-def test_block_state_emits_retractions_once():
-    import datetime as dt
-
-    day = dt.date(2024, 3, 1)
-    state = _State()
-    first = _deliveries([
-        ("INV-0000000001001", "2024-03-02 08:00", day, 7, 1000, 2),
-        ("INV-0000000001001", "2024-03-02 08:00", day, 7, 1000, 2),
-        ("INV-0000000001002", "2024-03-02 09:00", day, 7, 500, None),
-    ])
-    out = list(feed_totals.block_deltas((0,), iter([first]), state))[0]
-    assert sorted(zip(out.invoice_line, out.sign, out.cents)) == [
-        ("INV-0000000001001", 1, 1000),
-        ("INV-0000000001002", 1, 500),
-    ]
-    later = _deliveries([
-        ("INV-0000000001001", "2024-03-09 08:00", day, 7, 1200, 3),
-        ("INV-0000000001002", "2024-03-01 23:00", day, 7, 999, 9),
-    ])
-    out = list(feed_totals.block_deltas((0,), iter([later]), state))[0]
-    assert sorted(zip(out.invoice_line, out.sign, out.cents, out.bottles)) == [
-        ("INV-0000000001001", -1, 1000, 2),
-        ("INV-0000000001001", 1, 1200, 3),
-    ]
-    assert list(feed_totals.block_deltas((0,), iter([later]), state)) == []
+def test_correction_takes_back_all_that_a_line_counted(spark, scratch_dir):
+    def deliver(batch_id, *rows):
+        schema = (
+            "invoice_line string, ingested_at timestamp, sale_date date, store_number bigint, "
+            "sale_dollars decimal(12,2), bottles_sold int"
+        )
+        day = dt.date(2024, 3, 1)
+        typed = [(f"INV-{n:010d}001", dt.datetime(2024, 3, at), day, store, Decimal(usd), 1) for n, at, store, usd in rows]
+        feed_totals.count_batch(spark.createDataFrame(typed, schema), "store_number", scratch_dir, batch_id)
+
+    def totals():
+        found = feed_totals.store_totals(spark, scratch_dir).collect()
+        return {r.store_number: (r.revenue, r.lines, r.last_ingested_at.day) for r in found}
+
+    deliver(0, (1, 2, 7, "10.00"), (2, 5, 7, "4.50"), (300_000, 3, 8, "1.00"))
+    assert totals() == {7: (14.5, 2, 5), 8: (1.0, 1, 3)}
+    deliver(1, (2, 9, 8, "5.00"))
+    expected = {7: (10.0, 1, 2), 8: (6.0, 2, 9)}
+    assert totals() == expected
+    files = sum(len(names) for _, _, names in os.walk(scratch_dir))
+    deliver(1, (2, 9, 8, "5.00"))
+    deliver(2, (2, 5, 7, "4.50"))
+    assert totals() == expected
+    assert sum(len(names) for _, _, names in os.walk(scratch_dir)) == files
+    deliver(3, (300_000, 10, None, "1.00"))
+    assert totals() == {7: (10.0, 1, 2), 8: (5.0, 1, 9)}
+
+
+def test_merge_resumes_from_staged_rows(spark, scratch_dir):
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+    schema = "invoice_line string, v int, ingested_at timestamp"
+    table.merge(spark.createDataFrame([("INV-0000000001001", 1, dt.datetime(2024, 1, 1))], schema), batch="0")
+    later = spark.createDataFrame([("INV-0000000002001", 2, dt.datetime(2024, 1, 2))], schema)
+    # A stop while partitions were being replaced: the staged rows are there, the table's are gone.
+    table._stage(later, f"{table.root}.staging-1")
+    os.rename(os.path.join(table.root, "line_block=0"), os.path.join(scratch_dir, "lost"))
+    table.merge(later, batch="1")
+    assert sorted(r.v for r in table.read().collect()) == [1, 2]
 
 
 def test_merge_reads_only_touched_blocks(spark, scratch_dir):
