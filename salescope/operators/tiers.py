@@ -9,7 +9,7 @@ the invoices show, so a renamed or moved store appears several times; the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.rounding import exact_mean, money
@@ -71,21 +71,33 @@ def store_tiers(
     return assign_tiers(store_features(sales), premium, average)
 
 
-def located_store_tiers(tiers: DataFrame, locations: DataFrame) -> DataFrame:
-    """Pair each tier row with each location row of the same store number (m x n rows).
+def located_store_tiers(
+    sales: DataFrame,
+    premium: tuple[float, int] = DEFAULT_PREMIUM,
+    average: tuple[float, int] = DEFAULT_AVERAGE,
+) -> DataFrame:
+    """Pair each store's tier row with each of its locations (m x n rows a store number).
 
-    Both inputs are already one row per store key, so the join shuffles store-level
-    rows only; adaptive execution broadcasts the smaller side when its measured
-    size allows.
+    The lines are read once and reduced to one row for each name and location; a store's
+    locations and the totals of its names both come from these few rows.
     """
-    return tiers.join(locations, "store_number", "inner").select(
-        "store_number",
-        "store_name",
-        "avg_spend",
-        "transaction_count",
-        "store_category",
-        "city",
-        "county",
+    per_place = (
+        sales.filter(F.col("store_number").isNotNull())
+        .groupBy("store_number", "store_name", "city", "county")
+        .agg(F.sum("sale_dollars").alias("revenue"), F.count("sale_dollars").alias("priced"), F.count("*").alias("lines"))
+    )
+    places = F.collect_set(F.struct("city", "county")).over(Window.partitionBy("store_number"))
+    features = (
+        per_place.withColumn("places", places)
+        .groupBy("store_number", "store_name")
+        .agg(
+            F.try_divide(F.sum("revenue").cast("double"), F.sum("priced")).alias("avg_spend"),
+            F.sum("lines").alias("transaction_count"),
+            F.first("places").alias("places"),
+        )
+    )
+    return assign_tiers(features, premium, average).select(
+        "store_number", "store_name", "avg_spend", "transaction_count", "store_category", F.inline("places")
     )
 
 

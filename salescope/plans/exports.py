@@ -126,9 +126,7 @@ def store_tier_export(
     """
     out_base = out_base or run_dir(spark, "store_tier_export")
     sales = cleaned_lines(spark, tables_dir)
-    located = tiers.located_store_tiers(
-        tiers.store_tiers(sales, premium, average), tiers.store_locations(sales)
-    ).persist()
+    located = tiers.located_store_tiers(sales, premium, average).persist()
     try:
         write_csv(located, f"{out_base}/located_store_tiers")
         summary_path = f"{out_base}/tier_summary"

@@ -138,8 +138,7 @@ def store_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def located_store_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = cleaned_lines(spark, tables_dir)
-    return tiers.located_store_tiers(tiers.store_tiers(sales), tiers.store_locations(sales))
+    return tiers.located_store_tiers(cleaned_lines(spark, tables_dir))
 
 
 def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

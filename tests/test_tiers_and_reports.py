@@ -39,7 +39,7 @@ def test_located_tiers_fan_out_and_distinct_summary(spark):
         spark,
         [(1, "Shop", "Town", "A", ten), (1, "Shop", "Town", "A", ten), (1, "Shop", "Town", "UNKNOWN", ten)],
     )
-    located = tiers.located_store_tiers(tiers.store_tiers(sales), tiers.store_locations(sales))
+    located = tiers.located_store_tiers(sales)
     assert located.count() == 2
     summary = tiers.tier_summary(located).first()
     assert (summary.store_count, summary.total_cluster_volume) == (2, 6)
@@ -87,3 +87,8 @@ def test_line_counts_of_an_empty_feed(spark, odd):
 
     row = line_counts(read_invoices(spark, odd).limit(0)).first()
     assert tuple(row) == (0, 0, 0, 0)
+
+
+def test_located_tiers_read_the_lines_once(spark, sf001, capsys):
+    jobs.located_store_tiers(spark, sf001).explain("formatted")
+    assert capsys.readouterr().out.count("Location: ") == 1
