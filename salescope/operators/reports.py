@@ -470,7 +470,8 @@ def store_churn(sales: DataFrame, drop_pct: float = 50.0) -> DataFrame:
     yearly = dated.groupBy("store_number", F.year("sale_date").cast("int").alias("year")).agg(
         F.sum("sale_dollars").alias("_revenue")
     )
-    last_year = dated.select(F.max(F.year("sale_date")).cast("int")).scalar()
+    # Reading the revenue as well lets Spark reuse the shuffled yearly rows here.
+    last_year = yearly.select(F.max(F.struct("year", "_revenue"))["year"]).scalar()
     w = Window.partitionBy("store_number").orderBy("year")
     prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("_revenue").over(w))
     nxt = F.lead("year").over(w)
