@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -65,11 +66,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """(lang, features) of at most ``per_language`` labelled documents of each language."""
+def labelled_sample(docs: DataFrame, fold: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """(lang, text) of at most ``per_language`` labelled documents of each language in ``fold``."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+        docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & fold)
         .select("lang", "doc_id")
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= per_language)
@@ -77,13 +78,7 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
         .distinct()
     )
     labelled = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-
-    def rows(lang: str, text: str | None) -> Iterator[tuple]:
-        if (found := features(text)) is not None:
-            yield lang, found
-
-    chosen_docs = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    return map_rows(chosen_docs, lambda: rows, "lang string, features array<double>")
+    return labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text")
 
 
 def fit_machines(sample: DataFrame, label: str, classes: list[str]) -> Machines:
@@ -119,7 +114,13 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     Its result holds ``lang_pred`` and ``score``. A text without a letter, or a table
     without labels to learn from, gives ``und`` with score 0.
     """
-    sample = labelled_sample(docs, per_language).checkpoint()
+
+    def rows(lang: str, text: str | None) -> Iterator[tuple]:
+        if (found := features(text)) is not None:
+            yield lang, found
+
+    sample = map_rows(labelled_sample(docs, ~held_out(), per_language), lambda: rows, "lang string, features array<double>")
+    sample = sample.checkpoint()
     families: dict[str, list[str]] = {}
     for row in sample.select("lang").distinct().orderBy("lang").collect():
         families.setdefault(FAMILIES.get(row.lang, row.lang), []).append(row.lang)
@@ -154,10 +155,31 @@ def identify_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     return docs.select("doc_id", fold, language("text").alias("found")).select("doc_id", "held_out", "found.*")
 
 
+def least_score(judged: list[tuple[float, bool]]) -> float:
+    """The score from which predictions are trusted, given (score, whether right) of some.
+
+    Below it, wrong predictions outnumber right ones by as many as possible; of equally
+    good scores it is the highest, so a text less sure than all right ones is not trusted.
+    """
+    gain, best, least = 0, 0, 0.0
+    for score, same in groupby(sorted(judged), key=itemgetter(0)):
+        if gain >= best:
+            best, least = gain, score
+        gain += sum(-1 if right else 1 for _, right in same)
+    return least
+
+
 def in_known_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """``docs`` without the rows whose language can't be told; all columns are kept."""
+    """``docs`` without the rows whose language can't be told; all columns are kept.
+
+    These are texts without a letter, and texts that score less than held-out documents
+    show to be trustworthy. Without labels to learn from, every text with a letter stays.
+    """
     language = learn_languages(docs, per_language)
-    return docs.filter(language("text")["lang_pred"] != UNKNOWN)
+    judged = labelled_sample(docs, held_out(), per_language).select("lang", language("text").alias("found"))
+    judged = judged.filter(F.col("found.lang_pred") != UNKNOWN).select("found.score", F.col("lang") == F.col("found.lang_pred"))
+    least = least_score([tuple(row) for row in judged.collect()])
+    return docs.filter(F.col("text").rlike(r"\p{L}") & (language("text")["score"] >= least))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
