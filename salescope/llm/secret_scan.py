@@ -4,7 +4,8 @@ Patterns find passwords and keys that are assigned to a telling name, access key
 and long hexadecimal runs. Other secrets have no fixed form, but a subword vocabulary
 gives them away: it covers ordinary words, paths and names with few, long tokens,
 while a random string falls apart into tokens of one or two characters. Digests and
-identifiers are random too but no secrets, so they are excluded first.
+identifiers are random too but no secrets, so they are excluded first. In names that
+join words and numbers by separators, only the words are judged.
 """
 
 from __future__ import annotations
@@ -35,13 +36,15 @@ KINDS = ("assign", "access", "hex", "random")
 # A string with a digit and a letter; words and numbers alone are never candidates.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
 MAX_CHARS_PER_TOKEN = 2.0
-# Digests (MD5, SHA-1, SHA-2), UUIDs, and names built of words and numbers.
+# Digests (MD5, SHA-1, SHA-2) and UUIDs.
 KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|(sha(1|224|256|384|512)|md5)[-_=][A-Za-z0-9+/=]+"
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|([A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[-_/=+]++)+"
 )
+# Names whose separators part words from numbers, such as dated files. Separators and numbers
+# cost many tokens, so only the words tell such a name from a random string.
+NAME = re.compile(r"[-_/=+]*+(([A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)([-_/=+]++|$))+")
 
 SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint"
 
@@ -69,7 +72,8 @@ def random_strings(text: str, encode: Callable, limit: float = MAX_CHARS_PER_TOK
         word = m[0]
         if word.isalpha() or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) or KNOWN.fullmatch(word):
             continue
-        if len(word) < limit * len(encode(word)):
+        parts = re.findall("[A-Za-z]+", word) if NAME.fullmatch(word) else [word]
+        if sum(map(len, parts)) < limit * sum(len(encode(part)) for part in parts):
             yield m.start(), 3, m.end()
 
 
