@@ -84,7 +84,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         local, _, domain = entity.partition("@")
         longer = local + "a" * (attempt // 4)
         return "".join(map(like, longer)) + "@" + "".join(map(like, domain.rpartition(".")[0])) + ".example"
-    start = {"phone": entity.find(" ") if entity.startswith("+") else 0, "iban": 2, "card": 1}.get(kind, 0)
+    country = re.match(r"\+\d{1,3}", entity) if kind == "phone" else None
+    start = country.end() if country else {"iban": 2, "card": 1}.get(kind, 0)
     made = entity[:start] + "".join(map(like, entity[start:]))
     if kind == "card" and luhn_digit(re.sub(r"\D", "", entity)[:-1]) == entity[-1]:
         made = made[:-1] + luhn_digit(re.sub(r"\D", "", made)[:-1])
