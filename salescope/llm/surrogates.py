@@ -3,7 +3,8 @@
 A keyed hash turns an entity into its surrogate, so one entity has the same surrogate
 in every document. Surrogates keep what readers and parsers rely on: digits stay digits
 in the same grouping, letters keep case and script, card numbers keep a valid check
-digit, and a name keeps the gender that its title shows. Two entities may hash to one
+digit, and a name keeps the gender that its title shows. Names are replaced word by word,
+so a surname alone has the surrogate that it has in the full name. Two entities may hash to one
 surrogate, or a surrogate may equal an entity that really occurs. Both are checked over
 the whole table, and the entities concerned draw again until all surrogates differ.
 """
@@ -21,6 +22,13 @@ from pyspark.sql import functions as F
 from salescope.llm.batches import map_rows
 from salescope.sources.tables import read_table
 
+CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+# A capitalised word, and a name of such words with initials, hyphens and particles between them.
+WORD = rf"\b(?!(?:Mrs?|Ms|Herrn?|Frau|Monsieur|Madame|Señora?)\b)(?:[{CAPITALS}]['’](?=[{CAPITALS}]))?[{CAPITALS}]\w+"
+LINK = rf"(?:[{CAPITALS}]\. ?|v[ao]n (?:de[nr]? )?)*"
+NAME = rf"(?:(?:de|du|di|da|zu) (?:la )?)?{LINK}{WORD}(?:[ -]{LINK}{WORD})*"
+TITLED_WORD = re.compile(WORD)
+
 # Kinds in order of precedence where matches overlap.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -29,14 +37,12 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "male name": r"(?<=\bMr )[A-Z]\w+|(?<=\bMr\. )[A-Z]\w+|(?<=\bHerr )[A-Z]\w+|(?<=\bMonsieur )[A-Z]\w+"
-    r"|(?<=\bSeñor )[A-Z]\w+|(?<=\bгосподин )[А-Я]\w+",
-    "female name": r"(?<=\bMrs )[A-Z]\w+|(?<=\bMrs\. )[A-Z]\w+|(?<=\bMs )[A-Z]\w+|(?<=\bMs\. )[A-Z]\w+"
-    r"|(?<=\bFrau )[A-Z]\w+|(?<=\bMadame )[A-Z]\w+|(?<=\bSeñora )[A-Z]\w+|(?<=\bгоспожа )[А-Я]\w+",
+    "male name": rf"\b(?:Mr\.?|Herrn?|Monsieur|Señor|господин) {NAME}",
+    "female name": rf"\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|госпожа) {NAME}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind.replace(' ', '_')}>{pattern})" for kind, pattern in PATTERNS.items()))
-# Every entity holds a digit, an at sign or follows a title.
-MAY_HOLD = r"[0-9@]|\b(Mrs?|Ms|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
+# A text with an entity holds a digit, an at sign or a title.
+MAY_HOLD = r"[0-9@]|\b(Mrs?|Ms|Herrn?|Frau|Monsieur|Madame|Señora?|господин|госпожа)\b"
 
 # Syllables of made-up names, and endings by script and gender.
 SYLLABLES = {"latin": "bel cor dan fen gar hal jor kel lan mar nor pel ran sel tor val".split(),
@@ -92,10 +98,37 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     return made
 
 
+def name_words(text: str, start: int, end: int) -> Iterator[re.Match]:
+    """The words of a titled name, without its title."""
+    return TITLED_WORD.finditer(text, text.index(" ", start), end)
+
+
 def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """(kind, entity, start, end) of the personal data in a text."""
-    for m in ENTITY.finditer(text):
-        yield m.lastgroup.replace("_", " "), m[0], *m.span()
+    """(kind, entity, start, end) of the personal data in a text, in order.
+
+    Each word of a titled name is an entity, wherever the text mentions it: with the title,
+    alone, or before it. Where titles of both genders bear a word, the last one before it
+    counts. Initials stay.
+    """
+    found = [(m.lastgroup.replace("_", " "), m[0], *m.span()) for m in ENTITY.finditer(text)]
+    kinds: dict[str, str] = {}
+    for kind, entity, start, end in found:
+        if kind.endswith("name"):
+            for word in name_words(text, start, end):
+                kinds.setdefault(word[0], kind)
+    if not kinds:
+        yield from found
+        return
+    at = 0
+    for kind, entity, start, end in [*found, ("", "", len(text), len(text))]:
+        yield from ((kinds[m[0]], m[0], *m.span()) for m in TITLED_WORD.finditer(text, at, start) if m[0] in kinds)
+        if kind.endswith("name"):
+            for word in name_words(text, start, end):
+                kinds[word[0]] = kind
+                yield kind, word[0], *word.span()
+        elif kind:
+            yield kind, entity, start, end
+        at = end
 
 
 def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
