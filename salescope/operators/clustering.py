@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,18 +113,35 @@ def fit_kmeans(
     poor local optimum.
     """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
+    return best_kmeans(vectors, k, seed, max_iter, tol, restarts)
+
+
+def best_kmeans(
+    vectors: DataFrame, k: int, seed: int, max_iter: int = MAX_ITER, tol: float = TOLERANCE, restarts: int = 1
+) -> KMeansModel:
+    """The best of ``restarts`` fits on the vectors in ``_features``."""
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
     try:
-        for attempt in range(max(1, restarts)):
-            model = KMeans(
-                featuresCol="_features", k=k, seed=seed + attempt, maxIter=max_iter, tol=tol
-            ).fit(vectors)
-            if best is None or model.summary.trainingCost < best.summary.trainingCost:
-                best = model
+        models = [
+            KMeans(featuresCol="_features", k=k, seed=seed + attempt, maxIter=max_iter, tol=tol).fit(vectors)
+            for attempt in range(max(1, restarts))
+        ]
+        return min(models, key=lambda model: model.summary.trainingCost)
     finally:
         vectors.unpersist()
-    return best
+
+
+def fit_segments(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 42) -> PipelineModel:
+    """A model that scales ``cols`` as fitted on ``points`` and labels rows with their cluster.
+
+    It can be stored and applied to rows that it was not fitted on. A constant feature
+    counts as 0.
+    """
+    assembler = VectorAssembler(inputCols=list(cols), outputCol="_unscaled")
+    scaler = StandardScaler(inputCol="_unscaled", outputCol="_features", withMean=True, withStd=True)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(points)
+    clusters = best_kmeans(scaling.transform(points).select("_features"), k, seed, restarts=LINE_RESTARTS)
+    return PipelineModel([*scaling.stages, clusters])
 
 
 def model_centres(model: KMeansModel) -> list[list[float]]:

@@ -189,6 +189,14 @@ SELECT {_RAW_COLUMNS} FROM (
 WHERE rn = 1
 """
 
+
+
+def with_latest(sql: str) -> str:
+    """Prefix a DuckDB statement over ``cleaned`` with the latest delivery of each line, cleaned."""
+    lines = CLEANED_LINES_SQL.replace("FROM liquor_invoices", "FROM liquor_latest")
+    return f"WITH liquor_latest AS ({_LATEST}),\ncleaned AS ({lines})\n{sql}"
+
+
 DEDUPE_SALE_LINES_SQL = "SELECT DISTINCT * FROM liquor_invoices"
 
 LATEST_LINE_VERSIONS_SQL = _LATEST
@@ -209,13 +217,11 @@ SELECT * FROM cleaned
 WHERE CAST('0x' || substr(md5('42' || invoice_line), 1, 8) AS BIGINT) < 0.1 * 4294967296
 """)
 
-INVOICE_TOTALS_SQL = f"""
-WITH liquor_latest AS ({_LATEST}),
-cleaned AS ({CLEANED_LINES_SQL.replace("FROM liquor_invoices", "FROM liquor_latest")})
+INVOICE_TOTALS_SQL = with_latest("""
 SELECT substr(invoice_line, 1, 14) AS invoice, min(store_number) AS store_number, min(sale_date) AS sale_date,
        count(*) AS lines, CAST(sum(bottles_sold) AS BIGINT) AS bottles, CAST(sum(sale_dollars) AS DOUBLE) AS revenue
 FROM cleaned GROUP BY 1
-"""
+""")
 
 LINE_COUNTS_SQL = with_cleaned("""
 SELECT (SELECT count(*) FROM liquor_invoices) AS raw_rows, (SELECT count(*) FROM cleaned) AS cleaned_rows,

@@ -16,7 +16,7 @@ from salescope.plans.jobs import cleaned_lines
 from salescope.plans.segmentation import stored_points
 from salescope.session import remove_made, run_dir
 from salescope.sources.sinks import read_csv_text, write_csv, write_csv_report, write_parquet
-from salescope.sources.tables import read_invoices
+from salescope.sources.tables import PUBLIC_HEADERS, read_invoices, read_raw_csv
 
 # The eight market reports written by the report export, in report order.
 REPORTS = (
@@ -65,6 +65,17 @@ def clean_sales_load(
     return spark.read.parquet(out_path)
 
 
+def load_public_export(spark: SparkSession, export_path: str, out_path: str) -> DataFrame:
+    """Clean the state's public sales export (a folder of CSV files) and write the cleaned table.
+
+    Every file is read by its own header. The export has no delivery times, so the cleaned
+    table has none either. If a file lacks a header, nothing is written.
+    """
+    raw = read_raw_csv(spark, export_path, headers=PUBLIC_HEADERS)
+    write_parquet(cleaning.clean_sales(raw).drop("ingested_at"), out_path)
+    return spark.read.parquet(out_path)
+
+
 # Cleaned columns the market reports read.
 REPORT_COLUMNS = (
     "sale_date",
@@ -211,6 +222,7 @@ __all__ = [
     "dashboard_tables",
     "dashboard_tables_export",
     "export_reports",
+    "load_public_export",
     "quarantine_bad_lines",
     "sales_report_export",
     "store_tier_export",

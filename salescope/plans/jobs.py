@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import approx, cleaning, conformance, quality, reports, tiers
+from salescope.operators import approx, cleaning, conformance, items, quality, reports, stores, tiers
 from salescope.sources.tables import read_invoices, read_table
 
 
@@ -19,6 +19,11 @@ def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_invoices(spark, tables_dir))
 
 
+def latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice line once, in its latest delivery, cleaned."""
+    return cleaning.clean_sales(quality.latest_versions(read_invoices(spark, tables_dir)))
+
+
 # Reports -------------------------------------------------------------------
 
 def top_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,3 +250,39 @@ def unlisted_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conformance.unlisted_item_sales(
         cleaned_lines(spark, tables_dir), read_table(spark, tables_dir, "product_catalog")
     )
+
+
+# Items and stores over time ------------------------------------------------------
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.items_bought_together(latest_lines(spark, tables_dir))
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.price_change_effect(cleaned_lines(spark, tables_dir))
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    return items.item_demand_forecast(latest_lines(spark, tables_dir), year)
+
+
+def revenue_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.revenue_growth_drivers(
+        latest_lines(spark, tables_dir), read_table(spark, tables_dir, "product_catalog")
+    )
+
+
+def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stores.store_history(stores.store_days(latest_lines(spark, tables_dir)))
+
+
+def store_trade_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stores.store_trade_areas(
+        cleaned_lines(spark, tables_dir), read_table(spark, tables_dir, "store_directory")
+    )
+
+
+def assortment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stores.assortment_gaps(
+        latest_lines(spark, tables_dir), read_table(spark, tables_dir, "store_directory")
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +122,23 @@ def full_sales_segmentation(spark: SparkSession, tables_dir: str, out_dir: str |
     )
 
 
+def label_all_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit scaling and clusters on the ten percent sample, store them, and label every complete line.
+
+    ``out_dir`` then holds the fitted ``model``, which ``PipelineModel.load`` reads for later
+    deliveries, and the ``labels``. The labels come from the stored model, read back.
+    """
+    out_dir = out_dir or run_dir(spark, "label_all_sales")
+    columns = ["invoice_line", "ingested_at", "store_number", *cl.SALE_FEATURES]
+    lines = cl.complete_lines(cleaned_lines(spark, tables_dir).select(*columns))
+    sample = stage(spark, keyed_sample(lines, fraction=0.1, seed=42).select(*cl.SALE_FEATURES), f"{out_dir}/_sample")
+    cl.fit_segments(sample, cl.SALE_FEATURES, k=5, seed=42).write().overwrite().save(f"{out_dir}/model")
+    remove_made(spark, f"{out_dir}/_sample")
+    labelled = PipelineModel.load(f"{out_dir}/model").transform(lines)
+    write_parquet(labelled.select("invoice_line", "ingested_at", "store_number", "prediction"), f"{out_dir}/labels")
+    return spark.read.parquet(f"{out_dir}/labels")
+
+
 def feature_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.scaler_stats(complete_sale_features(spark, tables_dir), cl.SALE_FEATURES)
 

@@ -73,17 +73,27 @@ class MergeableTable:
         return latest_versions(rows.repartitionByRange(self.key), self.key, self.order)
 
     def create(self, rows: DataFrame) -> None:
-        """Write the base table: the latest delivery per key of ``rows``."""
+        """Write the base table: the latest delivery per key of ``rows``.
+
+        Without rows, a block without rows keeps the table's columns.
+        """
+        if rows.isEmpty():
+            self._write(rows.limit(0).withColumn(BLOCK, F.lit(0)), self.root, dynamic=False)
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/{BLOCK}=0")
+            return
         base = self._latest_by_range(rows).withColumn(BLOCK, line_block(self.key, self.per_block))
         self._write(base, self.root, dynamic=False)
 
     def merge(self, updates: DataFrame, batch: str | None = None) -> None:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins.
 
-        ``batch`` names updates that may be merged again after a stop half way. If their
-        result was staged by then, it is put in place as it is, since the table may lack
-        the partitions that were being replaced. A missing table is created.
+        ``batch`` names updates that may be merged again after a stop half way; no other
+        updates may ever have that name. If their result was staged by then, it is put in
+        place as it is, since the table may lack the partitions that were being replaced. A
+        missing table is created. Without updates, nothing changes.
         """
+        if updates.isEmpty():
+            return
         staging = f"{self.root}.staging-{batch or uuid.uuid4().hex}"
         resumed = batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS")
         if not resumed:

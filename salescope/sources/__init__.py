@@ -6,7 +6,6 @@ from salescope.sources.tables import (
     read_invoices,
     read_raw_csv,
     read_table,
-    sql_view,
     table_path,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "read_invoices",
     "read_raw_csv",
     "read_table",
-    "sql_view",
     "table_path",
 ]

@@ -8,10 +8,15 @@ it arrives as Parquet or CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Files whose header is read at the same time.
+HEADERS_AT_ONCE = 16
 
 # Raw invoice line as delivered by the sales feed, in delivery column order.
 RAW_INVOICE_SCHEMA = T.StructType(
@@ -96,6 +101,20 @@ PUBLIC_HEADERS = {
 }
 
 
+def files_by_header(reader: DataFrameReader, spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path``, grouped by the columns that their header lines name.
+
+    Only the header of each file is read here, of several files at a time.
+    """
+    found = spark.read.format("binaryFile").load(path).where("length > 0").select("path").orderBy("path")
+    files = [row.path for row in found.collect()]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, columns in zip(files, pool.map(lambda file: reader.csv(file).columns, files)):
+            layouts.setdefault(tuple(columns), []).append(file)
+    return layouts
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -103,13 +122,14 @@ def read_raw_csv(
     headers: dict[str, str] | None = None,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Read the raw sales export (CSV with one header line) under a declared schema.
+    """Read the raw sales export (CSV files with a header line) under a declared schema.
 
-    Columns are found by their header, in any order; ``headers`` maps the file's headers
-    to column names (``PUBLIC_HEADERS`` for the public export), and columns it doesn't
-    name are NULL. A missing header fails. Quoted fields may hold commas, doubled quotes
-    and line breaks; surrounding spaces are kept, an unquoted empty field is NULL and
-    ``""`` is the empty string.
+    Columns are found by the header of each file, in any order; ``headers`` maps the files'
+    headers to column names (``PUBLIC_HEADERS`` for the public export), and columns it
+    doesn't name are NULL. A file that lacks one of them fails before any row is read.
+    Files with the same header are read together. Quoted fields may hold commas, doubled
+    quotes and line breaks; surrounding spaces are kept, an unquoted empty field is NULL
+    and ``""`` is the empty string.
 
     Line breaks inside fields mean that a task reads a whole file, so large exports should
     arrive as many files, or with ``line_breaks=False`` if they are known to have none.
@@ -128,19 +148,19 @@ def read_raw_csv(
         .option("emptyValue", EMPTY_MARKER)
         .option("enforceSchema", False)
     )
-    found = reader.csv(path).columns
-    if missing := sorted(set(headers) - set(found)):
-        raise ValueError(f"the export lacks the columns {', '.join(missing)}")
+    layouts = files_by_header(reader, spark, path)
+    if not layouts:
+        raise ValueError(f"no CSV file with a header at {path}")
+    for columns, files in layouts.items():
+        if missing := sorted(set(headers) - set(columns)):
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
     types = {header: schema[name].dataType for header, name in headers.items()}
-    in_file = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in found])
     named = {name: F.col(f"`{header}`") for header, name in headers.items()}
-    rows = reader.schema(in_file).csv(path)
-    return restore_empty_strings(
-        rows.select(*[named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
-    )
-
-
-def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
-    """Register ``df`` as the session view ``name`` and run the Spark SQL ``query`` over it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)
+    wanted = [named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    parts = [
+        reader.schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in columns]))
+        .csv(files)
+        .select(*wanted)
+        for columns, files in layouts.items()
+    ]
+    return restore_empty_strings(reduce(DataFrame.unionByName, parts))

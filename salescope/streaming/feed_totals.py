@@ -27,11 +27,17 @@ COUNTED = ["invoice_line", "ingested_at", "sale_date", "store_number", "sale_dol
 
 
 def count_batch(deliveries: DataFrame, key: str, out_dir: str, batch_id: int) -> None:
-    """Merge one batch of cleaned deliveries and renew the totals of the blocks it touches."""
+    """Merge one batch of cleaned deliveries and renew the totals of the blocks it touches.
+
+    Batches are numbered by checkpoint, so the stream's own id, which its checkpoint keeps,
+    tells the first batch of a stream that starts over from that of the stream before.
+    """
     if deliveries.isEmpty():
         return
-    lines = MergeableTable(deliveries.sparkSession, f"{out_dir}/lines")
-    lines.merge(deliveries, batch=str(batch_id))
+    spark = deliveries.sparkSession
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    lines = MergeableTable(spark, f"{out_dir}/lines")
+    lines.merge(deliveries, batch=f"{stream}-{batch_id}")
     touched = lines.touched(deliveries.select(line_block("invoice_line", lines.per_block).alias(BLOCK)))
     # Lines without a key are summed too, so that a block's old totals are always replaced.
     totals = touched.groupBy(BLOCK, key).agg(

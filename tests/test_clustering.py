@@ -146,3 +146,26 @@ def test_elbow_within_bound(spark, sf001):
     points = seg.standardized_features(spark, sf001).toPandas()[["z_latitude", "z_longitude", "z_sale"]].to_numpy()
     for k in (2, 5, 10):
         assert rows[k] <= 1.1 * kmeans_pp_best(points, k)
+
+
+def test_stored_model_labels_all_lines(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from salescope.operators.quality import keyed_sample
+
+    labels = seg.label_all_sales(spark, sf001, str(tmp_path))
+    lines = seg.complete_sale_features(spark, sf001)
+    assert labels.count() == lines.count()
+    labelled = PipelineModel.load(str(tmp_path / "model")).transform(lines)
+    pdf = labelled.select("invoice_line", "ingested_at", *cl.SALE_FEATURES, "prediction").toPandas()
+    stored = labels.toPandas()
+    keys = ["invoice_line", "ingested_at", "prediction"]
+    assert stored[keys].sort_values(keys).to_numpy().tolist() == pdf[keys].sort_values(keys).to_numpy().tolist()
+
+    sampled = pdf["invoice_line"].isin({r[0] for r in keyed_sample(lines).select("invoice_line").collect()}).to_numpy()
+    x, labels = pdf[list(cl.SALE_FEATURES)].to_numpy(), pdf["prediction"].to_numpy()
+    z = (x - x[sampled].mean(0)) / x[sampled].std(0, ddof=1)
+    check_clustering(z[sampled], labels[sampled], 5)
+    ids = np.unique(labels[sampled])
+    means = np.array([z[sampled & (labels == i)].mean(0) for i in ids])
+    assert np.mean(ids[((z[:, None] - means) ** 2).sum(-1).argmin(1)] == labels) >= 0.99

@@ -9,11 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_rows
 from salescope.operators import approx, cleaning, conformance, quality
 from salescope.plans import jobs, upsert
 from salescope.sources.tables import read_invoices
-from salescope.streaming import clean_stream, feed_totals
+from salescope.streaming import clean_stream, feed_totals, order_alerts
 
 
 def test_upsert_equals_latest_versions_and_is_idempotent(spark, odd, scratch_dir):
@@ -220,3 +220,63 @@ def test_undated_lines_of_inactive_stores_count(spark):
     register = spark.createDataFrame([(1, "I", dt.date(2020, 1, 1))], "store_number bigint, store_status string, opened_on date")
     row = conformance.store_licence_checks(sales, register).first()
     assert (row.inactive_store_lines, row.lines_before_opening) == (2, 0)
+
+
+def test_merges_without_rows(spark, scratch_dir):
+    schema = "invoice_line string, v int, ingested_at timestamp"
+    rows = spark.createDataFrame([("INV-0000300000001", 1, dt.datetime(2024, 1, 1))], schema)
+    empty = rows.limit(0)
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "empty"))
+    table.create(empty)
+    table.merge(empty)
+    assert table.read().columns == rows.columns and table.read().count() == 0
+    table.merge(rows)
+    table.merge(empty, batch="1")
+    assert_same_rows(table.read().collect(), rows.collect())
+
+
+def test_a_stream_that_starts_over_counts_its_first_batch(spark, feed, scratch_dir):
+    """Staged rows of a stopped stream's first batch are not taken for those of a new stream."""
+    feed_dir, out_dir = (os.path.join(scratch_dir, x) for x in ("feed", "totals"))
+    cut = F.col("ingested_at") < F.lit("2023-01-01").cast("timestamp")
+    for name, part in (("old", feed.where(cut)), ("new", feed.where(~cut))):
+        part.write.parquet(os.path.join(feed_dir, name))
+        query = feed_totals.start_totals_stream(
+            spark, os.path.join(feed_dir, name), "store_number", out_dir, os.path.join(scratch_dir, name)
+        )
+        query.awaitTermination()
+        staging = os.path.join(out_dir, f"lines.staging-{query.id}-0")
+        assert not os.path.exists(staging)
+        if name == "old":
+            # As left behind by a stop between staging and replacing the table's partitions.
+            lines = upsert.MergeableTable(spark, os.path.join(out_dir, "lines"))
+            lines._write(lines.read().withColumn(upsert.BLOCK, F.lit(0)), staging, dynamic=False)
+    totals = feed_totals.store_totals(spark, out_dir)
+    assert totals.agg(F.sum("lines")).first()[0] == feed.select("invoice_line").distinct().count()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 5])
+def test_order_alerts_do_not_depend_on_batches(spark, odd, feed, scratch_dir, files_per_batch):
+    feed_dir, out_dir = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    chunks = write_feed(spark, feed, feed_dir, 6)
+    for part in (chunks[:4], chunks[4:], []):
+        for chunk in part:
+            chunk.coalesce(1).write.mode("append").parquet(feed_dir)
+        order_alerts.start_alert_stream(spark, feed_dir, out_dir, files_per_batch).awaitTermination()
+    _, expected = duck_rows(odd, order_alerts.ORDER_ALERTS_SQL)
+    assert_same_rows(order_alerts.order_alerts(spark, out_dir).collect(), expected)
+
+
+def test_copies_and_days_split_over_batches_alert_once(spark, scratch_dir):
+    schema = "invoice_line string, ingested_at timestamp, store_number bigint, volume_sold_liters decimal(18,3)"
+
+    def flag(number, *rows):
+        typed = [(line, dt.datetime(2024, 1, 1) + dt.timedelta(day, 60), 1, litres and Decimal(litres)) for line, day, litres in rows]
+        order_alerts.flag_batch(spark.createDataFrame(typed, schema), scratch_dir, number)
+
+    flag(0, ("a", 0, None), ("b", 10, "5"), ("c", 89, "50"), ("d", 50, "4"))
+    flag(1, ("e", 90, "101"), ("f", 90, "100"), ("g", 91, "203"))
+    flag(2, ("e", 90, "101"), ("h", 91, "202"))
+    flag(2, ("g", 91, "203"), ("h", 91, "202"))
+    found = {(r.invoice_line, int(r.earlier_max)) for r in order_alerts.order_alerts(spark, scratch_dir).collect()}
+    assert found == {("e", 50), ("g", 101)} and order_alerts.order_alerts(spark, scratch_dir).count() == 2

@@ -19,7 +19,6 @@ from salescope.sources.tables import (
     RAW_INVOICE_SCHEMA,
     read_invoices,
     read_raw_csv,
-    sql_view,
 )
 
 # Text made up for the test: quoting, separators, padding, line breaks, empty and NULL.
@@ -130,15 +129,14 @@ def test_quarantine_partitions_the_input(spark, odd, scratch_dir):
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"bad_date", "bad_bottles", "bad_amount"}
 
 
-def test_parquet_to_csv_and_sql_view(spark, scratch_dir):
+def test_parquet_to_csv(spark, scratch_dir):
     src, dst = os.path.join(scratch_dir, "p"), os.path.join(scratch_dir, "c")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TRICKY_TEXT)], "id int, t string")
     write_parquet(df, src)
     parquet_to_csv(spark, src, dst, files=1)
     assert len(glob.glob(os.path.join(dst, "part-*"))) == 1
     back = read_csv_text(spark, dst)
-    counted = sql_view(back, "exported", "SELECT count(*) AS n, count(t) AS texts FROM exported").first()
-    assert (counted.n, counted.texts) == (len(TRICKY_TEXT), len(TRICKY_TEXT) - 1)
+    assert sorted(back.collect(), key=lambda r: int(r.id)) == [(str(i), t) for i, t in enumerate(TRICKY_TEXT)]
 
 
 def test_csv_columns_are_found_by_header(spark, scratch_dir):
@@ -150,3 +148,25 @@ def test_csv_columns_are_found_by_header(spark, scratch_dir):
     assert (read.city, read.address, read.pack, read.ingested_at) == ("Ames", "1 Main St", 4, None)
     with pytest.raises(ValueError, match="invoice_line"):
         read_raw_csv(spark, path)
+
+
+def write_public_export(raw, path, *, reverse=False, without=None):
+    """``raw`` as one CSV file with the public export's headers."""
+    named = [F.col(name).alias(header) for header, name in PUBLIC_HEADERS.items() if header != without]
+    write_csv(raw.select(*(named[::-1] if reverse else named)), path, files=1)
+
+
+def test_public_export_loads_whatever_its_column_order(spark, odd, scratch_dir):
+    raw, out = read_invoices(spark, odd), os.path.join(scratch_dir, "cleaned")
+    early = F.col("ingested_at") < F.lit("2023-01-01").cast("timestamp")
+    write_public_export(raw.where(early), os.path.join(scratch_dir, "export", "1"))
+    write_public_export(raw.where(~early), os.path.join(scratch_dir, "export", "2"), reverse=True)
+    loaded = exports.load_public_export(spark, os.path.join(scratch_dir, "export", "*"), out)
+    expected = jobs.cleaned_lines(spark, odd).drop("ingested_at")
+    assert loaded.columns == expected.columns
+    assert_same_rows(loaded.collect(), expected.collect())
+
+    write_public_export(raw.limit(3), os.path.join(scratch_dir, "export", "3"), without="Sale (Dollars)")
+    with pytest.raises(ValueError, match=r"Sale \(Dollars\)"):
+        exports.load_public_export(spark, os.path.join(scratch_dir, "export", "*"), out)
+    assert spark.read.parquet(out).count() == raw.count()

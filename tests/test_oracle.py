@@ -6,8 +6,8 @@ import pytest
 
 from compare import assert_same_rows, duck_rows
 from conftest import data_dir
-from salescope.operators import cleaning, conformance, quality, reports, tiers
-from salescope.plans import exports, jobs, segmentation
+from salescope.operators import cleaning, conformance, items, quality, reports, stores, tiers
+from salescope.plans import exports, jobs, ledger, segmentation
 
 # (job, statement, rows in a defined order)
 CASES = {
@@ -58,6 +58,13 @@ CASES = {
     "unlisted_item_sales": (jobs.unlisted_item_sales, conformance.UNLISTED_ITEM_SALES_SQL, False),
     "store_churn": (jobs.store_churn, reports.STORE_CHURN_SQL, False),
     "vendor_category_mix": (jobs.vendor_category_mix, reports.VENDOR_CATEGORY_MIX_SQL, False),
+    "items_bought_together": (jobs.items_bought_together, items.ITEMS_BOUGHT_TOGETHER_SQL, False),
+    "price_change_effect": (jobs.price_change_effect, items.PRICE_CHANGE_EFFECT_SQL, False),
+    "revenue_growth_drivers": (jobs.revenue_growth_drivers, items.REVENUE_GROWTH_DRIVERS_SQL, False),
+    "store_history": (jobs.store_history, stores.STORE_HISTORY_SQL, False),
+    "store_trade_areas": (jobs.store_trade_areas, stores.STORE_TRADE_AREAS_SQL, False),
+    "assortment_gaps": (jobs.assortment_gaps, stores.ASSORTMENT_GAPS_SQL, False),
+    "monthly_close_ledger": (ledger.monthly_close_ledger, ledger.MONTHLY_CLOSE_LEDGER_SQL, False),
     "feature_scaler_stats": (segmentation.feature_scaler_stats, segmentation.FEATURE_SCALER_STATS_SQL, False),
     "standardized_features": (segmentation.standardized_features, segmentation.STANDARDIZED_FEATURES_SQL, False),
     "assign_given_centres": (segmentation.assign_given_centres, segmentation.ASSIGN_GIVEN_CENTRES_SQL, False),
