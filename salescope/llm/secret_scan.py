@@ -49,9 +49,9 @@ NAME = re.compile(r"[-_/=+]*+(([A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)([-_/=+]++|$)
 SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint"
 
 
-def load_vocabulary(folder: str) -> tiktoken.Encoding:
-    """The subword vocabulary stored as ranks in ``folder``."""
-    with open(os.path.join(folder, VOCABULARY), "rb") as lines:
+def load_vocabulary(folder: str, name: str = VOCABULARY) -> tiktoken.Encoding:
+    """The subword vocabulary stored as ranks in the file ``name`` of ``folder``."""
+    with open(os.path.join(folder, name), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
