@@ -17,78 +17,112 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from salescope.llm.batches import map_rows
 from salescope.llm.numbering import sorted_rows
 from salescope.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Text that is encoded at a time, and how many of its different words go to the tokenizer at once.
+ENCODED_BYTES = 32_000_000
+WORDS_AT_ONCE = 5000
+# Texts whose ids are put together at a time.
+TEXTS_AT_ONCE = 500
 # Control character that keeps words apart while they are encoded together.
 BETWEEN = "\x01"
 
+# The tokenizer parts letters and digits from punctuation after them, so a space between them
+# changes nothing but lets words count as equal whatever follows them. Its special tokens hold
+# a bar after letters and stay whole.
+PUNCTUATED = r"([A-Za-z0-9])([!-/:-@\[-`{}~])"
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 # Lengths in one sequence, and the number of sequences filled alike.
 Pattern = tuple[tuple[int, ...], int]
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """Token ids of a text as little-endian 32-bit numbers.
+def text_encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function that yields the token ids of each of many texts.
 
-    The tokenizer never joins characters across white space, so each word's ids are
-    found once and then remembered, also by later tasks of the same process. New words
-    are encoded in one call, kept apart by a control character that has a token of its own.
+    The tokenizer never joins characters across white space, so the different words of all
+    texts are encoded once, and each text puts the ids of its words together. Nothing is
+    kept from one call to the next.
     """
     tokenizer = Tokenizer.from_file(path)
-    known: dict[bytes, bytes] = {}
 
     def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     (between,) = ids_of(BETWEEN)
 
-    def learn(words: set[bytes]) -> None:
-        plain = [w.decode() for w in words if BETWEEN.encode() not in w]
-        ids = ids_of(f" {BETWEEN} ".join(plain))
-        at = [-1, *np.flatnonzero(ids == between), len(ids)]
-        known.update((w.encode(), ids[a + 1 : b].tobytes()) for w, a, b in zip(plain, at, at[1:]))
-        known.update((w, ids_of(w.decode()).tobytes()) for w in words if BETWEEN.encode() in w)
-
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := {w for w in set(words) if w not in known}:
-            learn(new)
-        return b"".join(map(known.__getitem__, words))
+    def ids_of_words(words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all words, and how many each has."""
+        joined = f" {BETWEEN} ".join(words)
+        if joined.count(BETWEEN) >= len(words):
+            # Some word holds the control character itself.
+            found = [ids_of(word) for word in words]
+            return np.concatenate(found), [len(ids) for ids in found]
+        ids = ids_of(joined)
+        ends = np.append(np.flatnonzero(ids == between), len(ids))
+        return ids[ids != between], (np.diff(ends, prepend=-1) - 1).tolist()
+
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, PUNCTUATED, r"\1 \2"))
+        coded = split.flatten().dictionary_encode()
+        different = coded.dictionary
+        table, sizes = [np.empty(0, np.uint32)], []
+        for start in range(0, len(different), WORDS_AT_ONCE):
+            found, counts = ids_of_words(different.slice(start, WORDS_AT_ONCE).to_pylist())
+            table.append(found)
+            sizes += counts
+        ids, size = np.concatenate(table), np.array(sizes, np.int64)
+        first, word = np.cumsum(size) - size, coded.indices.to_numpy()
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            ends = bounds[start : start + TEXTS_AT_ONCE + 1]
+            here = word[ends[0] : ends[-1]]
+            end = np.concatenate([[0], np.cumsum(size[here])])
+            joined = ids[np.repeat(first[here] - end[:-1], size[here]) + np.arange(end[-1])]
+            yield from np.split(joined, end[ends[1:-1] - ends[0]])
 
     return encode
 
 
-def cut(path: str, size: int) -> Callable:
-    """A function of (doc_id, text) that yields the document's pieces."""
-    encode = word_encoder(path)
+def cut(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that replaces batches of (doc_id, text) by the pieces of their documents."""
+    schema = to_arrow_schema(StructType.fromDDL(PIECES))
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    def rows(doc_id: int | None, text: str | None) -> Iterator[tuple]:
-        ids = encode(text or "") + end
-        for piece, at in enumerate(range(0, len(ids), 4 * size)):
-            part = ids[at : at + 4 * size]
+    def pieces(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        data = ids.astype("<u4").tobytes() + end
+        for piece, at in enumerate(range(0, len(data), 4 * size)):
+            part = data[at : at + 4 * size]
             yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
 
-    return rows
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(path)
+        for batch in batches:
+            texts = batch.column(1).fill_null("")
+            share = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // ENCODED_BYTES
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
+                doc_ids = batch.column(0).slice(part[0], len(part)).to_pylist()
+                found = encode(texts.slice(part[0], len(part)))
+                columns = zip(*(row for doc_id, ids in zip(doc_ids, found) for row in pieces(doc_id, ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return run
 
 
 def fix_dominant(counts: dict[int, int], size: int) -> list[Pattern]:
@@ -175,7 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
     rows are packed one by one; an empty table gives no sequences.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = map_rows(docs.select("doc_id", "text"), lambda: cut(path, size), PIECES).checkpoint()
+    pieces = docs.select("doc_id", "text").mapInArrow(cut(path, size), PIECES).checkpoint()
     placed, number, _ = sorted_rows(pieces, "length", "doc_id", "piece", "ids_crc32")
     counts = dict(placed.groupBy("length").count().collect())
 

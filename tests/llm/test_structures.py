@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -104,10 +105,13 @@ def test_plan_packs_all_pieces_in_few_sequences():
 def test_packed_ids_are_the_tokenizers(spark):
     # Made-up texts with special tokens, control characters and rare spaces.
     texts = ["Hello, world! It's <|endoftext|> 12", None, "", "a b\x01c \x01 d", "word " * 5000]
+    odd = [" \t lead", "\x01", "\x1cfile\x85sep\u00a0x", "e\u0301 'sure \u0130I 語12", "\r\n", "a.<|endoftext|>.<|ENDOFTEXT|>,b|c", *texts[:1] * 1200]
     path = os.path.join(os.environ["TOKENIZER_DIR"], sequence_packing.TOKENIZER)
-    encode, tokenizer = sequence_packing.word_encoder(path), Tokenizer.from_file(path)
-    for text in filter(None, texts):
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encode, tokenizer = sequence_packing.text_encoder(path), Tokenizer.from_file(path)
+    plain = [text or "" for text in texts] + odd
+    for some in (plain, plain[:1], [""]):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [ids.tolist() for ids in encode(pa.array(some))] == expected
     found = sequence_packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)).collect()
     sequences = {}
     for r in sorted(found, key=lambda r: r.offset):
