@@ -45,6 +45,8 @@ def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str, last: tupl
             rows.extend(rows_of(*last))
         if rows:
             yield to_batch(rows)
+        # The process goes on to other jobs' tasks, which need the memory too.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -35,7 +35,7 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 # Text that is encoded at a time, and how many of its different words go to the tokenizer at once.
-ENCODED_BYTES = 32_000_000
+ENCODED_BYTES = 24_000_000
 WORDS_AT_ONCE = 5000
 # Texts whose ids are put together at a time.
 TEXTS_AT_ONCE = 500
@@ -121,6 +121,7 @@ def cut(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 found = encode(texts.slice(part[0], len(part)))
                 columns = zip(*(row for doc_id, ids in zip(doc_ids, found) for row in pieces(doc_id, ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                pa.default_memory_pool().release_unused()
 
     return run
 
