@@ -38,7 +38,7 @@ END_OF_DOCUMENT = 0
 ENCODED_BYTES = 24_000_000
 WORDS_AT_ONCE = 5000
 # Texts whose ids are put together at a time.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 # Control character that keeps words apart while they are encoded together.
 BETWEEN = "\x01"
 
@@ -67,29 +67,31 @@ def text_encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
 
     (between,) = ids_of(BETWEEN)
 
-    def ids_of_words(words: list[str]) -> tuple[np.ndarray, list[int]]:
+    def ids_of_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has."""
         joined = f" {BETWEEN} ".join(words)
         if joined.count(BETWEEN) >= len(words):
             # Some word holds the control character itself.
             found = [ids_of(word) for word in words]
-            return np.concatenate(found), [len(ids) for ids in found]
+            return np.concatenate(found), np.array([len(ids) for ids in found])
         ids = ids_of(joined)
         ends = np.append(np.flatnonzero(ids == between), len(ids))
-        return ids[ids != between], (np.diff(ends, prepend=-1) - 1).tolist()
+        return ids[ids != between], np.diff(ends, prepend=-1) - 1
 
     def encode(texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, PUNCTUATED, r"\1 \2"))
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        different = coded.dictionary
-        table, sizes = [np.empty(0, np.uint32)], []
+        different, word = coded.dictionary, coded.indices.to_numpy()
+        # The words' characters are no longer needed, only which word stands where.
+        del split, coded
+        table, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for start in range(0, len(different), WORDS_AT_ONCE):
             found, counts = ids_of_words(different.slice(start, WORDS_AT_ONCE).to_pylist())
             table.append(found)
-            sizes += counts
-        ids, size = np.concatenate(table), np.array(sizes, np.int64)
-        first, word = np.cumsum(size) - size, coded.indices.to_numpy()
-        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+            sizes.append(counts)
+        ids, size = np.concatenate(table), np.concatenate(sizes)
+        first = np.cumsum(size) - size
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             ends = bounds[start : start + TEXTS_AT_ONCE + 1]
             here = word[ends[0] : ends[-1]]
@@ -114,7 +116,8 @@ def cut(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(path)
         for batch in batches:
-            texts = batch.column(1).fill_null("")
+            texts = batch.column(1)
+            texts = texts.fill_null("") if texts.null_count else texts
             share = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // ENCODED_BYTES
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
                 doc_ids = batch.column(0).slice(part[0], len(part)).to_pylist()
