@@ -5,6 +5,10 @@ characters hardly shrink at all; prose lies between. The usual ratio depends on
 length, since a short text gives the compressor little to refer back to, so each
 length has its own band. The whole text is held against its band, and so is each
 fixed-size chunk, which finds junk that a long text would average away.
+
+Texts of poor quality use few words over and over, and shrink a little more than good
+ones of their length. Where labelled documents show this, the lower limits for whole
+texts are fitted on a bounded sample of them.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.llm.batches import map_rows
 from salescope.sources.tables import read_table
@@ -33,6 +38,12 @@ CHUNK_BYTES = 4096
 # Share of a text's chunks that may lie outside their bands.
 BAD_CHUNKS = 0.2
 
+# Labelled documents that limits are fitted on, and how many good ones a length needs for it.
+LABELLED = 20_000
+FEWEST_GOOD = 30
+# Poor texts that must be rejected to make up for one good text lost.
+GOOD_WEIGHT = 5
+
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -74,14 +85,22 @@ def repeated_word_count(words: list[bytes], size: int = WINDOW_WORDS) -> int:
     return int(inside.sum())
 
 
+def band_of(size: int, bands: tuple = BANDS) -> tuple[int, float, float]:
+    """The band for texts of ``size`` bytes."""
+    return bands[bisect_right(bands, size, key=lambda band: band[0]) - 1]
+
+
 def in_band(size: int, compressed: int, bands: tuple = BANDS) -> bool:
     """Whether a text of ``size`` bytes compresses as texts of its length should."""
-    _, low, high = bands[bisect_right(bands, size, key=lambda band: band[0]) - 1]
+    _, low, high = band_of(size, bands)
     return low * size <= compressed <= high * size
 
 
 def judge(bands: tuple = BANDS, chunk_bytes: int = CHUNK_BYTES, bad_chunks: float = BAD_CHUNKS) -> Callable:
-    """A function of (doc_id, text) that yields the text's row of measures and verdict."""
+    """A function of (doc_id, text) that yields the text's row of measures and verdict.
+
+    ``bands`` are those of whole texts; chunks are held against the wider ``BANDS``.
+    """
     compress = zstandard.ZstdCompressor(level=3).compress
 
     def rows(doc_id: int | None, text: str | None) -> Iterator[tuple]:
@@ -93,7 +112,7 @@ def judge(bands: tuple = BANDS, chunk_bytes: int = CHUNK_BYTES, bad_chunks: floa
         failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words)
         whole = len(compress(data))
         chunks = [data[k : k + chunk_bytes] for k in range(0, len(data), chunk_bytes)]
-        bad = sum(not in_band(len(c), len(compress(c)), bands) for c in chunks) / max(1, len(chunks))
+        bad = sum(not in_band(len(c), len(compress(c))) for c in chunks) / max(1, len(chunks))
         kept = not failed and in_band(len(data), whole, bands) and bad <= bad_chunks
         yield (
             doc_id, len(words), word_chars, sum(map(text.count, SYMBOLS)), repeated_line_count(text),
@@ -112,6 +131,48 @@ def judge_documents(docs: DataFrame, **limits) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), lambda: judge(**limits), SCHEMA)
 
 
+def lowest_ratio(good: np.ndarray, poor: np.ndarray) -> float:
+    """The limit that best parts good from poor texts, counted by thousandths of their ratio.
+
+    Among equally good limits it is the middle one.
+    """
+    lost = GOOD_WEIGHT * np.concatenate([[0], np.cumsum(good)])
+    left = poor.sum() - np.concatenate([[0], np.cumsum(poor)])
+    best = np.flatnonzero(lost + left == (lost + left).min())
+    return float(best[0] + best[-1]) / 2000
+
+
+def fit_bands(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> tuple:
+    """``BANDS`` with lower limits fitted for each doubling of the length.
+
+    ``labels`` (doc_id, quality 0 or 1) tells good from poor documents; ``labelled`` of them
+    are used, chosen by a hash of doc_id. Documents that fail the base rules don't count.
+    A length with too few good documents, or without poor ones, keeps its limit.
+    """
+    known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
+
+    def make() -> Callable:
+        measure = judge()
+
+        def rows(quality: int, text: str | None) -> Iterator[tuple]:
+            (found,) = measure(None, text)
+            if not found[6]:
+                yield quality, len(text.encode()).bit_length() - 1, min(int(1000 * found[8]), 1999)
+
+        return rows
+
+    counted = map_rows(texts, make, "quality int, doubling int, ratio int").groupBy("quality", "doubling", "ratio").count()
+    counts: dict[int, np.ndarray] = {}
+    for quality, doubling, ratio, count in counted.collect():
+        counts.setdefault(doubling, np.zeros((2, 2000), np.int64))[int(quality > 0), ratio] += count
+    low = {k: lowest_ratio(good, poor) for k, (poor, good) in counts.items() if good.sum() >= FEWEST_GOOD and poor.any()}
+    starts = {band[0] for band in BANDS} | {2**k for doubling in low for k in (doubling, doubling + 1)}
+    return tuple((s, low.get(s.bit_length() - 1, band_of(s)[1]), band_of(s)[2]) for s in sorted(starts))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Measures and verdict of every document."""
-    return judge_documents(read_table(spark, tables, "documents"))
+    """Measures and verdict of every document, by bands fitted on the labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    return judge_documents(docs, bands=fit_bands(docs, read_table(spark, tables, "labels")))

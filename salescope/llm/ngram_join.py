@@ -230,8 +230,9 @@ def one_of_each_component(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     chosen = classes.groupBy("component").agg(first.alias("row_key")).select("row_key")
     has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    keyed = docs.filter(has_word).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    kept = keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    # The rows' own columns travel in one struct, so none can clash with the key.
+    keyed = docs.filter(has_word).select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    kept = keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
     return kept.unionByName(docs.filter(~has_word))
 
 

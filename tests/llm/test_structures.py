@@ -59,7 +59,9 @@ def test_groups_cut_into_parts_link_the_same(spark, monkeypatch):
 def test_one_of_each_component_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(5, text), (2, text), (2, text), (None, text), (7, None), (7, None), (8, "other words")]
-    left = ngram_join.one_of_each_component(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'clash' as row_key", "'clash' as row")
+    left = ngram_join.one_of_each_component(docs).collect()
+    assert {(r.row_key, r.row) for r in left} == {("clash", "clash")}
     assert sorted((r.doc_id, r.text) for r in left if r.text) == [(2, text), (8, "other words")] and len(left) == 4
     assert ngram_join.join_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
