@@ -9,9 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_rows
 from salescope.operators import cleaning, reports
-from salescope.plans import exports, jobs
+from salescope.plans import exports, jobs, segmentation
 from salescope.sources.sinks import parquet_to_csv, read_csv_text, write_csv, write_parquet
 from salescope.sources.tables import (
     PUBLIC_HEADERS,
@@ -118,6 +118,21 @@ def test_dashboard_tables(spark, sf001, scratch_dir):
     for name, n in counts.items():
         assert spark.read.parquet(os.path.join(base, name)).count() == n
     assert counts["geo_counties"] == jobs.county_revenue_all(spark, sf001).count()
+    defined = {
+        "overview_quarterly": reports.QUARTERLY_TREND_SQL,
+        "overview_summary": reports.MARKET_SUMMARY_SQL,
+        "geo_counties": reports.TOP_COUNTIES_SQL,
+        "geo_cities": reports.TOP_CITIES_SQL,
+        "product_categories": reports.TOP_CATEGORIES_SQL,
+        "product_skus": reports.TOP_SKUS_SQL,
+        "vendor_performance": reports.TOP_VENDORS_SQL,
+        "store_performance": reports.TOP_STORES_SQL,
+        "segment_profiles": segmentation.SEGMENT_PROFILES_SQL,
+    }
+    assert set(defined) == set(counts)
+    for name, sql in defined.items():
+        columns, rows = duck_rows(sf001, sql.strip().removesuffix("LIMIT 10"))
+        assert_same_rows(spark.read.parquet(os.path.join(base, name)).select(*columns).collect(), rows)
 
 
 def test_quarantine_partitions_the_input(spark, odd, scratch_dir):
