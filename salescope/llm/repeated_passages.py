@@ -48,15 +48,16 @@ def units(text: str | None) -> Iterator[tuple[bytes, int, int, int]]:
         start = following
 
 
-def short_digest(unit: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(unit) >> 1
+def short_digest(digest: bytes) -> int:
+    return int.from_bytes(digest[:8]) >> 1
 
 
 def marked_digests(texts: DataFrame) -> np.ndarray:
     """Bits of the short digests that more than one ``doc`` of ``texts`` (doc, text) holds."""
 
     def rows(doc: int, text: str | None) -> Iterator[tuple]:
-        yield from ((digest, doc) for digest in {short_digest(unit) for unit, *_ in units(text)})
+        digests = {short_digest(xxhash.xxh3_128_digest(unit)) for unit, *_ in units(text)}
+        yield from ((digest, doc) for digest in digests)
 
     held = map_rows(texts, lambda: rows, "digest bigint, doc bigint").groupBy("digest")
     several = held.agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first <> last")
@@ -74,13 +75,11 @@ def marked_units(marks: np.ndarray) -> Callable[[int, str | None], Iterator[tupl
     def rows(doc: int, text: str | None) -> Iterator[tuple]:
         seen = set()
         for number, (unit, start, end, n_words) in enumerate(units(text)):
-            short = short_digest(unit)
-            word, bit = divmod(short % MARKS, 64)
-            if short in seen or int(marks[word]) >> bit & 1:
-                digest = xxhash.xxh3_128_digest(unit)
+            digest = xxhash.xxh3_128_digest(unit)
+            word, bit = divmod(short_digest(digest) % MARKS, 64)
+            if digest in seen or int(marks[word]) >> bit & 1:
                 yield doc, number, digest, start, end, n_words, digest in seen
-                seen.add(digest)
-            seen.add(short)
+            seen.add(digest)
 
     return rows
 
