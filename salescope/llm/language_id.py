@@ -33,6 +33,7 @@ UNKNOWN = "und"
 # Labelled documents of each language that the machines are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
 FEATURES = 2048
+SCORE_STEPS = 10_000
 FOLDS = 5
 
 # For each two classes (a, b): weights and intercept, positive for b.
@@ -161,24 +162,33 @@ def least_score(judged: list[tuple[float, bool]]) -> float:
     Below it, wrong predictions outnumber right ones by as many as possible; of equally
     good scores it is the highest, so a text less sure than all right ones is not trusted.
     """
+    scores = groupby(sorted(judged), key=itemgetter(0))
+    return least_trusted([(score, sum(-1 if right else 1 for _, right in same)) for score, same in scores])
+
+
+def least_trusted(surplus: list[tuple[float, int]]) -> float:
+    """As :func:`least_score`, given each score in order and how many more were wrong than right there."""
     gain, best, least = 0, 0, 0.0
-    for score, same in groupby(sorted(judged), key=itemgetter(0)):
+    for score, wrong in surplus:
         if gain >= best:
             best, least = gain, score
-        gain += sum(-1 if right else 1 for _, right in same)
+        gain += wrong
     return least
 
 
 def in_known_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """``docs`` without the rows whose language can't be told; all columns are kept.
 
-    These are texts without a letter, and texts that score less than held-out documents
-    show to be trustworthy. Without labels to learn from, every text with a letter stays.
+    These are texts without a letter, and texts that score less than the held-out documents,
+    all of them, show to be trustworthy. Their scores are counted in steps of 1 / SCORE_STEPS.
+    Without labels to learn from, every text with a letter stays.
     """
     language = learn_languages(docs, per_language)
-    judged = labelled_sample(docs, held_out(), per_language).select("lang", language("text").alias("found"))
-    judged = judged.filter(F.col("found.lang_pred") != UNKNOWN).select("found.score", F.col("lang") == F.col("found.lang_pred"))
-    least = least_score([tuple(row) for row in judged.collect()])
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & held_out())
+    judged = labelled.select("lang", language("text").alias("found")).filter(F.col("found.lang_pred") != UNKNOWN)
+    step = (F.floor(F.col("found.score") * SCORE_STEPS) / SCORE_STEPS).alias("score")
+    surplus = F.sum(F.when(F.col("lang") == F.col("found.lang_pred"), -1).otherwise(1))
+    least = least_trusted([tuple(row) for row in judged.groupBy(step).agg(surplus).orderBy("score").collect()])
     return docs.filter(F.col("text").rlike(r"\p{L}") & (language("text")["score"] >= least))
 
 
