@@ -42,6 +42,10 @@ QUARANTINE_CHECKS = (
 )
 
 
+# Bits of the map that marks repeated keys.
+REPEAT_BITS = 1 << 26
+
+
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
@@ -94,12 +98,39 @@ def split_bad_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def split_repeated(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``keys`` occur once, the others) of a table that reads the same each time.
+
+    Only hashes of the keys are shuffled. Those that repeat set bits of a map of fixed size;
+    with very many of them, some rows that occur once are among the others too.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(REPEAT_BITS))
+    repeated = df.groupBy(F.xxhash64(*keys).alias("_key")).count().where("count > 1")
+    bits = repeated.select(F.pmod("_key", F.lit(REPEAT_BITS)).alias("_bit"))
+    marks = bits.groupBy(F.expr("_bit div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 AS int))")).alias("_marks")
+    )
+    tagged = df.withColumn("_bit", bit).join(F.broadcast(marks), F.expr("_bit div 64 = _word"), "left")
+    again = F.expr("coalesce(shiftright(_marks, cast(_bit % 64 AS int)) & 1, 0) = 1")
+    return tagged.where(~again).select(*df.columns), tagged.where(again).select(*df.columns)
+
+
 def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row; corrected re-deliveries differ and all stay."""
-    return raw.distinct()
+    """One row per distinct raw row; corrected re-deliveries differ and all stay.
+
+    Only rows that may have copies are shuffled.
+    """
+    single, repeated = split_repeated(raw, raw.columns)
+    return single.unionByName(repeated.distinct())
+
+
+def latest_deliveries(raw: DataFrame, key: str = "invoice_line", order: str = "ingested_at") -> DataFrame:
+    """:func:`latest_versions` of a stored table, where only keys with several rows are shuffled."""
+    single, repeated = split_repeated(raw, [key])
+    return single.unionByName(latest_versions(repeated, key, order))
 
 
-def latest_versions(df: DataFrame, key: str = "invoice_line", order: str = "ingested_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str] = "invoice_line", order: str = "ingested_at") -> DataFrame:
     """The delivery with the greatest ``order`` per ``key`` (any one of identical copies).
 
     Planned as a window with ``row_number() = 1``: Spark keeps a per-task top-1 per

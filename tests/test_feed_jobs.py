@@ -280,3 +280,15 @@ def test_copies_and_days_split_over_batches_alert_once(spark, scratch_dir):
     flag(2, ("g", 91, "203"), ("h", 91, "202"))
     found = {(r.invoice_line, int(r.earlier_max)) for r in order_alerts.order_alerts(spark, scratch_dir).collect()}
     assert found == {("e", 50), ("g", 101)} and order_alerts.order_alerts(spark, scratch_dir).count() == 2
+
+
+def test_only_rows_with_copies_are_shuffled(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"line {k}", day, k) for k in range(50)] + [(None, day, None)] * 2
+    rows += [("line 1", day, 1), ("line 2", day + dt.timedelta(3), 20), (None, day, 3)]
+    raw = spark.createDataFrame(rows, "invoice_line string, ingested_at timestamp, pack int")
+    once, again = quality.split_repeated(raw, raw.columns)
+    assert (once.count(), again.count()) == (51, 4)
+    assert_same_rows(quality.dedupe_lines(raw).collect(), list(set(rows)))
+    latest = quality.latest_deliveries(raw)
+    assert latest.count() == 51 and latest.where("invoice_line = 'line 2'").first().pack == 20
