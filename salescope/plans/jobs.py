@@ -181,7 +181,7 @@ def dedupe_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_line_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.latest_versions(read_invoices(spark, tables_dir))
+    return quality.latest_deliveries(read_invoices(spark, tables_dir))
 
 
 def late_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
