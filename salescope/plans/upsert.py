@@ -35,6 +35,8 @@ DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 # gigabyte of cleaned lines (about 3 lines per invoice).
 INVOICES_PER_BLOCK = 100_000
 BLOCK = "line_block"
+# Tasks that share the work on one block.
+SLICES = 8
 
 
 class MergeableTable:
@@ -63,14 +65,16 @@ class MergeableTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
-    def _latest_by_range(self, rows: DataFrame) -> DataFrame:
-        """Latest delivery per key, with rows range-partitioned by key.
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Latest delivery per key, with its block.
 
-        The range exchange also satisfies the per-key window, so one shuffle serves
-        both; each task then holds a contiguous run of lines and writes into one or
-        two blocks, with balanced task sizes however large a block is.
+        Rows are dealt out by block and by slice of a block. Both follow from the key, so
+        one shuffle serves the window per key and the files of each block, and ``rows`` are
+        computed once.
         """
-        return latest_versions(rows.repartitionByRange(self.key), self.key, self.order)
+        block, part = line_block(self.key, self.per_block), F.pmod(F.xxhash64(self.key), F.lit(SLICES))
+        dealt = rows.withColumns({BLOCK: block, "_slice": part}).repartition(BLOCK, "_slice")
+        return latest_versions(dealt, [BLOCK, "_slice", self.key], self.order).drop("_slice")
 
     def create(self, rows: DataFrame) -> None:
         """Write the base table: the latest delivery per key of ``rows``.
@@ -81,8 +85,7 @@ class MergeableTable:
             self._write(rows.limit(0).withColumn(BLOCK, F.lit(0)), self.root, dynamic=False)
             rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/{BLOCK}=0")
             return
-        base = self._latest_by_range(rows).withColumn(BLOCK, line_block(self.key, self.per_block))
-        self._write(base, self.root, dynamic=False)
+        self._write(self._latest(rows), self.root, dynamic=False)
 
     def merge(self, updates: DataFrame, batch: str | None = None) -> None:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins.
@@ -92,27 +95,29 @@ class MergeableTable:
         place as it is, since the table may lack the partitions that were being replaced. A
         missing table is created. Without updates, nothing changes.
         """
-        if updates.isEmpty():
-            return
         staging = f"{self.root}.staging-{batch or uuid.uuid4().hex}"
         resumed = batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS")
-        if not resumed:
-            self._stage(updates, staging)
+        if not resumed and not self._stage(updates, staging):
+            return
         self._write(self.spark.read.parquet(staging), self.root, dynamic=True)
         if not resumed:
             remove_made(self.spark, staging)
 
-    def _stage(self, updates: DataFrame, staging: str) -> None:
-        """Write the merged rows of all blocks that ``updates`` fall in."""
+    def _stage(self, updates: DataFrame, staging: str) -> bool:
+        """Write the merged rows of all blocks that ``updates`` fall in; False without updates."""
         arrived = f"{self.root}.arrived-{uuid.uuid4().hex}"
         updates.withColumn(BLOCK, line_block(self.key, self.per_block)).write.parquet(arrived)
         incoming = self.spark.read.parquet(arrived)
+        if incoming.isEmpty():
+            remove_made(self.spark, arrived)
+            return False
         merged = incoming
         if path_exists(self.spark, self.root):
             current = self.touched(incoming)
             merged = current.unionByName(incoming.select(*current.columns))
-        self._write(self._latest_by_range(merged), staging, dynamic=False)
+        self._write(self._latest(merged), staging, dynamic=False)
         remove_made(self.spark, arrived)
+        return True
 
     def touched(self, incoming: DataFrame) -> DataFrame:
         """Rows of the table's blocks that ``incoming`` falls in; no other block is read."""

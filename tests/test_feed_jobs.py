@@ -292,3 +292,19 @@ def test_only_rows_with_copies_are_shuffled(spark):
     assert_same_rows(quality.dedupe_lines(raw).collect(), list(set(rows)))
     latest = quality.latest_deliveries(raw)
     assert latest.count() == 51 and latest.where("invoice_line = 'line 2'").first().pack == 20
+
+
+def test_updates_are_computed_once_for_a_table(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr(
+        "concat('INV-', lpad(id * 500, 10, '0'), '001') AS invoice_line", "timestamp_seconds(id) AS ingested_at"
+    )
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+    table.merge(rows.mapInArrow(count, rows.schema))
+    assert computed.value == 1000 and table.read().count() == 1000
