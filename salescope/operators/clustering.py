@@ -1,8 +1,9 @@
 """Segmentation of sales and stores with k-means, and scoring of clusterings.
 
 Features are standardised with the mean and sample standard deviation of the
-rows being clustered (a constant feature becomes 0). Fitting uses MLlib's
-distributed k-means (k-means|| start, Lloyd iterations over cached vectors).
+rows being clustered (a constant feature becomes 0). Stores are fitted with MLlib's
+distributed k-means (k-means|| start, Lloyd iterations over cached vectors). Sale lines
+are first fitted on small cells that sum them up, and then on the lines themselves.
 Assignment to given centres and the within-cluster sum of squares are plain column
 expressions; the squared-Euclidean silhouette comes from MLlib, which sums up each
 cluster instead of pairing points.
@@ -10,8 +11,10 @@ cluster instead of pairing points.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -31,6 +34,12 @@ TOLERANCE = 1e-6
 # Starts per fit for sale lines (large) and for stores (one row each, cheap).
 LINE_RESTARTS = 3
 STORE_RESTARTS = 10
+# Width of the cells that sum up sale lines for a start, in standard deviations.
+CELL = 1 / 32
+# Tasks that work on the cells: each of many short iterations waits for all of them.
+CELL_TASKS = 4
+# Starts per fit on the cells.
+CELL_RESTARTS = 10
 
 
 def complete_lines(sales: DataFrame, cols: Sequence[str] = SALE_FEATURES) -> DataFrame:
@@ -144,6 +153,103 @@ def fit_segments(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int =
     return PipelineModel([*scaling.stages, clusters])
 
 
+def cells(df: DataFrame, cols: Sequence[str], width: float = CELL) -> DataFrame:
+    """All rows of ``df`` summed up in small cells: the mean of ``cols`` and the number of rows.
+
+    How many cells there are depends on the spread of the features, hardly on the rows.
+    """
+    cell = [F.floor(F.col(c) / width).alias(f"_{i}") for i, c in enumerate(cols)]
+    return df.groupBy(*cell).agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).select(*cols, "n")
+
+
+def nearest_sums(batches: Iterator[pa.RecordBatch], centres: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For each set of ``centres`` and each of its centres: rows nearest to it, their squared distance and sums."""
+    totals = {number: np.zeros((len(c), 2 + c.shape[1])) for number, c in centres.items()}
+    for batch in batches:
+        *columns, weight = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        rows = np.column_stack(columns)
+        for number, c in centres.items():
+            nearest = ((c * c).sum(axis=1) - 2 * rows @ c.T).argmin(axis=1)
+            costs = ((rows - c[nearest]) ** 2).sum(axis=1)
+            for place, weights in enumerate([1.0, costs, *rows.T]):
+                totals[number][:, place] += np.bincount(nearest, weights * weight, len(c))
+    for number, total in totals.items():
+        columns = [pa.array(np.full(len(total), number)), pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())]
+        yield pa.RecordBatch.from_arrays(columns, ["fit", "centre", "n", "cost", *(f"s{i}" for i in range(total.shape[1] - 2))])
+
+
+def settle(
+    df: DataFrame,
+    cols: Sequence[str],
+    starts: Sequence[np.ndarray],
+    weight: Column | None = None,
+    max_iter: int = MAX_ITER,
+    tol: float = TOLERANCE,
+) -> list[tuple[np.ndarray, float]]:
+    """Lloyd iterations over every row of ``df``, from several sets of centres at once.
+
+    Gives each set's centres and their within-cluster sum of squares. One pass serves all sets
+    that still move, and only sums for each centre leave a task. A row counts ``weight`` times.
+    """
+    sums = ["n", "cost", *(f"s{i}" for i in range(len(cols)))]
+    schema = "fit bigint, centre bigint, " + ", ".join(f"{name} double" for name in sums)
+    moving, found = dict(enumerate(starts)), {}
+    for _ in range(max_iter):
+        centres = moving
+        rows = df.select(*cols, (F.lit(1) if weight is None else weight).cast("double").alias("_weight"))
+        parts = rows.mapInArrow(lambda batches, c=centres: nearest_sums(batches, c), schema)
+        moving = {number: c.copy() for number, c in centres.items()}
+        costs = dict.fromkeys(centres, 0.0)
+        for number, centre, n, cost, *total in parts.groupBy("fit", "centre").agg(*map(F.sum, sums)).collect():
+            costs[number] += cost
+            if n:
+                moving[number][centre] = np.array(total) / n
+        found |= {number: (c, costs[number]) for number, c in centres.items()}
+        moving = {i: c for i, c in moving.items() if ((c - centres[i]) ** 2).sum(axis=1).max() > tol**2}
+        if not moving:
+            break
+    return [found[number] for number in range(len(starts))]
+
+
+def spread_starts(summed: DataFrame, cols: Sequence[str], k: int, seed: int, restarts: int) -> list[np.ndarray]:
+    """Up to ``k`` centres for each of ``restarts`` starts, drawn from ``cells`` as k-means++ does.
+
+    A cell's chance is its number of rows times the squared distance to the centres drawn
+    before, so the first of these centres are a start for a smaller k. All starts draw at once.
+    """
+    starts: list[list[list[float]]] = [[] for _ in range(restarts)]
+    for drawn in range(k):
+        draws = []
+        for number, centres in enumerate(starts):
+            key = F.xxhash64(*[F.floor(F.col(c) / CELL) for c in cols], F.lit(seed + number), F.lit(drawn))
+            chance = (F.pmod(key, F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
+            cost = nearest_centre(cols, centres)["distance"] if centres else F.lit(1.0)
+            race = F.when(cost > 0, -F.ln(chance) / (cost * F.col("n")))
+            draws.append(F.min_by(F.array(*cols), race).alias(f"_{number}"))
+        for centres, centre in zip(starts, summed.agg(*draws).first(), strict=True):
+            if centre is not None:
+                centres.append(centre)
+    return [np.array(centres) for centres in starts]
+
+
+def fit_lines(
+    df: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 42, restarts: int = CELL_RESTARTS
+) -> list[tuple[np.ndarray, float]]:
+    """k-means on all rows of ``df`` for each of ``ks``: the centres and their within-cluster sum of squares.
+
+    Several starts for each k settle on cells that sum up the rows, which takes about as long
+    for many rows as for few. The best of each k then settles on the rows themselves.
+    """
+    summed = cells(df, cols).coalesce(CELL_TASKS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        starts = spread_starts(summed, cols, max(ks), seed, restarts)
+        tried = settle(summed, cols, [start[:k] for k in ks for start in starts], F.col("n"))
+    finally:
+        summed.unpersist()
+    best = [min(tried[i : i + restarts], key=lambda fit: fit[1])[0] for i in range(0, len(tried), restarts)]
+    return settle(df, cols, best)
+
+
 def model_centres(model: KMeansModel) -> list[list[float]]:
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
@@ -237,23 +343,11 @@ def elbow(
     cols: Sequence[str],
     ks: Sequence[int] = range(2, 11),
     seed: int = 42,
-    restarts: int = 3,
+    restarts: int = CELL_RESTARTS,
 ) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` k-means fits per k."""
-    vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features")
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        for k in ks:
-            costs = [
-                KMeans(featuresCol="_features", k=k, seed=seed + attempt, maxIter=MAX_ITER, tol=TOLERANCE)
-                .fit(vectors)
-                .summary.trainingCost
-                for attempt in range(max(1, restarts))
-            ]
-            rows.append((int(k), float(min(costs))))
-    finally:
-        vectors.unpersist()
+    fits = fit_lines(df, cols, ks, seed, restarts)
+    rows = [(int(k), float(cost)) for k, (_, cost) in zip(ks, fits, strict=True)]
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wcss", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 

@@ -169,3 +169,15 @@ def test_stored_model_labels_all_lines(spark, sf001, tmp_path):
     ids = np.unique(labels[sampled])
     means = np.array([z[sampled & (labels == i)].mean(0) for i in ids])
     assert np.mean(ids[((z[:, None] - means) ** 2).sum(-1).argmin(1)] == labels) >= 0.99
+
+
+def test_fits_run_on_cells_and_settle_on_all_rows(spark):
+    rng = np.random.default_rng(3)
+    rows = np.concatenate([rng.normal(centre, 0.1, (4000, 2)) for centre in ((0, 0), (2, 0), (0, 2))])
+    few, many = (spark.createDataFrame(part.tolist(), "x double, y double") for part in (rows[::4], rows))
+    summed = cl.cells(many, ["x", "y"])
+    assert summed.agg({"n": "sum"}).first()[0] == len(rows) and summed.count() < 2 * cl.cells(few, ["x", "y"]).count()
+    ((centres, wcss),) = cl.fit_lines(many, ["x", "y"], [3])
+    nearest = ((rows[:, None] - centres[None]) ** 2).sum(-1)
+    means = np.array([rows[nearest.argmin(1) == i].mean(0) for i in range(3)])
+    assert np.allclose(centres, means, atol=1e-6) and np.isclose(wcss, nearest.min(1).sum())
