@@ -163,8 +163,7 @@ def staged_scaled_points(spark: SparkSession, tables_dir: str, job: str) -> Data
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means centres in the scaled space with the number of points nearest each."""
     points = staged_scaled_points(spark, tables_dir, "kmeans_centres")
-    model = cl.fit_kmeans(points, SCALED_SALE_FEATURES, k=5, seed=42, restarts=cl.LINE_RESTARTS)
-    centres = cl.model_centres(model)
+    centres = cl.fit_lines(points, SCALED_SALE_FEATURES, [5], seed=42)[0][0].tolist()
     sizes = (
         cl.assign_to_centres(points, SCALED_SALE_FEATURES, centres, label="cluster", distance=None)
         .groupBy("cluster")
