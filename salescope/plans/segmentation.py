@@ -92,8 +92,7 @@ def cluster_and_store(
     passes all read a few columns from a short lineage.
     """
     staged = scaled_sale_features(stage(spark, points, f"{out_dir}/_points"))
-    model = cl.fit_kmeans(staged, SCALED_SALE_FEATURES, k=k, seed=seed, restarts=cl.LINE_RESTARTS)
-    centres = cl.model_centres(model)
+    centres = cl.fit_lines(staged, SCALED_SALE_FEATURES, [k], seed)[0][0].tolist()
     assigned = cl.assign_to_centres(staged, SCALED_SALE_FEATURES, centres, distance=None)
     assignments_path = f"{out_dir}/assignments"
     write_parquet(assigned.select(*keep, "prediction"), assignments_path)
