@@ -20,6 +20,7 @@ ALERT_SCHEMA = (
     "invoice_line string, ingested_at timestamp, store_number bigint, "
     "volume_sold_liters decimal(18,3), earlier_max decimal(18,3)"
 )
+JUDGED = ["invoice_line", "ingested_at", "store_number", "volume_sold_liters"]
 RECORD_SCHEMA = "store_number bigint, day date, litres decimal(18,3), batch bigint"
 
 
@@ -69,7 +70,7 @@ def start_alert_stream(
 
     The checkpoint lies in ``out_dir`` too, since batches are numbered by it.
     """
-    deliveries = clean_sales(read_feed(spark, feed_dir, files_per_batch=files_per_batch))
+    deliveries = clean_sales(read_feed(spark, feed_dir, files_per_batch=files_per_batch)).select(*JUDGED)
     writer = deliveries.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(
         lambda batch, number: flag_batch(batch, out_dir, number)
     )
