@@ -24,6 +24,10 @@ CSV_OPTIONS = {
 }
 
 
+# Rows of a CSV file at most: some 150 MB of sale lines.
+CSV_FILE_ROWS = 500_000
+
+
 def write_parquet(
     df: DataFrame, path: str, files: int | None = None, partition_by: list[str] | None = None
 ) -> None:
@@ -43,12 +47,16 @@ def write_parquet(
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write ``df`` as a CSV folder with one header line per file, replacing earlier output.
 
-    ``files=None`` writes one file per partition, so a large table is exported by
-    many tasks in parallel.
+    ``files=None`` writes at least one file per partition, so a large table is exported by
+    many tasks in parallel. No file then has more than ``CSV_FILE_ROWS`` rows: fields may
+    hold line breaks, so whoever reads a file has to read it in one piece.
     """
-    if files is not None:
-        df = df.coalesce(files) if files == 1 else df.repartition(files)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = df.write
+    if files is None:
+        writer = writer.option("maxRecordsPerFile", CSV_FILE_ROWS)
+    else:
+        writer = (df.coalesce(1) if files == 1 else df.repartition(files)).write
+    writer.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:

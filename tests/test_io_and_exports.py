@@ -185,3 +185,13 @@ def test_public_export_loads_whatever_its_column_order(spark, odd, scratch_dir):
     with pytest.raises(ValueError, match=r"Sale \(Dollars\)"):
         exports.load_public_export(spark, os.path.join(scratch_dir, "export", "*"), out)
     assert spark.read.parquet(out).count() == raw.count()
+
+
+def test_large_csv_exports_come_in_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    from salescope.sources import sinks
+
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 100)
+    path = os.path.join(scratch_dir, "csv")
+    write_csv(spark.range(0, 1000, 1, 2), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 10
+    assert read_csv_text(spark, path).distinct().count() == 1000
