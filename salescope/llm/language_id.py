@@ -185,9 +185,11 @@ def in_known_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """
     language = learn_languages(docs, per_language)
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & held_out())
-    judged = labelled.select("lang", language("text").alias("found")).filter(F.col("found.lang_pred") != UNKNOWN)
+    judged = labelled.select("lang", language("text").alias("found"))
     step = (F.floor(F.col("found.score") * SCORE_STEPS) / SCORE_STEPS).alias("score")
-    surplus = F.sum(F.when(F.col("lang") == F.col("found.lang_pred"), -1).otherwise(1))
+    # Texts without a prediction count as nothing. A filter on them would predict every text twice.
+    wrong = F.when(F.col("found.lang_pred") == UNKNOWN, 0).when(F.col("found.lang_pred") == F.col("lang"), -1).otherwise(1)
+    surplus = F.sum(wrong)
     least = least_trusted([tuple(row) for row in judged.groupBy(step).agg(surplus).orderBy("score").collect()])
     return docs.filter(F.col("text").rlike(r"\p{L}") & (language("text")["score"] >= least))
 
