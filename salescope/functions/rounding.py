@@ -23,8 +23,7 @@ def _half_away_quotient(num: Column, den: Column) -> Column:
     a = F.abs(num)
     b = F.abs(den)
     q = _div(a * 2 + b, b * 2)
-    negative = (num < 0) != (den < 0)
-    return F.when(negative, -q).otherwise(q)
+    return q * F.when((num < 0) != (den < 0), -1).otherwise(1)
 
 
 def money(total: Column) -> Column:
@@ -61,6 +60,11 @@ def exact_mean(c: str | Column) -> Column:
     return F.when(n > 0, F.sum(col).cast("double") / n)
 
 
+def _wide_quotient(num: Column, den: Column, factor: int) -> Column:
+    """round(factor * num / den) half away from zero, for money of any size, den != 0."""
+    return _half_away_quotient((num * 100).cast(_WIDE) * factor, (den * 100).cast(_WIDE))
+
+
 # Below this many cents, per-row ratios are computed in 64-bit integers without overflow.
 _LONG_SAFE_CENTS = 10**12
 
@@ -79,8 +83,7 @@ def half_away_ratio(num: Column, den: Column, factor: int = 100, scale: int = 2)
     den_l = (den * 100).try_cast("bigint")
     small = (F.abs(num_l) < _LONG_SAFE_CENTS) & (F.abs(den_l) < _LONG_SAFE_CENTS)
     fast = _half_away_quotient(num_l * (factor * units), den_l)
-    wide = _half_away_quotient((num * 100).cast(_WIDE) * (factor * units), (den * 100).cast(_WIDE))
-    q = F.when(small, fast).otherwise(wide).cast(_WIDE)
+    q = F.when(small, fast).otherwise(_wide_quotient(num, den, factor * units)).cast(_WIDE)
     return F.when(den != 0, (q / F.lit(units)).cast(f"decimal(18,{scale})"))
 
 
@@ -104,6 +107,6 @@ def percent_change(new: Column, base: Column, scale: int = 2) -> Column:
     new_c = money_cents(new)
     base_c = money_cents(base)
     small = (F.abs(new_c) < _LONG_SAFE_CENTS) & (F.abs(base_c) < _LONG_SAFE_CENTS)
-    fast = _half_away_quotient((new_c - base_c) * (100 * units), base_c).cast(_WIDE)
-    exact = (fast / F.lit(units)).cast(f"decimal(18,{scale})")
-    return F.when(base != 0, F.when(small, exact).otherwise(half_away_ratio(new - base, base, 100, scale)))
+    fast = _half_away_quotient((new_c - base_c) * (100 * units), base_c)
+    q = F.when(small, fast).otherwise(_wide_quotient(new - base, base, 100 * units)).cast(_WIDE)
+    return F.when(base != 0, (q / F.lit(units)).cast(f"decimal(18,{scale})"))

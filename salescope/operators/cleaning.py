@@ -3,7 +3,7 @@
 One projection turns the feed's text into typed columns: sale day, store
 coordinates from the WKT point, money and counts, then adds unit profit and the
 state markup. Nothing is filtered or deduplicated: the cleaned table has exactly
-the raw table's rows. Because the whole cleaning is one ``select`` of built-in
+the raw table's rows. Because the whole cleaning is made of built-in
 expressions, Catalyst prunes every derived column a downstream query does not
 use and pushes filters on untouched columns into the Parquet scan.
 """
@@ -84,15 +84,14 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     that cannot be read (``n/a``, ``$1,234.50``) stays NULL.
     """
     filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in {**TEXT_DEFAULTS, **MEASURE_DEFAULTS}.items()}
-    cost = parse_money("state_bottle_cost")
-    retail = parse_money("state_bottle_retail")
+    # Read in a step before, so that profit and markup don't parse the same text many times.
+    priced = raw.withColumns({c: parse_money(c) for c in ("state_bottle_cost", "state_bottle_retail")})
+    cost, retail = F.col("state_bottle_cost"), F.col("state_bottle_retail")
     typed = {
         "sale_date": parse_sale_date("sale_date"),
         "county": filled["county"],
         "category_name": filled["category_name"],
         "vendor_name": filled["vendor_name"],
-        "state_bottle_cost": cost,
-        "state_bottle_retail": retail,
         "bottles_sold": parse_count(filled["bottles_sold"]),
         "sale_dollars": parse_money(filled["sale_dollars"]),
         "volume_sold_liters": parse_litres(filled["volume_sold_liters"]),
@@ -101,7 +100,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         "unit_profit": unit_profit(retail, cost),
         "markup_pct": markup_pct(retail, cost),
     }
-    return raw.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in CLEANED_COLUMNS])
+    return priced.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in CLEANED_COLUMNS])
 
 
 def store_points(raw: DataFrame) -> DataFrame:

@@ -136,3 +136,10 @@ def test_counts_are_cut_not_rounded(session):
     texts = ["12.9999999", "-0.9999999", "12.0", "n/a", None]
     rows = session.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r.n for r in rows.select("i", parsing.parse_count("t").alias("n")).orderBy("i").collect()] == [12, 0, 12, None, None]
+
+
+def test_prices_are_parsed_once(spark):
+    """Profit and markup use the parsed prices; the text of each is read in one place of the plan."""
+    cleaned = clean_sales(spark.createDataFrame([], RAW_INVOICE_SCHEMA).repartition(2))
+    plan = cleaned._jdf.queryExecution().analyzed().toString()
+    assert plan.count("replace(state_bottle_cost") == plan.count("replace(state_bottle_retail") == 1
