@@ -18,6 +18,9 @@ from salescope.llm.surrogates import replace_personal_data, surrogate_key
 from salescope.session import run_dir
 from salescope.sources.tables import read_table
 
+# Text that a packing task encodes at a time. Executors still hold memory of the stages before.
+PACKED_BYTES = 6_000_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a letter, or in no language that the labels show."""
@@ -42,7 +45,7 @@ def replace_personal(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Place every document's tokens in sequences of 2048."""
-    return pack_documents(docs)
+    return pack_documents(docs, encoded_bytes=PACKED_BYTES)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,17 @@ ROWS_OF = Callable[..., Iterable[tuple]]
 OUTPUT_ROWS = 2000
 
 
+def return_memory() -> None:
+    """Give memory that is free back to the system.
+
+    Python processes go on to other jobs' tasks. Arrow and the C library both keep what was
+    freed, such as a tokenizer's, and each process of an executor would hold its own share.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str, last: tuple | None = None) -> DataFrame:
     """Replace each row of ``df`` by the rows that a function yields for it.
 
@@ -45,8 +57,8 @@ def map_rows(df: DataFrame, make: Callable[[], ROWS_OF], schema: str, last: tupl
             rows.extend(rows_of(*last))
         if rows:
             yield to_batch(rows)
-        # The process goes on to other jobs' tasks, which need the memory too.
-        pa.default_memory_pool().release_unused()
+        del rows_of, rows
+        return_memory()
 
     return df.mapInArrow(run, schema)
 

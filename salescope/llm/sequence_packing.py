@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from salescope.llm.batches import return_memory
 from salescope.llm.numbering import sorted_rows
 from salescope.sources.tables import read_table
 
@@ -102,7 +103,9 @@ def text_encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     return encode
 
 
-def cut(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def cut(
+    path: str, size: int, encoded_bytes: int = ENCODED_BYTES
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function that replaces batches of (doc_id, text) by the pieces of their documents."""
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
@@ -118,13 +121,15 @@ def cut(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in batches:
             texts = batch.column(1)
             texts = texts.fill_null("") if texts.null_count else texts
-            share = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // ENCODED_BYTES
+            share = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // encoded_bytes
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(share)) + 1):
                 doc_ids = batch.column(0).slice(part[0], len(part)).to_pylist()
                 found = encode(texts.slice(part[0], len(part)))
                 columns = zip(*(row for doc_id, ids in zip(doc_ids, found) for row in pieces(doc_id, ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
                 pa.default_memory_pool().release_unused()
+        del encode
+        return_memory()
 
     return run
 
@@ -205,15 +210,18 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[
     return fix_dominant(rest, size) + best_fit(rest, size)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS, encoded_bytes: int = ENCODED_BYTES
+) -> DataFrame:
     """One row for each piece of each row of ``docs`` (doc_id, text), with its place.
 
     ``tokenizer`` is the tokenizer's file, by default the one in the environment's
     TOKENIZER_DIR. A NULL or empty text is a document of the end token alone. Repeated
-    rows are packed one by one; an empty table gives no sequences.
+    rows are packed one by one; an empty table gives no sequences. A task encodes about
+    ``encoded_bytes`` of text at a time: less takes less memory and more time.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = docs.select("doc_id", "text").mapInArrow(cut(path, size), PIECES).checkpoint()
+    pieces = docs.select("doc_id", "text").mapInArrow(cut(path, size, encoded_bytes), PIECES).checkpoint()
     placed, number, _ = sorted_rows(pieces, "length", "doc_id", "piece", "ids_crc32")
     counts = dict(placed.groupBy("length").count().collect())
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from conftest import data_dir
-from salescope.llm import chat_format, components, ngram_join, sequence_packing, shuffled_shards
+from salescope.llm import batches, chat_format, components, ngram_join, sequence_packing, shuffled_shards
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -104,6 +104,27 @@ def test_plan_packs_all_pieces_in_few_sequences():
         assert sum(copies for _, copies in plan) <= least * 1.2 + 1
 
 
+def test_free_memory_is_returned():
+    """Freed blocks below one that is still in use go back to the system."""
+
+    def resident():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [bytes([k % 251]) * 3000 for k in range(50_000)]
+    last = blocks[-1]
+    del blocks
+    held = resident()
+    batches.return_memory()
+    assert held - resident() > 100_000_000 and len(last) == 3000
+
+
+def test_small_steps_pack_the_same(spark):
+    docs = spark.createDataFrame([(k, f"word{k} and more " * k) for k in range(60)], DOCUMENTS)
+    found = [sorted(sequence_packing.pack_documents(docs, encoded_bytes=size).collect()) for size in (500, 10**8)]
+    assert found[0] == found[1]
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     # Made-up texts with special tokens, control characters and rare spaces.
     texts = ["Hello, world! It's <|endoftext|> 12", None, "", "a b\x01c \x01 d", "word " * 5000]
