@@ -12,6 +12,7 @@ late lines and corrections touch a few recent blocks. A merge
 4. writes the result to a staging folder and then replaces exactly those
    partitions with dynamic partition overwrite.
 
+The first merge has nothing to replace and writes its rows straight into the table.
 Untouched blocks are never read or rewritten. Re-running a merge with the same
 rows rewrites the same partitions with the same content, so a failed merge can
 simply be retried.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
-from salescope.session import path_exists, remove_made, run_dir
+from salescope.session import any_path, path_exists, remove_made, run_dir
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
@@ -87,21 +88,36 @@ class MergeableTable:
             return
         self._write(self._latest(rows), self.root, dynamic=False)
 
-    def merge(self, updates: DataFrame, batch: str | None = None) -> None:
+    def merge(self, updates: DataFrame, batch: str | None = None) -> list[int]:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins.
 
         ``batch`` names updates that may be merged again after a stop half way; no other
         updates may ever have that name. If their result was staged by then, it is put in
         place as it is, since the table may lack the partitions that were being replaced. A
         missing table is created. Without updates, nothing changes.
+
+        Returns the blocks that the updates fall in.
         """
         staging = f"{self.root}.staging-{batch or uuid.uuid4().hex}"
         resumed = batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS")
+        if not resumed and not self._has_blocks():
+            # A stop half way leaves whole blocks of these updates, and merging them again adds the rest.
+            self._write(self._latest(updates), self.root, dynamic=True)
+            return self._blocks(self.spark.read.parquet(self.root)) if self._has_blocks() else []
         if not resumed and not self._stage(updates, staging):
-            return
-        self._write(self.spark.read.parquet(staging), self.root, dynamic=True)
+            return []
+        staged = self.spark.read.parquet(staging)
+        self._write(staged, self.root, dynamic=True)
+        blocks = self._blocks(staged)
         if not resumed:
             remove_made(self.spark, staging)
+        return blocks
+
+    def _has_blocks(self) -> bool:
+        return any_path(self.spark, f"{self.root}/{BLOCK}=*")
+
+    def _blocks(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(BLOCK).distinct().collect()]
 
     def _stage(self, updates: DataFrame, staging: str) -> bool:
         """Write the merged rows of all blocks that ``updates`` fall in; False without updates."""
@@ -112,7 +128,7 @@ class MergeableTable:
             remove_made(self.spark, arrived)
             return False
         merged = incoming
-        if path_exists(self.spark, self.root):
+        if self._has_blocks():
             current = self.touched(incoming)
             merged = current.unionByName(incoming.select(*current.columns))
         self._write(self._latest(merged), staging, dynamic=False)
@@ -121,7 +137,10 @@ class MergeableTable:
 
     def touched(self, incoming: DataFrame) -> DataFrame:
         """Rows of the table's blocks that ``incoming`` falls in; no other block is read."""
-        blocks = [row[0] for row in incoming.select(BLOCK).distinct().collect()]
+        return self.in_blocks(self._blocks(incoming))
+
+    def in_blocks(self, blocks: list[int]) -> DataFrame:
+        """Rows of the table's ``blocks``, with their block."""
         return self.spark.read.parquet(self.root).where(F.col(BLOCK).isin(blocks))
 
 

@@ -37,6 +37,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(wanted)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches ``pattern``, in the file system that it names."""
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted)
+    return found is not None and len(found) > 0
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself made in this run."""
     made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

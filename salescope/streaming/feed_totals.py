@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.plans.upsert import BLOCK, MergeableTable
 from salescope.sources.tables import RAW_INVOICE_SCHEMA
@@ -37,8 +36,7 @@ def count_batch(deliveries: DataFrame, key: str, out_dir: str, batch_id: int) ->
     spark = deliveries.sparkSession
     stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     lines = MergeableTable(spark, f"{out_dir}/lines")
-    lines.merge(deliveries, batch=f"{stream}-{batch_id}")
-    touched = lines.touched(deliveries.select(line_block("invoice_line", lines.per_block).alias(BLOCK)))
+    touched = lines.in_blocks(lines.merge(deliveries, batch=f"{stream}-{batch_id}"))
     # Lines without a key are summed too, so that a block's old totals are always replaced.
     totals = touched.groupBy(BLOCK, key).agg(
         F.sum("sale_dollars").alias("revenue"),

@@ -308,3 +308,41 @@ def test_updates_are_computed_once_for_a_table(spark, scratch_dir):
     table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
     table.merge(rows.mapInArrow(count, rows.schema))
     assert computed.value == 1000 and table.read().count() == 1000
+
+
+def test_totals_compute_a_batch_once(spark, scratch_dir):
+    """Deliveries are read for the merge alone; which blocks it touched is known from there."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr(
+        "concat('INV-', lpad(id * 500, 10, '0'), '001') AS invoice_line",
+        "timestamp_seconds(id) AS ingested_at",
+        "id % 3 AS store_number",
+        "CAST(1 AS decimal(18,2)) AS sale_dollars",
+        "1 AS bottles_sold",
+    )
+    for number in range(2):
+        before = computed.value
+        feed_totals.count_batch(rows.mapInArrow(count, rows.schema), "store_number", scratch_dir, number)
+        # Looking whether there are any rows reads one partition at most.
+        assert computed.value - before <= 1250
+    found = {r.store_number: r.lines for r in feed_totals.store_totals(spark, scratch_dir).collect()}
+    assert found == {0: 334, 1: 333, 2: 333}
+
+
+def test_a_first_merge_stopped_half_way_is_merged_again(spark, scratch_dir):
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+    lines = [(f"INV-{n:010d}001", n, dt.datetime(2024, 1, 1)) for n in (5, 250_000)]
+    rows = spark.createDataFrame(lines, "invoice_line string, v int, ingested_at timestamp")
+    # A stop before any block was in place leaves a folder without blocks; a later one leaves some.
+    os.mkdir(table.root)
+    assert table.merge(rows.limit(0), batch="0") == []
+    assert sorted(table.merge(rows, batch="0")) == [0, 2]
+    os.rename(os.path.join(table.root, "line_block=2"), os.path.join(scratch_dir, "lost"))
+    assert sorted(table.merge(rows, batch="0")) == [0, 2]
+    assert sorted(r.v for r in table.read().collect()) == [5, 250_000]
