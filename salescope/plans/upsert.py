@@ -7,12 +7,13 @@ late lines and corrections touch a few recent blocks. A merge
 
 1. writes the incoming rows to a staging folder and lists the blocks they fall in,
    at most one for each partition of the table,
-2. reads only those partitions, named in a filter on the partition column,
-3. keeps the latest delivery per invoice line over old and new rows,
-4. writes the result to a staging folder and then replaces exactly those
+2. writes those of blocks that the table lacks straight into it, since they replace nothing,
+3. reads only the partitions of the other blocks, named in a filter on the partition column,
+4. keeps the latest delivery per invoice line over old and new rows,
+5. writes the result to a staging folder and then replaces exactly those
    partitions with dynamic partition overwrite.
 
-The first merge has nothing to replace and writes its rows straight into the table.
+The first merge has nothing to replace at all and needs no staging.
 Untouched blocks are never read or rewritten. Re-running a merge with the same
 rows rewrites the same partitions with the same content, so a failed merge can
 simply be retried.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from salescope.functions.keys import line_block
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.quality import latest_versions
-from salescope.session import any_path, path_exists, remove_made, run_dir
+from salescope.session import names_at, path_exists, remove_made, run_dir
 from salescope.sources.tables import read_invoices
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
@@ -99,41 +100,48 @@ class MergeableTable:
         Returns the blocks that the updates fall in.
         """
         staging = f"{self.root}.staging-{batch or uuid.uuid4().hex}"
-        resumed = batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS")
-        if not resumed and not self._has_blocks():
+        if batch is not None and path_exists(self.spark, f"{staging}/_SUCCESS"):
+            self._write(self.spark.read.parquet(staging), self.root, dynamic=True)
+            # Blocks that were new to the table were in place before the others were staged.
+            return self._blocks(self._with_block(updates))
+        if not self._stored_blocks():
             # A stop half way leaves whole blocks of these updates, and merging them again adds the rest.
             self._write(self._latest(updates), self.root, dynamic=True)
-            return self._blocks(self.spark.read.parquet(self.root)) if self._has_blocks() else []
-        if not resumed and not self._stage(updates, staging):
-            return []
-        staged = self.spark.read.parquet(staging)
-        self._write(staged, self.root, dynamic=True)
-        blocks = self._blocks(staged)
-        if not resumed:
+            return self._stored_blocks()
+        blocks = self._stage(updates, staging)
+        if path_exists(self.spark, staging):
+            self._write(self.spark.read.parquet(staging), self.root, dynamic=True)
             remove_made(self.spark, staging)
         return blocks
 
-    def _has_blocks(self) -> bool:
-        return any_path(self.spark, f"{self.root}/{BLOCK}=*")
+    def _stored_blocks(self) -> list[int]:
+        return [int(name.split("=")[1]) for name in names_at(self.spark, f"{self.root}/{BLOCK}=*")]
 
     def _blocks(self, rows: DataFrame) -> list[int]:
         return [row[0] for row in rows.select(BLOCK).distinct().collect()]
 
-    def _stage(self, updates: DataFrame, staging: str) -> bool:
-        """Write the merged rows of all blocks that ``updates`` fall in; False without updates."""
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BLOCK, line_block(self.key, self.per_block))
+
+    def _stage(self, updates: DataFrame, staging: str) -> list[int]:
+        """Write the merged rows of the table's blocks that ``updates`` fall in to ``staging``.
+
+        Rows of blocks that the table lacks go into the table first. Returns all blocks that
+        ``updates`` fall in; without any in the table, nothing is staged.
+        """
         arrived = f"{self.root}.arrived-{uuid.uuid4().hex}"
-        updates.withColumn(BLOCK, line_block(self.key, self.per_block)).write.parquet(arrived)
-        incoming = self.spark.read.parquet(arrived)
-        if incoming.isEmpty():
-            remove_made(self.spark, arrived)
-            return False
-        merged = incoming
-        if self._has_blocks():
-            current = self.touched(incoming)
-            merged = current.unionByName(incoming.select(*current.columns))
-        self._write(self._latest(merged), staging, dynamic=False)
+        self._with_block(updates).write.parquet(arrived)
+        table = self.spark.read.parquet(self.root)
+        incoming = self.spark.read.parquet(arrived).select(*table.columns)
+        blocks, stored = self._blocks(incoming), set(self._stored_blocks())
+        new, old = [b for b in blocks if b not in stored], [b for b in blocks if b in stored]
+        if new:
+            self._write(self._latest(incoming.where(F.col(BLOCK).isin(new))), self.root, dynamic=True)
+        if old:
+            merged = self.in_blocks(old).unionByName(incoming.where(F.col(BLOCK).isin(old)))
+            self._write(self._latest(merged), staging, dynamic=False)
         remove_made(self.spark, arrived)
-        return True
+        return blocks
 
     def touched(self, incoming: DataFrame) -> DataFrame:
         """Rows of the table's blocks that ``incoming`` falls in; no other block is read."""

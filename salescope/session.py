@@ -37,11 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(wanted)
 
 
-def any_path(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file or folder matches ``pattern``, in the file system that it names."""
+def names_at(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match ``pattern``, in the file system that it names."""
     wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted)
-    return found is not None and len(found) > 0
+    return [status.getPath().getName() for status in found or []]
 
 
 def remove_made(spark: SparkSession, path: str) -> None:

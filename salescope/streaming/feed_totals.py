@@ -22,7 +22,8 @@ from salescope.plans.upsert import BLOCK, MergeableTable
 from salescope.sources.tables import RAW_INVOICE_SCHEMA
 from salescope.streaming.clean_stream import read_feed
 
-COUNTED = ["invoice_line", "ingested_at", "sale_date", "store_number", "sale_dollars", "bottles_sold"]
+COUNTED = ["invoice_line", "ingested_at", "sale_dollars", "bottles_sold"]
+KEYS = ["sale_date", "store_number"]
 
 
 def count_batch(deliveries: DataFrame, key: str, out_dir: str, batch_id: int) -> None:
@@ -53,6 +54,16 @@ def count_batch(deliveries: DataFrame, key: str, out_dir: str, batch_id: int) ->
     )
 
 
+def counted_columns(cleaned: DataFrame, key: str) -> DataFrame:
+    """What totals per ``key`` need of cleaned lines.
+
+    The other key is NULL, so that it is neither parsed nor stored and every table of counted
+    lines still has the same columns.
+    """
+    keys = [F.col(k) if k == key else F.lit(None).cast(cleaned.schema[k].dataType).alias(k) for k in KEYS]
+    return cleaned.select(*COUNTED, *keys)
+
+
 def start_totals_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -64,7 +75,7 @@ def start_totals_stream(
     schema: StructType = RAW_INVOICE_SCHEMA,
 ) -> StreamingQuery:
     """Start keeping totals per ``key`` (``sale_date`` or ``store_number``) current from the feed."""
-    deliveries = clean_sales(read_feed(spark, feed_dir, schema, files_per_batch)).select(*COUNTED)
+    deliveries = counted_columns(clean_sales(read_feed(spark, feed_dir, schema, files_per_batch)), key)
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, batch_id: count_batch(batch, key, out_dir, batch_id)
     )

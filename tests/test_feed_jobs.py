@@ -346,3 +346,31 @@ def test_a_first_merge_stopped_half_way_is_merged_again(spark, scratch_dir):
     os.rename(os.path.join(table.root, "line_block=2"), os.path.join(scratch_dir, "lost"))
     assert sorted(table.merge(rows, batch="0")) == [0, 2]
     assert sorted(r.v for r in table.read().collect()) == [5, 250_000]
+
+
+def test_blocks_new_to_a_table_are_not_staged(spark, scratch_dir):
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+
+    def rows(day, *numbers):
+        lines = [(f"INV-{n:010d}001", n + day, dt.datetime(2024, 1, day)) for n in numbers]
+        return spark.createDataFrame(lines, "invoice_line string, v int, ingested_at timestamp")
+
+    table.merge(rows(1, 5, 6), batch="0")
+    later = rows(2, 6, 250_000)
+    staging = f"{table.root}.staging-1"
+    table._stage(later, staging)
+    assert [p for p in os.listdir(staging) if p.startswith("line_block")] == ["line_block=0"]
+    assert sorted(r.v for r in table.read().collect()) == [6, 7, 250_002]
+    # A stop here: the next try puts the staged block in place, and tells of both.
+    assert sorted(table.merge(later, batch="1")) == [0, 2]
+    assert sorted(r.v for r in table.read().collect()) == [6, 8, 250_002]
+
+
+@pytest.mark.parametrize(("key", "unused"), [("store_number", "sale_date"), ("sale_date", "store_number")])
+def test_totals_keep_only_the_key_they_need(spark, feed, scratch_dir, key, unused):
+    feed.write.parquet(os.path.join(scratch_dir, "feed"))
+    out_dir = os.path.join(scratch_dir, "totals")
+    query = feed_totals.start_totals_stream(spark, os.path.join(scratch_dir, "feed"), key, out_dir, os.path.join(scratch_dir, "ckpt"))
+    query.awaitTermination()
+    lines = spark.read.parquet(os.path.join(out_dir, "lines"))
+    assert lines.where(F.col(key).isNotNull()).count() > 0 and lines.where(F.col(unused).isNotNull()).count() == 0
