@@ -81,13 +81,12 @@ class MergeableTable:
     def create(self, rows: DataFrame) -> None:
         """Write the base table: the latest delivery per key of ``rows``.
 
-        Without rows, a block without rows keeps the table's columns.
+        Without rows, a block without rows keeps the table's columns. Whether there are any
+        shows in what was written: looking for a first row may read most of a filtered table.
         """
-        if rows.isEmpty():
-            self._write(rows.limit(0).withColumn(BLOCK, F.lit(0)), self.root, dynamic=False)
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/{BLOCK}=0")
-            return
         self._write(self._latest(rows), self.root, dynamic=False)
+        if not self._stored_blocks():
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/{BLOCK}=0")
 
     def merge(self, updates: DataFrame, batch: str | None = None) -> list[int]:
         """Merge ``updates``: per key, the row with the greatest ``order`` wins.

@@ -310,6 +310,36 @@ def test_updates_are_computed_once_for_a_table(spark, scratch_dir):
     assert computed.value == 1000 and table.read().count() == 1000
 
 
+def test_creating_a_table_computes_its_rows_once(spark, scratch_dir):
+    """Rows that a filter keeps only at the end of the input are not looked for in advance."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr(
+        "concat('INV-', lpad(id * 500, 10, '0'), '001') AS invoice_line", "timestamp_seconds(id) AS ingested_at"
+    )
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+    table.create(rows.mapInArrow(count, rows.schema).where("ingested_at >= timestamp_seconds(900)"))
+    assert computed.value == 1000 and table.read().count() == 100
+
+
+def test_a_table_created_without_rows_replaces_earlier_ones(spark, scratch_dir):
+    """Rows without a line or time are kept as one, and go with the others."""
+    schema = "invoice_line string, v int, ingested_at timestamp"
+    rows = spark.createDataFrame([("INV-0000300000001", 1, dt.datetime(2024, 1, 1)), (None, 2, None), (None, 2, None)], schema)
+    table = upsert.MergeableTable(spark, os.path.join(scratch_dir, "table"))
+    table.create(rows)
+    assert sorted(r.v for r in table.read().collect()) == [1, 2]
+    table.create(rows.where("v > 2"))
+    assert table.read().columns == rows.columns and table.read().count() == 0
+    table.merge(rows)
+    assert sorted(r.v for r in table.read().collect()) == [1, 2]
+
+
 def test_totals_compute_a_batch_once(spark, scratch_dir):
     """Deliveries are read for the merge alone; which blocks it touched is known from there."""
     computed = spark.sparkContext.accumulator(0)
