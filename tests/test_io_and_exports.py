@@ -171,6 +171,16 @@ def write_public_export(raw, path, *, reverse=False, without=None):
     write_csv(raw.select(*(named[::-1] if reverse else named)), path, files=1)
 
 
+def test_cleaning_a_public_export_is_compiled(spark, odd, scratch_dir):
+    """Java interprets generated methods of more than 8,000 bytes, which takes twice the time."""
+    path = os.path.join(scratch_dir, "export")
+    write_public_export(read_invoices(spark, odd).limit(3), path)
+    cleaned = cleaning.clean_sales(read_raw_csv(spark, path, headers=PUBLIC_HEADERS)).drop("ingested_at")
+    generated = cleaned._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [generated.apply(i)._3().maxMethodCodeSize() for i in range(generated.size())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_public_export_loads_whatever_its_column_order(spark, odd, scratch_dir):
     raw, out = read_invoices(spark, odd), os.path.join(scratch_dir, "cleaned")
     early = F.col("ingested_at") < F.lit("2023-01-01").cast("timestamp")
